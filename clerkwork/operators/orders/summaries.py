@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.functions.statistics import QUANTILES, distinct_sketch, quantile_estimates
+from clerkwork.functions.statistics import distinct_sketch
 from clerkwork.operators.components import connected_groups
 from clerkwork.operators.orders.audit import (
     RULE_COLUMNS,
@@ -16,6 +16,7 @@ from clerkwork.operators.orders.audit import (
     total_change,
 )
 from clerkwork.operators.orders.pairing import is_new_image, pair_images
+from clerkwork.operators.quantiles import monthly_quantiles
 
 
 def rule_counts(rules: AuditRules) -> list[Column]:
@@ -38,22 +39,9 @@ def summarize_by_account(images: DataFrame, rules: AuditRules = STANDARD_RULES)
 
 
 def charge_quantiles(images: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
-    """Per month, the number of charge ``changes`` and estimated quantiles of their size.
-
-    The sketch works in doubles, which cannot hold every amount. A second look at the same shuffled changes
-    therefore replaces each estimate by the exact amount that it stands for.
-    """
-    changes = detect_charge_change(images, rules).select(
-        F.trunc("changed_at", "month").alias("month_start"), "difference"
-    )
-    size = F.col("difference").cast("double")
-    sketches = changes.groupBy("month_start").agg(quantile_estimates(size).alias("estimates"))
-    amounts = [
-        F.min(F.when(size >= F.col("estimates")[name], F.col("difference"))).alias(name) for name in QUANTILES
-    ]
-    # One row per calendar month is safe to broadcast.
-    with_estimates = changes.join(F.broadcast(sketches), "month_start")
-    return with_estimates.groupBy("month_start").agg(F.count("*").alias("changes"), *amounts)
+    """Per month, the number of charge ``changes`` and estimated quantiles of their size."""
+    changes = detect_charge_change(images, rules)
+    return monthly_quantiles(changes, "changed_at", "difference").withColumnRenamed("count", "changes")
 
 
 def estimate_reach(images: DataFrame) -> DataFrame:

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 
 HOT_KEY_MIN_ROWS = 10_000
 BROADCAST_MAX_BYTES = 16 * 1024 * 1024
-_PROBE_FRACTION = 0.01
+PROBE_FRACTION = 0.01
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _shares(df: DataFrame) -> int:
+    """Into how many parts the rows should divide. With too few, several parts would hash to one partition."""
+    return max(shuffle_partitions(df.sparkSession), 100)
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the values too frequent for one task; None if there are none.
 
@@ -27,10 +32,10 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     Fewer than n keys can each exceed one n-th of the rows, which bounds the list. Frequencies are estimated;
     they only steer the partitioning and never change a result.
     """
-    shares = max(shuffle_partitions(df.sparkSession), 100)
+    shares = _shares(df)
     digest = F.xxhash64(*(F.col(key).try_cast(df.schema[key].dataType) for key in keys))
-    probe = df.select(*keys).sample(_PROBE_FRACTION, seed=1).select(digest.alias("digest"))
-    frequent = probe.rollup("digest").count().where(F.col("count") >= HOT_KEY_MIN_ROWS * _PROBE_FRACTION)
+    probe = df.select(*keys).sample(PROBE_FRACTION, seed=1).select(digest.alias("digest"))
+    frequent = probe.rollup("digest").count().where(F.col("count") >= HOT_KEY_MIN_ROWS * PROBE_FRACTION)
     counts = dict(frequent.orderBy(F.desc("count")).take(shares))
     total = counts.pop(None, 0)
     hot = sorted(key for key, rows in counts.items() if rows * shares > total)
@@ -43,7 +48,7 @@ def _salt(split: DataFrame, copied: DataFrame, hot: Column, name: str) -> tuple[
     The input partition is part of the salt so that identical rows spread too. Unlike a random number, it is
     the same when a lost task is run again.
     """
-    salts = shuffle_partitions(split.sparkSession)
+    salts = _shares(split)
     dealt = F.pmod(F.hash(F.spark_partition_id(), *split.columns), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     return (

@@ -4,3 +4,23 @@ Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Que
 its tables and files to scratch space and return what they read back. Beside each module, a ``*_sql``
 module states the same results in DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = ("ranges", "addresses", "orders", "workbooks", "ingest", "quotes")
+
+
+def queries_of(area: str) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The queries of one of the ``AREAS`` by name: the public functions of its module."""
+    module = importlib.import_module(f"{__name__}.{area}")
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
