@@ -23,10 +23,27 @@ from clerkwork.sinks.tables import HistoryTable, RunStore
 from clerkwork.sources.catalog import read_table, scan_table
 from clerkwork.sources.file_feeds import TableFeed, folder_feed
 from clerkwork.sources.ledgers import DatabaseLedger, Ledger, StoredLedger
-from clerkwork.sources.object_stores import FolderStore, TableStore
+from clerkwork.sources.object_stores import FolderStore, ObjectStore, TableStore
 from clerkwork.sources.quote_providers import TableProvider
+from clerkwork.streaming.addresses import AddressChangeStream, MoveIntakeStream
+from clerkwork.streaming.ingest import FileIngestStream, JobStatusStream, LoadedRangesStream
+from clerkwork.streaming.job import StreamJob, stream_table
+from clerkwork.streaming.orders import DailyCountStream, OrderAuditStream
+from clerkwork.streaming.quotes import LastQuoteStream
+from clerkwork.streaming.workbooks import WorkbookArrivalStream
 
 QUERIES = {name: function for area in AREAS for name, function in queries_of(area).items()}
+STREAMS = [
+    "order-audit",
+    "order-counts",
+    "workbooks",
+    "files",
+    "job-status",
+    "loaded-ranges",
+    "last-quotes",
+    "move-intake",
+    "address-changes",
+]
 
 
 def date_ranges(spark: SparkSession, args: Namespace) -> None:
@@ -52,10 +69,13 @@ def audit_orders(spark: SparkSession, args: Namespace) -> None:
     audit_order_changes(images, audit, outbox, args.run_time, columns=args.columns)
 
 
+def _object_store(spark: SparkSession, args: Namespace) -> ObjectStore:
+    return FolderStore(spark, args.store) if args.store else TableStore(scan_table(spark, args.data, "stored_objects"))
+
+
 def convert_workbooks(spark: SparkSession, args: Namespace) -> None:
     """Convert the announced workbooks to CSV and load them into the report table."""
-    store = FolderStore(spark, args.store) if args.store else TableStore(scan_table(spark, args.data, "stored_objects"))
-    converter = WorkbookConverter(spark, store, args.out)
+    converter = WorkbookConverter(spark, _object_store(spark, args), args.out)
     convert = converter.backfill if args.backfill else converter.handle_arrivals
     outcomes = convert(scan_table(spark, args.data, "arrival_events"))
     ReportStore(spark, args.out).load(converter.read_rows(outcomes))
@@ -92,6 +112,36 @@ def fetch_quotes(spark: SparkSession, args: Namespace) -> None:
     fetched.failures.write.parquet(f"{args.out}/failures")
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the files that appear in its feed table. A restart carries on where it stopped."""
+    job = _stream_job(spark, args)
+    job.start(stream_table(spark, args.data, job.feed), args.every).awaitTermination()
+
+
+def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
+    rules = MoveRules(args.export_date, args.exclude)
+    match args.job:
+        case "order-audit":
+            return OrderAuditStream(spark, args.out)
+        case "order-counts":
+            return DailyCountStream(spark, args.out)
+        case "workbooks":
+            return WorkbookArrivalStream(WorkbookConverter(spark, _object_store(spark, args), args.out))
+        case "files":
+            return FileIngestStream(spark, args.out, args.target or f"{args.out}/target")
+        case "job-status":
+            return JobStatusStream(spark, args.out)
+        case "loaded-ranges":
+            return LoadedRangesStream(spark, args.out)
+        case "last-quotes":
+            return LastQuoteStream(spark, args.out, scan_table(spark, args.data, "portfolio_symbols"))
+        case "move-intake":
+            return MoveIntakeStream(spark, args.out, AddressInputs.read(spark, args.data).registry, rules)
+        case "address-changes":
+            inputs = AddressInputs.read(spark, args.data)
+            return AddressChangeStream(spark, args.out, inputs.registry, inputs.products, rules)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Write the result of a ready-made query."""
     QUERIES[args.name](spark, args.data).write.parquet(args.out)
@@ -137,6 +187,14 @@ def build_parser() -> ArgumentParser:
     for command in (ingest, add_command(recover_ingest)):
         command.add_argument("--ledger-url", help="JDBC URL of a database that holds the table ingest_ledger")
 
+    command = add_command(stream, timed=False)
+    command.add_argument("job", choices=STREAMS)
+    command.add_argument("--every", help='interval such as "1 minute"; by default stop when the backlog is done')
+    command.add_argument("--store", help="for workbooks, as in convert-workbooks")
+    command.add_argument("--target", help="for files: where they land, by default <out>/target")
+    command.add_argument("--export-date", type=datetime.fromisoformat, help="for moves, by default each row's arrival")
+    command.add_argument("--exclude", nargs="+", default=[], metavar="ID", help="for moves: members to leave alone")
+
     add_command(fetch_quotes).add_argument("--since", type=date.fromisoformat, help="first day of the period")
     add_command(query, timed=False).add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     return parser

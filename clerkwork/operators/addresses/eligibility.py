@@ -50,45 +50,62 @@ class MoveRules:
     excluded_title_prefixes: Sequence[str] = ("EXHIBIT", "DISTRIBUTOR")
 
 
+# The requirements are keyed by the reason that is reported for a feed row which fails them.
+
+
 def _feed_requirements() -> dict[str, Column]:
-    """What a feed row must meet on its own, by the reason that is reported if it does not."""
     return {
         "not_pending": F.col("status") == 0,
         "incomplete": all_of(~is_blank(field) for field in REQUIRED_FIELDS),
     }
 
 
-def _registry_requirements(rules: MoveRules) -> dict[str, Column]:
-    """What the row's member and address must meet. A null title is not known to be safe, so it fails."""
-    exported = F.col("received_at") if rules.export_date is None else wall_time(rules.export_date)
+def _member_requirements(rules: MoveRules) -> dict[str, Column]:
+    """A null title or bookstore flag is not known to be safe, so it fails."""
     prefixed = [normal_code("title").startswith(prefix.upper()) for prefix in rules.excluded_title_prefixes]
     trade_marks = [is_code("title", rules.excluded_titles), *prefixed]
     return {
-        "no_member": F.col("_has_member"),
-        "no_address": F.col("_has_address"),
         "excluded_id": ~F.col("clientid").isin(list(rules.excluded_ids)),
         "title": F.col("title").isNotNull() & all_of(~mark for mark in trade_marks),
         "bookstore": F.col("bookstore") == 0,
-        "updated_since": F.col("last_updated").isNull() | (F.col("last_updated") < exported),
     }
 
 
-def _with_registry(moves: DataFrame, registry: Registry, how: str) -> DataFrame:
-    members = registry.members.join(registry.attrs, "id", how).select(
+def _not_updated_since(rules: MoveRules) -> Column:
+    exported = F.col("received_at") if rules.export_date is None else wall_time(rules.export_date)
+    return F.col("last_updated").isNull() | (F.col("last_updated") < exported)
+
+
+def _members(registry: Registry) -> DataFrame:
+    return registry.members.join(registry.attrs, "id", "left").select(
         F.col("id").alias("clientid"), "title", "company", "bookstore", F.lit(True).alias("_has_member")
     )
-    addresses = registry.addresses.withColumnsRenamed(dict(zip(ADDRESS_KEY, FEED_KEY))).select(
+
+
+def _addresses(registry: Registry) -> DataFrame:
+    return registry.addresses.withColumnsRenamed(dict(zip(ADDRESS_KEY, FEED_KEY))).select(
         *FEED_KEY, "purpose", *POSTAL_FIELDS, "last_updated", F.lit(True).alias("_has_address")
     )
-    with_member = skew_join(moves, members, ["clientid"], how)
-    return skew_join(with_member, addresses, FEED_KEY, how, keys_like=moves)
+
+
+def _pending_for_eligible_members(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:
+    pending = moves.where(all_of(_feed_requirements().values()))
+    members = _members(registry).where(all_of(_member_requirements(rules).values()))
+    return skew_join(pending, members.select("clientid", "company"), ["clientid"])
 
 
 def label_moves(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:
     """Every feed row with its ``reason``: ``'eligible'``, or the first requirement that it fails."""
-    failure = first_failure(_feed_requirements() | _registry_requirements(rules))
-    reason = F.coalesce(failure, F.lit(ELIGIBLE))
-    return _with_registry(moves, registry, "left").select(*moves.columns, reason.alias("reason"))
+    requirements = {
+        **_feed_requirements(),
+        "no_member": F.col("_has_member"),
+        "no_address": F.col("_has_address"),
+        **_member_requirements(rules),
+        "updated_since": _not_updated_since(rules),
+    }
+    with_member = skew_join(moves, _members(registry), ["clientid"], "left")
+    with_address = skew_join(with_member, _addresses(registry), FEED_KEY, "left", keys_like=moves)
+    return with_address.select(*moves.columns, F.coalesce(first_failure(requirements), F.lit(ELIGIBLE)).alias("reason"))
 
 
 def count_skip_reasons(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:
@@ -101,13 +118,10 @@ def count_skip_reasons(moves: DataFrame, registry: Registry, rules: MoveRules) -
 
 
 def join_move_candidates(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:
-    """The eligible feed rows, repeats included, each with its member's ``company`` and the old address."""
-    pending = moves.where(all_of(_feed_requirements().values()))
-    return (
-        _with_registry(pending, registry, "inner")
-        .where(all_of(_registry_requirements(rules).values()))
-        .select(*moves.columns, "company", "purpose", *POSTAL_FIELDS)
-    )
+    """The eligible feed rows, repeats included, each with its member's ``company``."""
+    pending = _pending_for_eligible_members(moves, registry, rules)
+    with_address = skew_join(pending, _addresses(registry), FEED_KEY, keys_like=moves)
+    return with_address.where(_not_updated_since(rules)).select(*moves.columns, "company")
 
 
 def in_processing_order(candidates: DataFrame) -> DataFrame:
@@ -122,19 +136,25 @@ def assess_moves(moves: DataFrame, registry: Registry, rules: MoveRules) -> Data
 
     It holds the old address, the number of ``eligible_rows``, the number of different ``versions`` among
     them, and one of those versions in the feed's columns.
+
+    One export date lets all rows of an address pass or none. The feed can then be reduced to one row per
+    address before it first meets the address table.
     """
-    address = [*FEED_KEY, "purpose", *POSTAL_FIELDS]
+    select_rows = join_move_candidates if rules.export_date is None else _pending_for_eligible_members
     return (
-        join_move_candidates(moves, registry, rules)
-        .groupBy(*address, *MOVE_FIELDS)
-        .count()
+        select_rows(moves, registry, rules)
+        .groupBy(*FEED_KEY, *MOVE_FIELDS)
+        .agg(F.count("*").alias("copies"), F.max("received_at").alias("received_at"))
         .groupBy(*FEED_KEY)
         .agg(
-            F.sum("count").alias("eligible_rows"),
+            F.sum("copies").alias("eligible_rows"),
             F.count("*").alias("versions"),
-            F.min(F.struct(*MOVE_FIELDS, "purpose", *POSTAL_FIELDS)).alias("move"),
+            F.min(F.struct(*MOVE_FIELDS)).alias("move"),
+            F.max("received_at").alias("received_at"),
         )
-        .select(*FEED_KEY, "eligible_rows", "versions", "move.*")
+        .join(_addresses(registry), FEED_KEY)
+        .where(_not_updated_since(rules))
+        .select(*FEED_KEY, "purpose", *POSTAL_FIELDS, "eligible_rows", "versions", "move.*")
         .withColumnsRenamed(dict(zip(FEED_KEY, ADDRESS_KEY)))
     )
 

@@ -29,6 +29,11 @@ def archive_old_addresses(accepted: DataFrame, run_ts: datetime) -> DataFrame:
     return accepted.select(*ADDRESS_KEY, *POSTAL_FIELDS).withColumns(remarks | stamp)
 
 
+def detect_company_change(accepted: DataFrame, registry: Registry) -> DataFrame:
+    """``id`` and old ``company`` of the members for whom clearing the company makes a difference."""
+    return members_leaving_company(accepted, registry).where(~is_blank("company"))
+
+
 def _entry(sub_type: str, *pieces: Column | str) -> Column:
     """A log entry. Its text is null if any piece is, rather than a sentence with a hole in it."""
     return F.struct(F.lit(sub_type).alias("sub_type"), F.concat(*map(F.lit, pieces)).alias("log_text"))
@@ -39,7 +44,7 @@ def build_change_log(accepted: DataFrame, registry: Registry, run_ts: datetime)
     old = F.concat("purpose", F.lit(", "), "full_address")
     per_move = F.array(_entry("Change", old, " -> ", new_label()), _entry("Delete", "Nixie, ", old))
     per_member = F.array(_entry("Change", "Name.Company: ", F.col("company"), " -> "))
-    had_company = members_leaving_company(accepted, registry).where(~is_blank("company"))
+    had_company = detect_company_change(accepted, registry)
     entries = accepted.select("id", F.inline(per_move)).union(had_company.select("id", F.inline(per_member)))
     return entries.select(
         wall_time(run_ts).alias("date_time"),

@@ -76,10 +76,11 @@ def project_order_image(images: DataFrame, columns: Sequence[str] | None) -> Dat
 
 
 def detect_stage_regression(
-    images: DataFrame, columns: Sequence[str] = (), rules: AuditRules = STANDARD_RULES
+    images: DataFrame, columns: Sequence[str] | None = (), rules: AuditRules = STANDARD_RULES
 ) -> DataFrame:
-    """The updates that trip the stage rule, carrying ``stage`` and ``columns``."""
-    return pair_images(images.where(rules.could_regress()), ["stage", *columns]).where(rules.stage_regressed())
+    """The updates that trip the stage rule, carrying ``stage`` and ``columns``, or with None all columns."""
+    carried = None if columns is None else ["stage", *columns]
+    return pair_images(images.where(rules.could_regress()), carried).where(rules.stage_regressed())
 
 
 def detect_charge_change(images: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
@@ -121,6 +122,17 @@ def alerts_of_audit(audit: DataFrame) -> DataFrame:
     return stage_alerts(audit.where((F.col("rule") == STAGE_RULE) & is_old_image()))
 
 
+def overwritten_values(regressions: DataFrame) -> DataFrame:
+    """One row per stage regression and column that it changed: ``column_name``, ``old_value``, ``new_value``.
+
+    These are the values to put back when a merge is undone. They are given as text.
+    """
+    names = [name for name in regressions.schema["old"].dataType.names if name != "changed_at"]
+    fields = ", ".join(f"'{name}', STRING(old.`{name}`), STRING(new.`{name}`)" for name in names)
+    values = F.expr(f"stack({len(names)}, {fields})").alias("column_name", "old_value", "new_value")
+    return regressions.select(*UPDATE_KEY, values).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def audit_findings(updates: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
     """One row per update and rule tripped, with the stages and totals side by side."""
     sides = {

@@ -25,15 +25,9 @@ def changed_columns(images: DataFrame) -> DataFrame:
     """Per update, the ``changed_count`` and the sorted names of the order columns whose values differ."""
     names = sorted(column.lower() for column in images.drop(*IMAGE_KEY, "changed_at").columns)
     marks = ", ".join(f"IF(old.`{name}` <=> new.`{name}`, NULL, '{name}')" for name in names)
-    return (
-        pair_images(images, names)
-        .select(*UPDATE_KEY, F.expr(f"array_compact(array({marks}))").alias("changed"))
-        .select(
-            *UPDATE_KEY,
-            F.size("changed").alias("changed_count"),
-            F.array_join("changed", ",").alias("changed_columns"),
-        )
-    )
+    compared = pair_images(images, names).withColumn("changed_columns", F.expr(f"concat_ws(',', {marks})"))
+    count = F.regexp_count("changed_columns", F.lit("[^,]+"))
+    return compared.select(*UPDATE_KEY, count.alias("changed_count"), "changed_columns")
 
 
 def stage_periods(images: DataFrame) -> DataFrame:

@@ -35,15 +35,16 @@ def gather_images(images: DataFrame, columns: Sequence[str] | None = None) -> Da
     """One row per statement and order. ``old`` or ``new`` is null if that image is absent.
 
     The structs hold ``columns``, by default all. One aggregate both drops repeated images and pairs the rest,
-    so the feed is read and shuffled once.
+    so the feed is read and shuffled once. Packing the columns beforehand lets Spark move them as one value.
     """
-    image = F.struct(*(columns or [column for column in images.columns if column not in IMAGE_KEY]))
+    packed = F.struct(*(columns or [column for column in images.columns if column not in IMAGE_KEY]))
     return (
         images.where(is_old_image() | is_new_image())
+        .select(*IMAGE_KEY, packed.alias("_row"))
         .groupBy(*UPDATE_KEY)
         .agg(
-            F.first(F.when(is_old_image(), image), ignorenulls=True).alias("old"),
-            F.first(F.when(is_new_image(), image), ignorenulls=True).alias("new"),
+            F.first(F.when(is_old_image(), F.col("_row")), ignorenulls=True).alias("old"),
+            F.first(F.when(is_new_image(), F.col("_row")), ignorenulls=True).alias("new"),
         )
     )
 

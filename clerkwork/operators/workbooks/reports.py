@@ -45,6 +45,20 @@ def latest_submissions(typed: DataFrame) -> DataFrame:
     return latest_per_key(typed, REPORT_KEY, SUBMISSION_ORDER)
 
 
+def restated_figures(typed: DataFrame) -> DataFrame:
+    """Each ``figure`` of a site and month whose ``latest_value`` differs from the ``first_value`` submitted."""
+    order, figures = F.struct(*SUBMISSION_ORDER), F.array(*FIGURES)
+    months = typed.groupBy("id", "year", "month").agg(
+        F.count("*").alias("submissions"),
+        F.lit(FIGURES).alias("figure"),
+        F.min_by(figures, order).alias("first_value"),
+        F.max_by(figures, order).alias("latest_value"),
+    )
+    by_figure = F.inline(F.arrays_zip("figure", "first_value", "latest_value"))
+    differs = ~F.col("first_value").eqNullSafe(F.col("latest_value"))
+    return months.select("id", "year", "month", "submissions", by_figure).where(differs)
+
+
 def unreported_months(typed: DataFrame) -> DataFrame:
     """Each site's runs of months without figures, between two months with figures."""
     month = F.when(F.col("year") > 0, F.make_date("year", "month", F.lit(1)))

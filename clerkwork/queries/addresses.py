@@ -14,7 +14,7 @@ from clerkwork.operators.orders.pairing import current_orders
 from clerkwork.plans.address_run import ARCHIVE, CHANGE_LOG, REJECTS, AddressInputs, apply_address_changes
 from clerkwork.queries.closing import MOVE_RULES, PREVIOUS_CLOSING, PREVIOUS_RUN_TS, RUN_TS, SECOND_EXPORT_DATE
 from clerkwork.runtime.scratch import materialize, scratch_folder
-from clerkwork.sinks.tables import HistoryTable, RunStore
+from clerkwork.sinks.tables import RunStore
 from clerkwork.sources.catalog import scan_table
 from clerkwork.streaming.addresses import AddressChangeStream, MoveIntakeStream
 from clerkwork.streaming.job import stream_table
@@ -28,16 +28,20 @@ def _accepted(inputs: AddressInputs) -> DataFrame:
     return eligibility.accepted_moves(_assessed(inputs))
 
 
+def _new_store(spark: SparkSession) -> RunStore:
+    return RunStore(spark, scratch_folder(spark, "address_runs"))
+
+
 def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write one output of the run to a table of its own, without computing the other five."""
-    table = HistoryTable(rows.sparkSession, scratch_folder(rows.sparkSession, name))
-    table.append(rows, run_number(RUN_TS))
-    return table.read()
+    """Publish one output of the run and read it back, without computing the other five."""
+    store = _new_store(rows.sparkSession)
+    store.publish(run_number(RUN_TS), {name: rows})
+    return store.history(name)
 
 
 def address_change_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address table after the whole run, which also writes members, feed, archive, log and rejects."""
-    store = RunStore(spark, scratch_folder(spark, "address_runs"))
+    store = _new_store(spark)
     apply_address_changes(AddressInputs.read(spark, data_dir), store, MOVE_RULES, RUN_TS)
     return store.table("member_addresses")
 
@@ -46,7 +50,7 @@ def address_change_successive_runs(spark: SparkSession, data_dir: str) -> DataFr
     """The archive after two runs. The second starts from the first's tables and the deliveries since."""
     inputs = AddressInputs.read(spark, data_dir)
     feed, earlier = inputs.address_moves, F.col("received_at") < wall_time(PREVIOUS_CLOSING)
-    store = RunStore(spark, scratch_folder(spark, "address_runs"))
+    store = _new_store(spark)
     apply_address_changes(replace(inputs, address_moves=feed.where(earlier)), store, MOVE_RULES, PREVIOUS_RUN_TS)
     second_inputs = inputs.after(store).with_delivery(feed.where(~earlier))
     apply_address_changes(second_inputs, store, replace(MOVE_RULES, export_date=SECOND_EXPORT_DATE), RUN_TS)
@@ -101,6 +105,12 @@ def address_feed_skip_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return eligibility.count_skip_reasons(inputs.address_moves, inputs.registry, MOVE_RULES)
 
 
+def address_cleared_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members whose company the run clears, with the company they had, so that they can be asked for the new one."""
+    inputs = AddressInputs.read(spark, data_dir)
+    return trail.detect_company_change(_accepted(inputs), inputs.registry)
+
+
 def chapter_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members the run takes from each regional chapter to each other."""
     inputs = AddressInputs.read(spark, data_dir)

@@ -148,6 +148,11 @@ LEFT JOIN member_addresses a ON a.id = f.clientid AND a.address_num = f.addressi
 GROUP BY ALL
 """
 
+ADDRESS_CLEARED_COMPANIES = f"""
+WITH {_MEMBER_EFFECTS}
+SELECT id, company FROM leavers JOIN members USING (id) WHERE trim(company, ' ') <> ''
+"""
+
 CHAPTER_MIGRATION = f"""
 WITH {_MEMBER_EFFECTS}
 SELECT coalesce({_code("chapter")}, '') AS old_chapter, {_code("next_chapter")} AS new_chapter, count(*) AS members

@@ -52,6 +52,11 @@ def order_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.changed_columns(_images(spark, data_dir))
 
 
+def merged_order_lost_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stage alert, the values that the update overwrote, so that the order can be repaired."""
+    return audit.overwritten_values(audit.detect_stage_regression(_images(spark, data_dir), columns=None))
+
+
 def order_capture_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images without a twin, and the places where the feed seems to have lost an update."""
     return history.capture_faults(_images(spark, data_dir))

@@ -42,17 +42,27 @@ SELECT statement_id, order_number, n.changed_at, n.updated_by, o.total_charges A
 FROM {UPDATES} WHERE {CHARGES_CHANGED}
 """
 
-ORDER_COLUMN_CHANGES = f"""
-WITH texts AS (
+_COMPARED = f"""texts AS (
     SELECT statement_id, order_number, image,
            COLUMNS(* EXCLUDE (statement_id, order_number, image, changed_at))::VARCHAR
-    FROM ({_OLD} UNION ALL {_NEW}) SEMI JOIN (SELECT statement_id, order_number FROM {UPDATES})
-         USING (statement_id, order_number)
-), compared AS (
-    SELECT statement_id, order_number, name, count(DISTINCT [value]) > 1 AS differs
+    FROM ({_OLD} UNION ALL {_NEW})
+), cells AS (
     FROM texts UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (statement_id, order_number, image))))
-    GROUP BY ALL
-)
+), compared AS (
+    SELECT statement_id, order_number, name, o.value AS old_value, n.value AS new_value,
+           old_value IS DISTINCT FROM new_value AS differs
+    FROM cells o JOIN cells n USING (statement_id, order_number, name)
+    WHERE o.image = 'deleted' AND n.image = 'inserted'
+)"""
+
+MERGED_ORDER_LOST_VALUES = f"""
+WITH {_COMPARED}
+SELECT statement_id, order_number, name AS column_name, old_value, new_value
+FROM compared SEMI JOIN ({ORDER_STAGE_ALERTS}) USING (statement_id, order_number) WHERE differs
+"""
+
+ORDER_COLUMN_CHANGES = f"""
+WITH {_COMPARED}
 SELECT statement_id, order_number, count_if(differs)::INT AS changed_count,
        coalesce(string_agg(name, ',' ORDER BY name) FILTER (differs), '') AS changed_columns
 FROM compared GROUP BY ALL

@@ -111,7 +111,7 @@ def workbook_csv_typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     exporter.export(spread(_objects(spark, data_dir)))
     column = [*SHEET_KEY, "column_number"]
     types = exporter.columns.read().select(*column, "inferred_type")
-    cells = exporter.read_cells(exporter.files.read()).join(types, column)
+    cells = exporter.read_cells(exporter.files.read()).join(types, column, "left")
     return cells.select(*SHEET_KEY, "row_number", "column_number", "header", "inferred_type", "value")
 
 
@@ -130,3 +130,8 @@ def report_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of months for which a site has sent no usable figures."""
     return reports.unreported_months(reports.typed_rows(_converted_rows(spark, data_dir)))
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that a later submission has changed, with the value first sent and the one that holds now."""
+    return reports.restated_figures(reports.typed_rows(_converted_rows(spark, data_dir)))

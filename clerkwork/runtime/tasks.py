@@ -59,10 +59,10 @@ def task_count(scan: DataFrame) -> int:
     return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan. A scan that already has enough splits is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of ``df``, unless it is a scan, or comes from a ``scan``, with enough splits."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if (df if scan is None else scan).rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -75,6 +75,7 @@ class RunStore:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._schemas: dict[str, StructType] = {}
 
     def run_ids(self) -> list[int]:
         """The completed runs, oldest first."""
@@ -90,17 +91,21 @@ class RunStore:
             run_together(self.spark, writes)
 
         _publish(self.spark, self.folder, f"run={run_id}", write)
+        self._schemas.update({name: rows.schema for name, rows in tables.items()})
 
     def table(self, name: str, run_id: int | None = None) -> DataFrame:
         """A table as one run wrote it, by default the latest."""
-        run_ids = self.run_ids() if run_id is None else [run_id]
-        if not run_ids:
-            raise FileNotFoundError(f"No run has completed in {self.folder} yet")
-        return self.spark.read.parquet(f"{self.folder}/run={run_ids[-1]}/{name}")
+        return self._read(name, self.run_ids()[-1:] if run_id is None else [run_id])
 
     def history(self, name: str) -> DataFrame:
         """The rows that all completed runs wrote to a table."""
-        return self.spark.read.parquet(*(f"{self.folder}/run={run_id}/{name}" for run_id in self.run_ids()))
+        return self._read(name, self.run_ids())
+
+    def _read(self, name: str, run_ids: list[int]) -> DataFrame:
+        if not run_ids:
+            raise FileNotFoundError(f"No run has completed in {self.folder} yet")
+        paths = [f"{self.folder}/run={run_id}/{name}" for run_id in run_ids]
+        return _reader(self.spark, self._schemas.get(name)).parquet(*paths)
 
 
 def _is_next(number: int, completed: list[int], folder: str) -> bool:
@@ -135,6 +140,9 @@ class KeyedTable:
         self._schema = schema
         self._compact_after = compact_after
 
+    def exists(self) -> bool:
+        return bool(self._versions("changes"))
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as ``version``, by default the next, and return them as stored.
 
@@ -158,7 +166,7 @@ class KeyedTable:
         ``rows`` should already be reduced per key in the way that ``combine`` would reduce them.
         """
         with scratch_scope():
-            if self._versions("changes"):
+            if self.exists():
                 batch = materialize(rows)
                 rows = combine(self.lookup(batch).unionByName(batch))
             self.upsert(rows, version)

@@ -78,7 +78,7 @@ class RemoteFeed:
         months = one_task_each(skip.sparkSession, lookback.months, "month")
         listed = map_records(months, list_all, "file_name STRING, source_year INT, source_month INT", ["month"])
         wanted = latest_per_key(listed, ["file_name"], LISTING_MONTH).join(skip, "file_name", "left_anti")
-        lanes = wanted.repartition(self.connections, "file_name")
+        lanes = wanted.repartition(self.connections)
         return map_records(lanes, download_all, "content BINARY, size_bytes BIGINT, error STRING", rows_per_batch=1)
 
 

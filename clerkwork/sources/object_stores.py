@@ -41,8 +41,8 @@ class TableStore:
         return self.objects.select(*OBJECT_KEY)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        # Partitioning the keys fixes the parallelism of the join, so the contents move at most once.
-        return wanted.repartition(task_count(self.objects), *OBJECT_KEY).join(self.objects, OBJECT_KEY, "left")
+        # The keys are far smaller than the work they stand for, so left to itself Spark would give them one task.
+        return wanted.repartition(task_count(self.objects)).join(self.objects, OBJECT_KEY, "left")
 
 
 @dataclass(frozen=True)
@@ -70,8 +70,7 @@ class FolderStore:
 
         wanted = materialize(wanted)
         tasks = max(task_count(wanted), wanted.count() // _OBJECTS_PER_TASK)
-        lanes = wanted.repartition(tasks, *OBJECT_KEY)
-        return map_records(lanes, read_all, "stored_at TIMESTAMP_NTZ, content BINARY", rows_per_batch=1)
+        return map_records(wanted.repartition(tasks), read_all, "stored_at TIMESTAMP_NTZ, content BINARY", rows_per_batch=1)
 
     def watch(self, max_files: int = 10_000) -> DataFrame:
         """A stream of the objects as they appear, for stores that send no arrival events.

@@ -76,5 +76,5 @@ class ServiceProvider:
         def ask_all(requests: Iterator[Record]) -> Iterator[Record]:
             return (row for request in requests for symbol in request["symbols"] for row in ask(symbol))
 
-        lanes = batches.repartition(self.connections, "symbols")
+        lanes = batches.repartition(self.connections)
         return map_records(lanes, ask_all, TABLE_DDL["symbol_quotes"], drops=["symbols"])

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.functions.dates import wall_time
 from clerkwork.operators.addresses import eligibility, updates
 from clerkwork.operators.addresses.eligibility import ADDRESS_KEY, FEED_KEY, MOVE_FIELDS, MoveRules, Registry
 from clerkwork.operators.skew import skew_join
@@ -17,6 +18,10 @@ from clerkwork.sinks.tables import HistoryTable, KeyedTable, RunStore
 from clerkwork.streaming.job import StreamJob
 
 
+def _is_eligible() -> Column:
+    return F.col("reason") == eligibility.ELIGIBLE
+
+
 class MoveIntakeStream(StreamJob):
     """Validates feed rows ahead of the next address run, without changing any member.
 
@@ -24,6 +29,8 @@ class MoveIntakeStream(StreamJob):
     ``skipped`` holds all other rows with their reason.
     """
 
+    feed = "address_moves"
+
     def __init__(self, spark: SparkSession, folder: str, registry: Registry, rules: MoveRules):
         super().__init__(spark, folder)
         self.registry = registry
@@ -33,8 +40,7 @@ class MoveIntakeStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         labelled = materialize(eligibility.label_moves(batch, self.registry, self.rules))
-        eligible = F.col("reason") == eligibility.ELIGIBLE
-        tallies = labelled.where(eligible).withColumns(
+        tallies = labelled.where(_is_eligible()).withColumns(
             {
                 "eligible_rows": F.lit(1),
                 **dict.fromkeys(["first_received", "last_received"], F.col("received_at")),
@@ -44,7 +50,7 @@ class MoveIntakeStream(StreamJob):
         run_together(
             self.spark,
             [
-                lambda: self.skipped.append(labelled.where(~eligible), batch_id),
+                lambda: self.skipped.append(labelled.where(~_is_eligible()), batch_id),
                 lambda: self.moves.merge(_combine_tallies(tallies), _combine_tallies, batch_id),
             ],
         )
@@ -67,11 +73,13 @@ class AddressChangeStream(StreamJob):
     """Applies moves continuously: each micro-batch is an address run on the tables as they then are.
 
     ``members`` and ``addresses`` start as copies of the registry and afterwards receive only the rows that
-    change. ``runs`` holds the archive, change log and rejects of each micro-batch. Changes are stamped with
-    the batch's newest ``received_at``. With rules that have no export date, a later delivery can therefore
-    move an address again, while a stale or repeated row cannot.
+    change. ``runs`` holds the archive, change log, rejects and skipped rows of each micro-batch. Changes are
+    stamped with the batch's newest ``received_at``. With rules that have no export date, a later delivery can
+    therefore move an address again, while a stale or repeated row cannot.
     """
 
+    feed = "address_moves"
+
     def __init__(self, spark: SparkSession, folder: str, registry: Registry, products: DataFrame, rules: MoveRules):
         super().__init__(spark, folder)
         self.registry = registry
@@ -94,21 +102,29 @@ class AddressChangeStream(StreamJob):
 
     def _decide(self, moves: DataFrame) -> dict[str, DataFrame]:
         run_ts = moves.agg(F.coalesce(F.max("received_at"), F.localtimestamp())).first()[0]
-        current = Registry(self.members.read(), self.addresses.read(), self.registry.attrs)
-        assessed = materialize(eligibility.assess_moves(moves, current, self.rules))
+        registry = self._registry_of(moves)
+        assessed = materialize(eligibility.assess_moves(moves, registry, self.rules))
         accepted = eligibility.accepted_moves(assessed)
 
-        movers = accepted.select("id").distinct()
-        members = current.members.join(accepted.where(updates.is_main_address()).select("id").distinct(), "id")
-        addresses = skew_join(current.addresses, movers, ["id"], "left_semi", keys_like=self.registry.addresses)
-        stored = run_together(self.spark, [partial(materialize, members), partial(materialize, addresses)])
-        affected = Registry(*stored, self.registry.attrs)
-        moved = affected.addresses.join(accepted, ADDRESS_KEY, "left_semi")
-        changed_rows = {
-            "members": updates.propagate_main_address(accepted, affected, self.products, run_ts),
-            "member_addresses": updates.update_addresses(moved, accepted, run_ts),
+        members = updates.propagate_main_address(accepted, registry, self.products, run_ts)
+        addresses = updates.update_addresses(registry.addresses, accepted, run_ts)
+        stamped = F.col("last_updated") == wall_time(run_ts)
+        return {
+            "members": members.where(stamped),
+            "member_addresses": addresses.where(stamped),
+            "skipped_moves": eligibility.label_moves(moves, registry, self.rules).where(~_is_eligible()),
+            **change_trail(assessed, registry, run_ts),
         }
-        return changed_rows | change_trail(assessed, affected, run_ts)
+
+    def _registry_of(self, moves: DataFrame) -> Registry:
+        """The current rows of just the members that ``moves`` names, so that each table is scanned only once."""
+        ids = moves.select(F.col("clientid").alias("id")).distinct()
+        narrowed = [
+            self.members.read().join(ids, "id", "left_semi"),
+            skew_join(self.addresses.read(), ids, ["id"], "left_semi", keys_like=self.registry.addresses),
+            self.registry.attrs.join(ids, "id", "left_semi"),
+        ]
+        return Registry(*run_together(self.spark, [partial(materialize, table) for table in narrowed]))
 
     def _upsert(self, members: DataFrame, addresses: DataFrame, version: int) -> None:
         run_together(

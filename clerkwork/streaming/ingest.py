@@ -9,7 +9,6 @@ from clerkwork.operators.ingest.lookback import LOOKBACK_DAYS
 from clerkwork.operators.ingest.selection import plan_published
 from clerkwork.plans.file_ingest import land_planned
 from clerkwork.plans.range_store import RangeStore
-from clerkwork.runtime.tasks import spread
 from clerkwork.sinks.tables import HistoryTable, KeyedTable
 from clerkwork.sources.file_feeds import with_transfer_result
 from clerkwork.streaming.job import StreamJob, first_arrivals
@@ -18,6 +17,8 @@ from clerkwork.streaming.job import StreamJob, first_arrivals
 class FileIngestStream(StreamJob):
     """Lands each published name once in ``target_folder``, and records every name in ``outcomes``."""
 
+    feed = "source_files"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -36,16 +37,15 @@ class FileIngestStream(StreamJob):
         files = stream.select("file_name", "published_at", "content")
         return first_arrivals(files, ["file_name"], "published_at", self.horizon)
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return plan_published(with_transfer_result(batch), self.lookback_days)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.outcomes.append(land_planned(spread(batch), self.target_folder), batch_id)
+        planned = plan_published(with_transfer_result(batch), self.lookback_days)
+        self.outcomes.append(land_planned(planned, batch, self.target_folder), batch_id)
 
 
 class JobStatusStream(StreamJob):
     """Keeps the ``status`` of every ingest job. Each micro-batch writes only the jobs that it touches."""
 
+    feed = "ingest_ledger"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -62,6 +62,8 @@ class JobStatusStream(StreamJob):
 class LoadedRangesStream(StreamJob):
     """Keeps the ``ranges`` of loaded days per dataset. The stored ranges are all the state that it needs."""
 
+    feed = "ingest_ledger"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.ranges = RangeStore(spark, f"{folder}/ranges", "dataset_id BIGINT")

@@ -75,6 +75,8 @@ class StreamJob(ABC):
     that id and ignores an id that it already has, so each row takes effect exactly once.
     """
 
+    # The table in whose layout the job expects its stream.
+    feed: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -1,109 +1,110 @@
-"""Auditing order updates as their images arrive."""
+"""Auditing order updates as their images arrive, in either order and any time apart."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clerkwork.operators.orders import pairing
-from clerkwork.operators.orders.audit import (
-    RULE_COLUMNS,
-    STANDARD_RULES,
-    AuditRules,
-    alerts_of_audit,
-    audit_rows,
-    project_order_image,
-)
-from clerkwork.operators.orders.pairing import IMAGE_KEY, UPDATE_KEY
+from clerkwork.operators.orders import audit
+from clerkwork.operators.orders.audit import STANDARD_RULES, AuditRules
+from clerkwork.operators.orders.pairing import IMAGE_KEY, UPDATE_KEY, gather_images, is_paired
 from clerkwork.operators.orders.summaries import rule_counts
-from clerkwork.runtime.tasks import run_together
 from clerkwork.sinks.outbox import Outbox
 from clerkwork.sinks.tables import HistoryTable, KeyedTable
 from clerkwork.streaming.job import StreamJob, first_arrivals
 
+_SIDES = ("old", "new")
+_COUNT_KEY = ["change_date", "source_system"]
 
-class _UpdateStream(StreamJob):
-    """Pairs images that may come in either order and any time apart, and hands on each update once.
 
-    The stream's state holds only the keys of the images, to drop repeats. Nearly all twins arrive together
-    and pair within their micro-batch. The few strays wait in a table, so whole order rows never enter the state.
+class WaitingRoom:
+    """Where an image waits for a twin that did not come in the same micro-batch.
+
+    Nearly all twins arrive together, so this table stays a small share of the feed. A stream-to-stream join
+    would instead hold every whole order row in its state for good.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        columns: Sequence[str] | None,
-        rules: AuditRules,
-        horizon: str | None,
-    ):
-        super().__init__(spark, folder)
-        self.columns = columns
-        self.rules = rules
-        self.horizon = horizon
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = KeyedTable(spark, folder, UPDATE_KEY)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(project_order_image(stream, self.columns), IMAGE_KEY, "changed_at", self.horizon)
+    @contextmanager
+    def complete(self, gathered: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Give the block those of the ``gathered`` updates that are complete for the first time.
 
-    def condense(self, batch: DataFrame) -> DataFrame:
-        return pairing.gather_images(batch)
+        The table changes only after the block, so a replay that still has something to write sees the same
+        updates. Of a completed update only the key remains, with no image, to recognise repeats.
+        """
+        if self._table.exists():
+            known = self._table.lookup(gathered).select(*UPDATE_KEY, F.struct(*_SIDES).alias("known"))
+            gathered = (
+                gathered.join(known, UPDATE_KEY, "left")
+                .where(F.col("known").isNull() | F.coalesce("known.old", "known.new").isNotNull())
+                .select(*UPDATE_KEY, *(F.coalesce(side, f"known.{side}").alias(side) for side in _SIDES))
+            )
+        yield gathered.where(is_paired())
+        self._table.upsert(gathered.withColumns({side: F.when(~is_paired(), F.col(side)) for side in _SIDES}), batch_id)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        strays = pairing.split_images(batch.where(~pairing.is_paired()))
-        waiting = HistoryTable(self.spark, f"{self.folder}/waiting_images", strays.schema)
-        twins = waiting.read().join(strays, UPDATE_KEY, "left_semi")
-        updates = batch.where(pairing.is_paired()).unionByName(pairing.pair_images(strays.unionByName(twins)))
-        run_together(
-            self.spark, [lambda: self.write_updates(updates, batch_id), lambda: waiting.append(strays, batch_id)]
-        )
 
-    @abstractmethod
-    def write_updates(self, updates: DataFrame, batch_id: int) -> None:
-        """Write the updates that this micro-batch completed."""
+class OrderAuditStream(StreamJob):
+    """Appends both images of every suspicious update to ``audit``, and stage alerts to ``outbox``.
 
+    Harmless updates are forgotten at once, since a repeat of one is harmless again.
+    """
 
-class OrderAuditStream(_UpdateStream):
-    """Appends both images of every suspicious update to ``audit``, and stage alerts to ``outbox``."""
+    feed = "order_images"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        columns: Sequence[str] | None = None,
-        rules: AuditRules = STANDARD_RULES,
-        horizon: str | None = None,
+        self, spark: SparkSession, folder: str, columns: Sequence[str] | None = None, rules: AuditRules = STANDARD_RULES
     ):
-        super().__init__(spark, folder, columns, rules, horizon)
+        super().__init__(spark, folder)
+        self.columns = columns
+        self.rules = rules
         self.audit = HistoryTable(spark, f"{folder}/audit")
         self.outbox = Outbox(spark, f"{folder}/outbox")
+        self._waiting = WaitingRoom(spark, f"{folder}/waiting")
 
     def condense(self, batch: DataFrame) -> DataFrame:
         suspicious = self.rules.stage_regressed() | self.rules.charges_changed()
-        return super().condense(batch).where(suspicious | ~pairing.is_paired())
+        return gather_images(audit.project_order_image(batch, self.columns)).where(suspicious | ~is_paired())
 
-    def write_updates(self, updates: DataFrame, batch_id: int) -> None:
-        self.audit.append(audit_rows(updates, self.rules), batch_id)
-        self.outbox.post(alerts_of_audit(self.audit.read(batch_id)), "order_stream", datetime.now(), batch_id)
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with self._waiting.complete(batch, batch_id) as updates:
+            self.audit.append(audit.audit_rows(updates, self.rules), batch_id)
+            self.outbox.post(audit.alerts_of_audit(self.audit.read(batch_id)), "order_stream", datetime.now(), batch_id)
 
 
-class DailyCountStream(_UpdateStream):
-    """Keeps ``counts`` of updates and of rules tripped, per day and source system."""
+class DailyCountStream(StreamJob):
+    """Keeps ``counts`` of updates and of rules tripped, per day and source system.
 
-    _KEY = ("change_date", "source_system")
+    Every update counts here, so repeats are dropped by the stream's state, which holds only the images' keys.
+    """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, rules: AuditRules = STANDARD_RULES, horizon: str | None = None
-    ):
-        super().__init__(spark, folder, [*RULE_COLUMNS, "source_system"], rules, horizon)
-        self.counts = KeyedTable(spark, f"{folder}/counts", self._KEY)
+    feed = "order_images"
+
+    def __init__(self, spark: SparkSession, folder: str, rules: AuditRules = STANDARD_RULES, horizon: str | None = None):
+        super().__init__(spark, folder)
+        self.rules = rules
+        self.horizon = horizon
+        self.counts = KeyedTable(spark, f"{folder}/counts", _COUNT_KEY)
+        self._waiting = WaitingRoom(spark, f"{folder}/waiting")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        images = audit.project_order_image(stream, ["source_system"])
+        return first_arrivals(images, IMAGE_KEY, "changed_at", self.horizon)
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return gather_images(batch)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with self._waiting.complete(batch.where(~is_paired()), batch_id) as late_updates:
+            updates = batch.where(is_paired()).unionByName(late_updates)
+            by_day = updates.groupBy(F.to_date("new.changed_at").alias("change_date"), "new.source_system")
+            self.counts.merge(by_day.agg(*rule_counts(self.rules)), _add_up, batch_id)
 
-    def write_updates(self, updates: DataFrame, batch_id: int) -> None:
-        by_day = updates.groupBy(F.to_date("new.changed_at").alias("change_date"), "new.source_system")
-        self.counts.merge(by_day.agg(*rule_counts(self.rules)), self._add_up, batch_id)
 
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self._KEY).agg(*(F.sum(name).alias(name) for name in counts.drop(*self._KEY).columns))
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_COUNT_KEY).agg(*(F.sum(name).alias(name) for name in counts.drop(*_COUNT_KEY).columns))

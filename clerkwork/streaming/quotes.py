@@ -14,6 +14,7 @@ from clerkwork.streaming.job import StreamJob
 class LastQuoteStream(StreamJob):
     """Keeps ``quotes``, one row per held symbol. The state is one quote per symbol, which no late one displaces."""
 
+    feed = "symbol_quotes"
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, portfolios: DataFrame):

@@ -16,6 +16,8 @@ class WorkbookArrivalStream(StreamJob):
     again and its file and outcome are replaced.
     """
 
+    feed = "arrival_events"
+
     def __init__(self, converter: WorkbookConverter):
         super().__init__(converter.spark, converter.folder)
         self.converter = converter
@@ -27,5 +29,7 @@ class WorkbookArrivalStream(StreamJob):
 class WorkbookFolderStream(WorkbookArrivalStream):
     """Runs a converter on the objects themselves, as ``FolderStore.watch`` streams them."""
 
+    feed = "stored_objects"
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.converter.convert(spread(batch))

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
-from clerkwork.cli import main
+from clerkwork.cli import STREAMS, main
 from clerkwork.queries import addresses_sql, ingest_sql, orders_sql, quotes_sql, ranges_sql
 from clerkwork.sinks.tables import KeyedTable, RunStore
 from tests.support.compare import assert_matches_sql, assert_rows, run_sql
@@ -57,3 +59,9 @@ def test_fetch_quotes(spark, sample_dir, out, run):
 def test_query(spark, sample_dir, out, run):
     run("query ingest_run_history")
     assert_matches_sql(spark.read.parquet(out), sample_dir, ingest_sql.INGEST_RUN_HISTORY)
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_each_stream_runs_on_its_own_feed(spark, empty_dir, out, job):
+    main(["stream", job, "--data", empty_dir, "--out", out])
+    assert Path(out, "_checkpoint", "commits", "0").exists()

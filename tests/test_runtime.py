@@ -26,7 +26,8 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(sp
         scoped = [scratch_folder(spark, "a"), *run_together(spark, [lambda: scratch_folder(spark, "b")])]
         assert all(local(path).exists() for path in scoped)
     assert not any(local(path).exists() for path in scoped)
-    assert kept.exists() and kept.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    assert kept.exists() and kept.parent == local(shared)
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

@@ -118,18 +118,35 @@ def test_row_quarantine(spark, data_dir, plain):
     assert_rows(workbooks.report_row_quarantine(spark, data_dir), expected)
 
 
-def test_report_table(spark, data_dir, plain):
+def submissions(plain: PlainStore) -> dict[tuple, list[dict]]:
+    """The valid rows of each site and month, oldest first, with their figures as numbers."""
+
     def submitted(row: dict) -> tuple:
         key = (row["bucket"], row["object_key"])
         return plain.workbooks[key].stored["stored_at"], key, row["row_number"]
 
-    latest = {}
+    months = defaultdict(list)
     for row in sorted(plain.converted_rows, key=submitted):
         if not first_bad_column(row):
-            figures = [row[name] and int(row[name]) for name in FIGURES]
-            key = (row["id"], int(row["year"]), int(row["month"]))
-            latest[key] = (*key, row["name"], *figures, row["bucket"], row["object_key"])
-    assert_rows(workbooks.report_table_upsert(spark, data_dir), latest.values())
+            figures = {name: row[name] and int(row[name]) for name in FIGURES}
+            months[row["id"], int(row["year"]), int(row["month"])].append(row | figures)
+    return months
+
+
+def test_report_table(spark, data_dir, plain):
+    shown = ["name", *FIGURES, "bucket", "object_key"]
+    expected = [(*month, *map(rows[-1].get, shown)) for month, rows in submissions(plain).items()]
+    assert_rows(workbooks.report_table_upsert(spark, data_dir), expected)
+
+
+def test_restatements(spark, data_dir, plain):
+    expected = [
+        (*month, len(rows), name, rows[0][name], rows[-1][name])
+        for month, rows in submissions(plain).items()
+        for name in FIGURES
+        if rows[0][name] != rows[-1][name]
+    ]
+    assert_rows(workbooks.report_restatements(spark, data_dir), expected)
 
 
 def test_missing_months(spark, data_dir, plain):
