@@ -91,7 +91,7 @@ def _addresses(registry: Registry) -> DataFrame:
 def _pending_for_eligible_members(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:
     pending = moves.where(all_of(_feed_requirements().values()))
     members = _members(registry).where(all_of(_member_requirements(rules).values()))
-    return skew_join(pending, members.select("clientid", "company"), ["clientid"])
+    return skew_join(pending, members.select("clientid", "company"), ["clientid"], keys_like=moves)
 
 
 def label_moves(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:

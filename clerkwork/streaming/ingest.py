@@ -53,7 +53,8 @@ class JobStatusStream(StreamJob):
         self.status = KeyedTable(spark, f"{folder}/status", ["job_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return job_status(stream.drop("detail").dropDuplicates(EVENT_KEY))
+        events = stream.select(*EVENT_KEY, "process", "file_name", "entity", "event", "event_ts")
+        return job_status(first_arrivals(events, EVENT_KEY, "event_ts"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.status.upsert(batch, batch_id)

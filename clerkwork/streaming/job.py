@@ -6,6 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,12 +45,29 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, table), table)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], time: str, horizon: str | None) -> DataFrame:
+def _thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key of each Arrow batch.
+
+    A stream, unlike a batch job, drops duplicates only after its shuffle, so a row that is repeated millions
+    of times would reach one task millions of times.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch.select(keys)).append_column("place", pa.array(np.arange(len(batch))))
+            firsts = placed.group_by(keys, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema)
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str], time: str, horizon: str | None = None) -> DataFrame:
     """Each key's first row. Only the keys are kept as state.
 
     By default they are kept for good, so a row counts however late it is. With a ``horizon`` such as
     ``"90 days"`` the state stays bounded, and rows that much older than the newest ``time`` are dropped.
     """
+    stream = _thin_out_copies(stream, keys)
     if horizon is None:
         return stream.dropDuplicates(list(keys))
     timed = stream.withColumn("_event_time", F.col(time).cast("timestamp")).withWatermark("_event_time", horizon)

@@ -14,7 +14,7 @@ from random import Random
 
 from tests.support import workbook_files as xlsx
 
-MEMBER_IDS = ["1", "1 ", "10", "100", "99", "", "a", "A", "é", "～", "😀", "22218", *map(str, range(200, 230))]
+MEMBER_IDS = ["1", "1 ", "10", "100", "99", "", "a", "A", "é", "～", "😀", "22218", *map(str, range(200, 290))]
 # The first two do not exist in New York, where the clocks go forward that night.
 MOMENTS = [
     datetime(2024, 3, 10, 2, 30, 0, 999_999),
@@ -33,8 +33,9 @@ MOMENTS = [
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = Random(seed)
-    builders = [_member_tables, _order_tables, _workbook_tables, _file_tables, _quote_tables]
-    return {name: rows for build in builders for name, rows in build(random).items()}
+    members = _member_tables(random)
+    orders = _order_tables(random, members["member_addresses"])
+    return members | orders | _workbook_tables(random) | _file_tables(random) | _quote_tables(random)
 
 
 def _draw(random: Random, **choices: list) -> dict:
@@ -65,7 +66,7 @@ def _member_tables(random: Random) -> dict[str, list[dict]]:
         "last_updated": [None, *MOMENTS],
     }
     address = {
-        "purpose": ["MAIN", "MAIN", "main ", " MAIN", "HOME", "Office ", None],
+        "purpose": ["MAIN"] * 5 + ["main ", " MAIN", "HOME", "Office ", None],
         "address_1": ["1 Elm", "1 ELM ", "1 Élm", *blanks, *(f"{number} Oak" for number in range(6))],
         "address_2": [None, " ", "apt 2", "APT 2"],
         "country": ["US", None],
@@ -82,10 +83,10 @@ def _member_tables(random: Random) -> dict[str, list[dict]]:
         "new_zip4": ["0042 ", *blanks],
     }
     delivery = {"status": [0] * 8 + [1, 2, None], "received_at": MOMENTS}
-    keys = random.sample(list(itertools.product(MEMBER_IDS, [-1, 2, 10, 2**40])), 130)
+    keys = random.sample(list(itertools.product(MEMBER_IDS, [-1, 2, 10, 2**40])), 280)
     moves = [
         {"clientid": member_id, "addressid": number} | _draw(random, **move, **delivery)
-        for member_id, number in random.choices([*keys, (None, 2), ("1", None), ("?", 2), ("1", 3)], k=220)
+        for member_id, number in random.choices([*keys, (None, 2), ("1", None), ("?", 2), ("1", 3)], k=420)
     ]
     sent_again = [row | _draw(random, **delivery) for row in random.sample(moves, 40)]
     return {
@@ -100,7 +101,7 @@ def _member_tables(random: Random) -> dict[str, list[dict]]:
     }
 
 
-def _order_tables(random: Random) -> dict[str, list[dict]]:
+def _order_tables(random: Random, addresses: list[dict]) -> dict[str, list[dict]]:
     numbers = [1.0, 7.125, 1.005, 0.00999, -0.001, -2.675, 1e15, math.inf, math.nan]
     totals = ["0", "1.0", "1.1", "1.1001", "-5", "999999999999999.9999", "-999999999999999.9998"]
     order = {
@@ -108,21 +109,20 @@ def _order_tables(random: Random) -> dict[str, list[dict]]:
         "order_type_code": ["reg", "reg", "Credit ", "return", "gift", None],
         "total_charges": [*map(Decimal, totals), None],
         "bt_id": [*MEMBER_IDS, None],
-        "st_id": [*MEMBER_IDS, None],
-        "address_1": ["1 elm", "1 Élm", "2 oak ", None],
-        "zip": ["01234", "01234-0042", None],
         "source_system": ["WEB", "web", "", None],
         "updated_by": ["ann", "bo", None],
         "hold_comment": [None, None, "", "two\nlines"],
         "hold_flag": [None, 0, 0],
     }
-    updates = [*itertools.product(range(-2, 25), numbers), *((99, 1000.0 + number) for number in range(250))]
+    updates = [*itertools.product(range(-2, 25), numbers), *itertools.product([98, 99], range(100, 300))]
     images = []
     for statement_id, number in updates:
-        moment = random.choice(MOMENTS)
+        moment, address = random.choice(MOMENTS), random.choice(addresses)
+        street = address["address_1"]
+        ship_to = {"st_id": address["id"], "address_1": street and street.swapcase(), "zip": address["zip"]}
         for image in random.choice([("deleted", "inserted")] * 7 + [("deleted",), ("inserted",), ("Inserted", "")]):
-            key = {"statement_id": statement_id, "order_number": number, "image": image}
-            images.append(key | _draw(random, changed_at=[moment] * 30 + MOMENTS, **order))
+            key = {"statement_id": statement_id, "order_number": float(number), "image": image}
+            images.append(key | ship_to | _draw(random, changed_at=[moment] * 30 + MOMENTS, **order))
     new_year = [datetime(2023, 12, 25, 23, 59) + timedelta(days=days) for days in range(14)]
     visits = [_draw(random, event_id=[1, 2], ts=[None, *MOMENTS, *new_year], user_id=[None, 0, 1]) for _ in range(70)]
     return {"order_images": _with_copies(random, images), "events": visits}

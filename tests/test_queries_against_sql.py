@@ -7,7 +7,7 @@ import importlib
 import pytest
 
 from clerkwork.queries import AREAS, queries_of
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, run_sql
 
 STATED = {
     name: (query, getattr(statements, name.upper()))
@@ -38,6 +38,10 @@ SPLITTING = [
 ]
 
 
+def test_the_awkward_tables_give_every_query_something_to_find(awkward_dir):
+    assert [name for name, (_, statement) in STATED.items() if not run_sql(awkward_dir, statement)[1]] == []
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_sql(spark, data_dir, name):
     query, statement = STATED[name]
