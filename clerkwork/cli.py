@@ -53,9 +53,9 @@ def date_ranges(spark: SparkSession, args: Namespace) -> None:
 
 
 def apply_moves(spark: SparkSession, args: Namespace) -> None:
-    """Apply the change-of-address feed. Later runs start from the tables of the last run in <out>."""
+    """Apply the change-of-address feed to the member tables."""
     inputs, store = AddressInputs.read(spark, args.data), RunStore(spark, args.out)
-    if store.run_ids():
+    if args.after_last_run:
         inputs = inputs.after(store)
     if args.delivery:
         inputs = inputs.with_delivery(read_table(spark, args.delivery, "address_moves"))
@@ -171,6 +171,7 @@ def build_parser() -> ArgumentParser:
     command = add_command(apply_moves)
     command.add_argument("--export-date", required=True, type=datetime.fromisoformat, help="when addresses were sent")
     command.add_argument("--exclude", nargs="+", default=[], metavar="ID", help="members to leave alone")
+    command.add_argument("--after-last-run", action="store_true", help="start from the tables of the last run in <out>")
     command.add_argument("--delivery", help="Parquet file or folder of new feed rows")
 
     command = add_command(audit_orders)

@@ -6,11 +6,14 @@ keys that multiply in the output. The joins here salt such keys themselves. With
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 HOT_KEY_MIN_ROWS = 10_000
 BROADCAST_MAX_BYTES = 16 * 1024 * 1024
 PROBE_FRACTION = 0.01
@@ -39,7 +42,10 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     counts = dict(frequent.orderBy(F.desc("count")).take(shares))
     total = counts.pop(None, 0)
     hot = sorted(key for key, rows in counts.items() if rows * shares > total)
-    return digest.isin(hot) if hot else None
+    if not hot:
+        return None
+    log.info("Splitting %d hot value(s) of %s", len(hot), ", ".join(keys))
+    return digest.isin(hot)
 
 
 def _salt(split: DataFrame, copied: DataFrame, hot: Column, name: str) -> tuple[DataFrame, DataFrame]:

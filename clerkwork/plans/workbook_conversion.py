@@ -18,6 +18,13 @@ from clerkwork.sources.sheets import READ, scan_csv_files, scan_excel_sheet
 CONVERTED = "converted"
 MISSING = "missing"
 NO_ID = "no_id"
+ROW_ORIGIN = [*OBJECT_KEY, "stored_at"]
+
+
+def announced_rows(store: ObjectStore, events: DataFrame, layout: SheetLayout = REPORT_LAYOUT) -> DataFrame:
+    """The rows that converting the announced workbooks and reading the files back gives, without writing any."""
+    blocks = scan_excel_sheet(store.fetch(arrivals.announced_objects(events)), layout.sheet)
+    return cleaning.rows_by_header(cleaning.clean_report(blocks, layout), ROW_ORIGIN, layout.csv_headers)
 
 
 class WorkbookConverter:
@@ -78,6 +85,5 @@ class WorkbookConverter:
 
     def read_rows(self, outcomes: DataFrame) -> DataFrame:
         """Read the files of ``outcomes`` back: per row its origin and the layout's columns, as text."""
-        origin = [*OBJECT_KEY, "stored_at"]
-        blocks = scan_csv_files(outcomes.select(*origin, "csv_path"), self.folder)
-        return cleaning.rows_by_header(blocks, origin, self.layout.csv_headers)
+        blocks = scan_csv_files(outcomes.select(*ROW_ORIGIN, "csv_path"), self.folder)
+        return cleaning.rows_by_header(blocks, ROW_ORIGIN, self.layout.csv_headers)

@@ -106,7 +106,7 @@ def address_feed_skip_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_cleared_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members whose company the run clears, with the company they had, so that they can be asked for the new one."""
+    """The members whose company the run clears, with the company they had, to be asked for their new one."""
     inputs = AddressInputs.read(spark, data_dir)
     return trail.detect_company_change(_accepted(inputs), inputs.registry)
 

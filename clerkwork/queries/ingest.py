@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clerkwork.operators.ingest import ledger, lookback, reports, selection
+from clerkwork.operators.ingest import ledger, lookback, reports
 from clerkwork.operators.orders.audit import detect_stage_regression, stage_alerts
 from clerkwork.plans.file_ingest import FileIngest, preview_ingest, recover_ledger, stage_files
 from clerkwork.plans.order_audit import ORDER_AUDIT_JOB
@@ -96,7 +96,7 @@ def ingest_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each source publishes its files, to judge whether the look-back is long enough."""
+    """How late each source publishes its files, which shows whether the look-back is long enough."""
     return reports.publication_delays(_listing(spark, data_dir), LOOKBACK.days)
 
 

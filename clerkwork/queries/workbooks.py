@@ -9,7 +9,7 @@ from clerkwork.operators.workbooks.arrivals import OBJECT_KEY, RECORD_KEY
 from clerkwork.operators.workbooks.cleaning import REPORT_LAYOUT
 from clerkwork.plans.report_store import ReportStore
 from clerkwork.plans.sheet_export import SHEET_KEY, SheetExporter
-from clerkwork.plans.workbook_conversion import WorkbookConverter
+from clerkwork.plans.workbook_conversion import WorkbookConverter, announced_rows
 from clerkwork.runtime.scratch import scratch_folder
 from clerkwork.runtime.tasks import spread
 from clerkwork.sinks.tables import KeyedTable
@@ -41,6 +41,10 @@ def _converted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return converter.read_rows(converter.handle_arrivals(_events(spark, data_dir)))
 
 
+def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.typed_rows(announced_rows(TableStore(_objects(spark, data_dir)), _events(spark, data_dir)))
+
+
 def _loaded_reports(spark: SparkSession, data_dir: str) -> ReportStore:
     store = ReportStore(spark, scratch_folder(spark, "reports"))
     store.load(_converted_rows(spark, data_dir))
@@ -129,9 +133,9 @@ def report_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of months for which a site has sent no usable figures."""
-    return reports.unreported_months(reports.typed_rows(_converted_rows(spark, data_dir)))
+    return reports.unreported_months(_submissions(spark, data_dir))
 
 
 def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that a later submission has changed, with the value first sent and the one that holds now."""
-    return reports.restated_figures(reports.typed_rows(_converted_rows(spark, data_dir)))
+    return reports.restated_figures(_submissions(spark, data_dir))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from clerkwork.runtime import folders
 
+log = logging.getLogger(__name__)
+
 DEFAULT_LEASE = timedelta(minutes=5)
 _HEARTBEAT = "heartbeat"
 
@@ -38,7 +42,10 @@ def exclusive_run(spark: SparkSession, folder: str, lease: timedelta = DEFAULT_L
 
     def keep_alive() -> None:
         while not released.wait(lease.total_seconds() / 5):
-            renew()
+            try:
+                renew()
+            except Py4JJavaError:
+                log.warning("Could not renew %s; trying again", claim.path, exc_info=True)
 
     heartbeat = threading.Thread(target=keep_alive, daemon=True)
     heartbeat.start()

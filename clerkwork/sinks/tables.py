@@ -7,6 +7,7 @@ table expects one writer at a time and, like Spark's streaming checkpoints, an a
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
@@ -20,12 +21,18 @@ from clerkwork.runtime import folders
 from clerkwork.runtime.scratch import materialize, scratch_scope
 from clerkwork.runtime.tasks import run_together
 
+log = logging.getLogger(__name__)
+
 
 def _publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], object]) -> None:
-    if not folders.exists(spark, f"{folder}/{name}"):
-        attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
-        write(attempt)
-        folders.rename(spark, attempt, f"{folder}/{name}")
+    target = f"{folder}/{name}"
+    if folders.exists(spark, target):
+        log.info("%s is already complete", target)
+        return
+    attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
+    write(attempt)
+    folders.rename(spark, attempt, target)
+    log.info("Published %s", target)
 
 
 def _published(spark: SparkSession, folder: str, prefix: str) -> list[str]:
@@ -156,7 +163,7 @@ class KeyedTable:
             self._write("changes", version, rows)
             if len(self._layers()) > self._compact_after:
                 self._write("snapshots", version, self.read())
-        return _reader(self.spark, self._schema).parquet(f"{self.folder}/changes/version={version}")
+        return _reader(self.spark, self._schema).parquet(self._path("changes", version))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -189,6 +196,13 @@ class KeyedTable:
         """The current rows of the keys in ``wanted``."""
         return self._join_keys(self.read().where(self._key_span(wanted)), wanted, "left_semi")
 
+    def superseded(self) -> list[str]:
+        """The folders that the current rows no longer depend on, for housekeeping to remove."""
+        newest = [self._path("changes", version) for version in self._versions("changes")[-1:]]
+        needed = {*self._layers(), *newest}
+        stored = [self._path(kind, version) for kind in ("snapshots", "changes") for version in self._versions(kind)]
+        return [path for path in stored if path not in needed]
+
     def _key_span(self, wanted: DataFrame) -> Column:
         """A filter on the first key column that Parquet can check against its statistics."""
         leading = F.col(self.keys[0])
@@ -199,6 +213,9 @@ class KeyedTable:
         keys = other.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
         return rows.join(keys, all_of(F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys), how)
 
+    def _path(self, kind: str, version: int) -> str:
+        return f"{self.folder}/{kind}/version={version}"
+
     def _versions(self, kind: str) -> list[int]:
         return sorted(map(int, _published(self.spark, f"{self.folder}/{kind}", "version=")))
 
@@ -207,8 +224,8 @@ class KeyedTable:
         snapshot = self._versions("snapshots")[-1:]
         later = [version for version in self._versions("changes") if not snapshot or version > snapshot[0]]
         return [
-            *(f"{self.folder}/snapshots/version={version}" for version in snapshot),
-            *(f"{self.folder}/changes/version={version}" for version in later),
+            *(self._path("snapshots", version) for version in snapshot),
+            *(self._path("changes", version) for version in later),
         ]
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> None:

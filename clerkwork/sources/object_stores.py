@@ -69,8 +69,8 @@ class FolderStore:
                 yield record
 
         wanted = materialize(wanted)
-        tasks = max(task_count(wanted), wanted.count() // _OBJECTS_PER_TASK)
-        return map_records(wanted.repartition(tasks), read_all, "stored_at TIMESTAMP_NTZ, content BINARY", rows_per_batch=1)
+        lanes = wanted.repartition(max(task_count(wanted), wanted.count() // _OBJECTS_PER_TASK))
+        return map_records(lanes, read_all, "stored_at TIMESTAMP_NTZ, content BINARY", rows_per_batch=1)
 
     def watch(self, max_files: int = 10_000) -> DataFrame:
         """A stream of the objects as they appear, for stores that send no arrival events.

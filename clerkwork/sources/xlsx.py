@@ -41,19 +41,23 @@ class Workbook:
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
     def rows(self, sheet: str) -> dict[int, Cells]:
-        """The cells of each stored row by row number, from column A on. Absent and error cells are None."""
+        """The cells of each row that has any value, by row number and from column A on.
+
+        Absent, empty and error cells are None. Cells that only carry formatting do not extend the sheet.
+        """
         if self.sheet_paths[sheet] is None:
             raise KeyError(f"The part that holds sheet {sheet} is missing")
         rows: dict[int, Cells] = {}
         number = 0
         for row in self._elements(self.sheet_paths[sheet], "row"):
             number = int(row.get("r") or number + 1)
-            cells = rows.setdefault(number, [])
             column = 0
             for cell in row:
                 column = _column_number(cell.get("r", "")) or column + 1
-                cells.extend([None] * (column - len(cells)))
-                cells[column - 1] = self._value(cell)
+                if value := self._value(cell):
+                    cells = rows.setdefault(number, [])
+                    cells += [None] * (column - len(cells))
+                    cells[column - 1] = value
         return rows
 
     def _value(self, cell: ElementTree.Element) -> str | None:

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clerkwork.functions.dates import wall_time
 from clerkwork.operators.addresses import eligibility, updates
@@ -89,9 +90,9 @@ class AddressChangeStream(StreamJob):
         self.addresses = KeyedTable(spark, f"{folder}/member_addresses", ADDRESS_KEY)
         self.runs = RunStore(spark, f"{folder}/runs")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         self._upsert(self.registry.members, self.registry.addresses, version=0)
-        return stream
+        return super().start(stream, every)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The whole decision is stored before either table changes, so a replay cannot decide differently."""

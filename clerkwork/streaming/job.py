@@ -77,9 +77,13 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], time: str, horizon: s
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the session itself is left as it was."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never merged, and on one machine more than one per core is only overhead.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

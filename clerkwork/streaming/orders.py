@@ -85,7 +85,9 @@ class DailyCountStream(StreamJob):
 
     feed = "order_images"
 
-    def __init__(self, spark: SparkSession, folder: str, rules: AuditRules = STANDARD_RULES, horizon: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, rules: AuditRules = STANDARD_RULES, horizon: str | None = None
+    ):
         super().__init__(spark, folder)
         self.rules = rules
         self.horizon = horizon

@@ -71,7 +71,8 @@ def test_the_address_is_rewritten(store):
 def test_members_follow_their_main_address(store):
     changed = store.table("members").where("updated_by = 'NCOA'").select("id", "company", "company_sort", "chapter")
     kept_company = [(key, "Acme", "ACME", "VA") for key in ("office", "family", "firm", "no_label")]
-    assert_rows(changed, [("plain", "", "", "VA"), ("no_company", "", "", "VA"), ("two_mains", "", "", ""), *kept_company])
+    lost_company = [("plain", "", "", "VA"), ("no_company", "", "", "VA"), ("two_mains", "", "", "")]
+    assert_rows(changed, kept_company + lost_company)
 
 
 def test_the_log_tells_each_change(store):

@@ -27,8 +27,9 @@ def test_date_ranges(spark, sample_dir, out, run):
 
 
 def test_a_later_address_run_continues_the_first(spark, sample_dir, out, run):
-    for day in (15, 16):
-        run(f"apply-moves --export-date 2024-01-15 --exclude 22218 --run-time 2024-03-{day}T06:00")
+    command = "apply-moves --export-date 2024-01-15 --exclude 22218"
+    run(f"{command} --run-time 2024-03-15T06:00")
+    run(f"{command} --run-time 2024-03-16T06:00 --after-last-run")
     archive = RunStore(spark, out).history("address_archive")
     assert_matches_sql(archive, sample_dir, addresses_sql.ADDRESS_CHANGE_ARCHIVE)
 

@@ -178,7 +178,8 @@ def test_recovery_closes_open_jobs_and_then_finds_none(spark, tmp_path, awkward_
     earlier = scan_table(spark, awkward_dir, "ingest_ledger")
     ledger = StoredLedger(spark, f"{tmp_path}/ledger", earlier)
     found = recover_ledger(spark, ledger, str(tmp_path), RUN_TS).collect()
-    closing = [(job.job_id, job.last_seq + step, *event) for job in found for step, event in enumerate(FAILURE_EVENTS, 1)]
+    steps = list(enumerate(FAILURE_EVENTS, 1))
+    closing = [(job.job_id, job.last_seq + step, *event) for job in found for step, event in steps]
     assert found and recover_ledger(spark, ledger, str(tmp_path), NEXT_RUN_TS).isEmpty()
     assert_rows(ledger.read().exceptAll(earlier).select("job_id", "seq", "entity", "event"), closing)
     assert earlier.exceptAll(ledger.read()).isEmpty()

@@ -83,7 +83,7 @@ def test_only_the_first_eight_digits_date_a_file(spark):
 
 
 def test_output_keys(spark):
-    cases = {"in/Q1 report+.xlsx": "output/Q1 report+.csv", "a.xlsx.xlsx": "output/a.csv.csv", "B.XLSX": "output/B.XLSX"}
+    cases = {"in/Q1 a+.xlsx": "output/Q1 a+.csv", "a.xlsx.xlsx": "output/a.csv.csv", "B.XLSX": "output/B.XLSX"}
     check(spark, file_names.output_key, "string", cases)
 
 
@@ -98,7 +98,8 @@ def test_run_numbers_follow_time_and_can_be_read_back():
     assert dates.run_time(dates.run_number(moment)) == moment
 
 
-_KEY_PIECES = st.sampled_from(["%", "+", "a", "é", "2", "%ED", "%F0", "%E0"]) | st.integers(0, 255).map("%{:02X}".format)
+_ESCAPES = st.integers(0, 255).map("%{:02X}".format)
+_KEY_PIECES = st.sampled_from(["%", "+", "a", "é", "2", "%ED", "%F0", "%E0"]) | _ESCAPES
 
 
 @given(st.lists(st.lists(_KEY_PIECES).map("".join), min_size=100, max_size=100))

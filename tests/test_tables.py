@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 
 import pytest
@@ -60,6 +61,21 @@ def test_upserts_replace_whole_keys_across_compactions(spark, tmp_path, rows):
     assert len({file.rpartition("/")[0] for file in reopened.inputFiles()}) == 2
 
 
+def test_a_table_carries_on_without_its_superseded_folders(spark, tmp_path, rows):
+    table = KeyedTable(spark, f"{tmp_path}/full", ["key"], compact_after=1)
+    for key in "abc":
+        table.upsert(rows((key, 1)))
+    superseded = table.superseded()
+    assert len(superseded) == 3
+
+    def leave_out(folder: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"{folder}/{name}" in superseded]
+
+    tidied = KeyedTable(spark, shutil.copytree(table.folder, f"{tmp_path}/tidied", ignore=leave_out), ["key"])
+    tidied.upsert(rows(("a", 2)))
+    assert_rows(tidied.read(), [("a", 2), ("b", 1), ("c", 1)])
+
+
 def test_a_merge_writes_only_its_keys_and_counts_once(spark, tmp_path, rows):
     def add_up(df):
         return df.groupBy("key").agg(F.sum("value").alias("value"))

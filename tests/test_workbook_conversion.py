@@ -30,7 +30,8 @@ def objects(spark, contents: dict[str, bytes | None]):
 
 
 def events(spark, *payloads: str | None):
-    rows = [{"event_id": key, "received_at": datetime(2024, 2, 1), "payload": text} for key, text in enumerate(payloads)]
+    received_at = datetime(2024, 2, 1)
+    rows = [{"event_id": key, "received_at": received_at, "payload": text} for key, text in enumerate(payloads)]
     return table(spark, "arrival_events", rows)
 
 
@@ -53,6 +54,11 @@ def test_rows_and_cells_without_an_address_follow_the_one_before():
     assert Workbook(xlsx.workbook(Data=xml)).rows("Data") == {2: [None, "1", "2"], 3: ["3"]}
 
 
+def test_formatting_alone_does_not_extend_a_sheet():
+    formatted = xlsx.RawCell('s="1"', "")
+    assert Workbook(xlsx.workbook(Data=[[1, formatted], [formatted]])).rows("Data") == {1: ["1"]}
+
+
 def test_the_csv_file_keeps_the_sheet_and_a_second_run_replaces_it(spark, tmp_path):
     sheet = [
         ["Note", " ID ", "Org Name\n", None, "Name"],
@@ -91,7 +97,7 @@ def test_a_long_sheet_stays_whole_and_in_order(spark, tmp_path):
 
 def test_a_folder_can_be_the_store(spark, tmp_path):
     sound = xlsx.workbook(AutoPopulate=[["ID"], [1]])
-    files = {"in/known.xlsx": sound, "in/a b/_r+%.XLSX": sound, "in/empty.xlsx": b"", "in/r.txt": sound, "r.xlsx": sound}
+    files = dict.fromkeys(["in/known.xlsx", "in/a b/_r+%.XLSX", "in/r.txt", "r.xlsx"], sound) | {"in/empty.xlsx": b""}
     for name, content in files.items():
         (tmp_path / "store" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "store" / name).write_bytes(content)
@@ -122,7 +128,8 @@ def test_the_latest_submission_holds_in_any_load_order(spark, tmp_path, load_ord
     store = ReportStore(spark, f"{tmp_path}/reports")
     for key in load_order:
         store.load(converter.read_rows(outcomes.where(outcomes.object_key == key)))
-    assert_rows(store.reports.read().select("month", "name", "count", "encounters"), [(1, "B", 5, None), (2, "A", 2, 2)])
+    reports = store.reports.read().select("month", "name", "count", "encounters")
+    assert_rows(reports, [(1, "B", 5, None), (2, "A", 2, 2)])
     assert_rows(store.quarantine.read().select("bad_column", "count", "name"), [("count", "1,204", "B")])
 
 
