@@ -50,18 +50,16 @@ class MoveRules:
     excluded_title_prefixes: Sequence[str] = ("EXHIBIT", "DISTRIBUTOR")
 
 
-# The requirements are keyed by the reason that is reported for a feed row which fails them.
-
-
-def _feed_requirements() -> dict[str, Column]:
+def feed_requirements() -> dict[str, Column]:
+    """What a feed row must meet on its own, keyed by the reason that is reported if it does not."""
     return {
         "not_pending": F.col("status") == 0,
         "incomplete": all_of(~is_blank(field) for field in REQUIRED_FIELDS),
     }
 
 
-def _member_requirements(rules: MoveRules) -> dict[str, Column]:
-    """A null title or bookstore flag is not known to be safe, so it fails."""
+def member_requirements(rules: MoveRules) -> dict[str, Column]:
+    """The same for the row's member. A null title or bookstore flag is not known to be safe, so it fails."""
     prefixed = [normal_code("title").startswith(prefix.upper()) for prefix in rules.excluded_title_prefixes]
     trade_marks = [is_code("title", rules.excluded_titles), *prefixed]
     return {
@@ -71,7 +69,8 @@ def _member_requirements(rules: MoveRules) -> dict[str, Column]:
     }
 
 
-def _not_updated_since(rules: MoveRules) -> Column:
+def not_updated_since(rules: MoveRules) -> Column:
+    """Whether the address is still the one that the postal service was asked about."""
     exported = F.col("received_at") if rules.export_date is None else wall_time(rules.export_date)
     return F.col("last_updated").isNull() | (F.col("last_updated") < exported)
 
@@ -89,19 +88,19 @@ def _addresses(registry: Registry) -> DataFrame:
 
 
 def _pending_for_eligible_members(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:
-    pending = moves.where(all_of(_feed_requirements().values()))
-    members = _members(registry).where(all_of(_member_requirements(rules).values()))
+    pending = moves.where(all_of(feed_requirements().values()))
+    members = _members(registry).where(all_of(member_requirements(rules).values()))
     return skew_join(pending, members.select("clientid", "company"), ["clientid"], keys_like=moves)
 
 
 def label_moves(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:
     """Every feed row with its ``reason``: ``'eligible'``, or the first requirement that it fails."""
     requirements = {
-        **_feed_requirements(),
+        **feed_requirements(),
         "no_member": F.col("_has_member"),
         "no_address": F.col("_has_address"),
-        **_member_requirements(rules),
-        "updated_since": _not_updated_since(rules),
+        **member_requirements(rules),
+        "updated_since": not_updated_since(rules),
     }
     with_member = skew_join(moves, _members(registry), ["clientid"], "left")
     with_address = skew_join(with_member, _addresses(registry), FEED_KEY, "left", keys_like=moves)
@@ -121,7 +120,7 @@ def join_move_candidates(moves: DataFrame, registry: Registry, rules: MoveRules)
     """The eligible feed rows, repeats included, each with its member's ``company``."""
     pending = _pending_for_eligible_members(moves, registry, rules)
     with_address = skew_join(pending, _addresses(registry), FEED_KEY, keys_like=moves)
-    return with_address.where(_not_updated_since(rules)).select(*moves.columns, "company")
+    return with_address.where(not_updated_since(rules)).select(*moves.columns, "company")
 
 
 def in_processing_order(candidates: DataFrame) -> DataFrame:
@@ -153,7 +152,7 @@ def assess_moves(moves: DataFrame, registry: Registry, rules: MoveRules) -> Data
             F.max("received_at").alias("received_at"),
         )
         .join(_addresses(registry), FEED_KEY)
-        .where(_not_updated_since(rules))
+        .where(not_updated_since(rules))
         .select(*FEED_KEY, "purpose", *POSTAL_FIELDS, "eligible_rows", "versions", "move.*")
         .withColumnsRenamed(dict(zip(FEED_KEY, ADDRESS_KEY)))
     )

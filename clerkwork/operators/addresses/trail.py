@@ -11,6 +11,7 @@ from clerkwork.functions.dates import wall_time
 from clerkwork.functions.text import is_blank
 from clerkwork.operators.addresses.eligibility import ADDRESS_KEY, POSTAL_FIELDS, Registry
 from clerkwork.operators.addresses.updates import FEED_USER, members_leaving_company, new_label
+from clerkwork.operators.frames import tag_rows
 
 # The archive also takes returned mail, whose remark columns stay empty for a move.
 ARCHIVE_REMARKS = {
@@ -24,9 +25,8 @@ ARCHIVE_REMARKS = {
 
 def archive_old_addresses(accepted: DataFrame, run_ts: datetime) -> DataFrame:
     """One archive row per move, with the address as it was."""
-    remarks = {name: F.lit(text) for name, text in ARCHIVE_REMARKS.items()}
-    stamp = {"date_time": wall_time(run_ts), "entered_by": F.lit(FEED_USER)}
-    return accepted.select(*ADDRESS_KEY, *POSTAL_FIELDS).withColumns(remarks | stamp)
+    stamp = {"date_time": wall_time(run_ts), "entered_by": FEED_USER}
+    return tag_rows(accepted.select(*ADDRESS_KEY, *POSTAL_FIELDS), ARCHIVE_REMARKS | stamp)
 
 
 def detect_company_change(accepted: DataFrame, registry: Registry) -> DataFrame:

@@ -12,7 +12,7 @@ from clerkwork.functions.dates import wall_time
 from clerkwork.functions.postal import format_full_address, format_zip
 from clerkwork.functions.text import is_code, normal_code, null_to_blank
 from clerkwork.operators.addresses.eligibility import ADDRESS_KEY, FEED_KEY, Registry
-from clerkwork.operators.frames import latest_per_key
+from clerkwork.operators.frames import latest_per_key, tag_rows
 from clerkwork.operators.skew import dimension_join, skew_join
 
 # Codes of the member database.
@@ -64,7 +64,7 @@ def _new_addresses(accepted: DataFrame) -> DataFrame:
 
 def update_addresses(addresses: DataFrame, accepted: DataFrame, run_ts: datetime) -> DataFrame:
     """The address table after the moves. The old carrier route does not hold at the new place."""
-    changes = _new_addresses(accepted).withColumns({"mail_code": F.lit(""), "last_updated": wall_time(run_ts)})
+    changes = tag_rows(_new_addresses(accepted), {"mail_code": "", "last_updated": wall_time(run_ts)})
     return _overwrite(addresses, changes, ADDRESS_KEY)
 
 
@@ -111,7 +111,7 @@ def propagate_main_address(
     accepted: DataFrame, registry: Registry, products: DataFrame, run_ts: datetime
 ) -> DataFrame:
     """The member table after the moves: new main addresses and chapters, and outdated employers cleared."""
-    stamp = {"last_updated": wall_time(run_ts), "updated_by": F.lit(FEED_USER)}
-    relocated = _overwrite(registry.members, new_main_addresses(accepted, products).withColumns(stamp), ["id"])
-    no_company = {"company": F.lit(""), "company_sort": F.lit("")}
-    return _overwrite(relocated, members_leaving_company(accepted, registry).withColumns(no_company), ["id"])
+    stamp = {"last_updated": wall_time(run_ts), "updated_by": FEED_USER}
+    relocations = tag_rows(new_main_addresses(accepted, products), stamp)
+    departures = tag_rows(members_leaving_company(accepted, registry), {"company": "", "company_sort": ""})
+    return _overwrite(_overwrite(registry.members, relocations, ["id"]), departures, ["id"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,17 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions, F.lit(True))
 
 
+def tag_rows(df: DataFrame, tags: Mapping[str, object]) -> DataFrame:
+    """Set the same values, given as Python values or columns, in every row."""
+    return df.withColumns({name: F.lit(value) for name, value in tags.items()})
+
+
+def split_failures(df: DataFrame, error: str) -> tuple[DataFrame, DataFrame]:
+    """The rows without a value in column ``error``, less that column, and the rows with one."""
+    failed = F.col(error).isNotNull()
+    return df.where(~failed).drop(error), df.where(failed)
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` for each key.
 

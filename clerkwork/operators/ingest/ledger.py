@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.dates import run_number, seconds_between, timestamp_text, wall_time
+from clerkwork.operators.frames import tag_rows
 from clerkwork.operators.skew import skew_join
 from clerkwork.runtime.scratch import materialize
 from clerkwork.sources.catalog import table_schema
@@ -70,8 +71,7 @@ def build_ingest_ledger(attempts: DataFrame, run_ts: datetime) -> DataFrame:
     succeeded = F.col("error").isNull()
     closing = F.when(succeeded, _steps(SUCCESS_EVENTS)).otherwise(_steps(FAILURE_EVENTS))
     constants = {"run_id": run_number(run_ts), "process": PULL_PROCESS, "phase": PULL_PHASE, "last_seq": 0}
-    jobs = attempts.withColumns({name: F.lit(value) for name, value in constants.items()})
-    return _expand_jobs(jobs, F.concat(_steps(OPENING_EVENTS), closing), run_ts)
+    return _expand_jobs(tag_rows(attempts, constants), F.concat(_steps(OPENING_EVENTS), closing), run_ts)
 
 
 def interrupted_jobs(ledger: DataFrame) -> DataFrame:

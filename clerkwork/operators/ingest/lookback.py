@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.functions.dates import date_labels, month_bounds
@@ -43,16 +43,18 @@ class Lookback:
         return covered
 
 
+def month_spine(spark: SparkSession, lookback: Lookback) -> DataFrame:
+    """One row per month of the look-back: its bounds, how many ``months_back`` it lies, and its labels."""
+    months = spark.tvf.posexplode(F.lit(lookback.months)).toDF("months_back", "month")
+    return months.select(*month_bounds("month"), "months_back", *date_labels("month"))
+
+
 def monthly_totals(staged: DataFrame, lookback: Lookback) -> DataFrame:
-    """Each month of the look-back, even an empty one, with its labels and the files and bytes staged for it."""
-    months = staged.sparkSession.tvf.posexplode(F.lit(lookback.months)).toDF("months_back", "month")
-    totals = staged.groupBy(F.make_date(*LISTING_MONTH, F.lit(1)).alias("month")).agg(
+    """Each month of the look-back, even an empty one, with the files and bytes staged for it."""
+    totals = staged.groupBy(F.make_date(*LISTING_MONTH, F.lit(1)).alias("first_day")).agg(
         F.count("*").alias("files"), F.count("error").alias("failed_files"), F.sum("size_bytes").alias("total_bytes")
     )
-    figures = [F.zeroifnull(name).alias(name) for name in totals.drop("month").columns]
-    return months.join(totals, "month", "left").select(
-        *month_bounds("month"), "months_back", *date_labels("month"), *figures
-    )
+    return month_spine(staged.sparkSession, lookback).join(totals, "first_day", "left").fillna(0)
 
 
 def flag_future_period(listing: DataFrame, run_date: date) -> DataFrame:

@@ -17,8 +17,8 @@ from clerkwork.operators.orders.pairing import (
 from clerkwork.operators.timeline import Timeline
 
 
-def _order_timeline(images: DataFrame) -> Timeline:
-    return Timeline.of(images, "order_number", "changed_at", "statement_id")
+def _by_order(rows: DataFrame, images: DataFrame, *tie_breakers: str) -> Timeline:
+    return Timeline.of(rows, "order_number", ["changed_at", "statement_id", *tie_breakers], keys_like=images)
 
 
 def changed_columns(images: DataFrame) -> DataFrame:
@@ -32,19 +32,18 @@ def changed_columns(images: DataFrame) -> DataFrame:
 
 def stage_periods(images: DataFrame) -> DataFrame:
     """Each order's history as numbered periods in one stage. The last period has no ``valid_to``."""
-    timeline = _order_timeline(images)
     rows = (
         images.where(is_new_image())
         .select(*UPDATE_KEY, "changed_at", F.lower(F.rtrim("stage")).alias("stage"))
         .distinct()
     )
-    same_stage = F.col("previous").isNotNull() & F.col("previous.stage").eqNullSafe(F.col("stage"))
-    rows = timeline.with_previous(rows, "previous", F.lit(True), "stage").withColumn("opens", ~same_stage)
-    rows = timeline.with_earlier_count(rows, "opened", F.col("opens"))
+    opens = F.col("previous").isNull() | ~F.col("previous.stage").eqNullSafe(F.col("stage"))
+    timeline = _by_order(rows, images).with_previous("previous", F.lit(True), "stage")
+    rows = timeline.with_earlier_count("opened", opens).rows
 
     # A row counts towards its own period. If it opens that period, it also closes the one before.
-    own = F.struct((F.col("opened") + F.col("opens").cast("int")).alias("number"), F.lit(True).alias("own"))
-    closed = F.struct(F.when(F.col("opens"), F.col("opened")).alias("number"), F.lit(False).alias("own"))
+    own = F.struct((F.col("opened") + opens.cast("int")).alias("number"), F.lit(True).alias("own"))
+    closed = F.struct(F.when(opens, F.col("opened")).alias("number"), F.lit(False).alias("own"))
     return (
         rows.select("order_number", "stage", "changed_at", F.inline(F.array(own, closed)))
         .where(F.col("number") > 0)
@@ -66,7 +65,7 @@ def capture_faults(images: DataFrame) -> DataFrame:
     """
     state = F.struct("stage", "total_charges").alias("state")
     rows = images.select(*IMAGE_KEY, "changed_at", state).distinct()
-    rows = _order_timeline(images).with_previous(rows, "previous", is_new_image(), "state")
+    rows = _by_order(rows, images, "image").with_previous("previous", is_new_image(), "state").rows
     # If the row before an old image is its own twin, the previous update is the one before that twin.
     follows_twin = F.col("old.previous.statement_id") == F.col("statement_id")
     previous = F.when(follows_twin, F.col("new.previous")).otherwise(F.col("old.previous"))
@@ -98,7 +97,7 @@ def regression_recoveries(images: DataFrame, rules: AuditRules = STANDARD_RULES)
             F.col("old.total_charges").alias("total_before"),
         )
     )
-    rows = _order_timeline(images).with_next(rows, "recovery", F.col("finished"), "total_charges")
+    rows = _by_order(rows, images).with_next("recovery", F.col("finished"), "total_charges").rows
     seconds_open = seconds_between(F.col("changed_at"), F.col("recovery.changed_at"))
     return rows.where("regressed").select(
         *UPDATE_KEY,

@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.runtime.tasks import run_together
+
 log = logging.getLogger(__name__)
 
 HOT_KEY_MIN_ROWS = 10_000
@@ -23,7 +26,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shares(df: DataFrame) -> int:
+def split_count(df: DataFrame) -> int:
     """Into how many parts the rows should divide. With too few, several parts would hash to one partition."""
     return max(shuffle_partitions(df.sparkSession), 100)
 
@@ -35,7 +38,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     Fewer than n keys can each exceed one n-th of the rows, which bounds the list. Frequencies are estimated;
     they only steer the partitioning and never change a result.
     """
-    shares = _shares(df)
+    shares = split_count(df)
     digest = F.xxhash64(*(F.col(key).try_cast(df.schema[key].dataType) for key in keys))
     probe = df.select(*keys).sample(PROBE_FRACTION, seed=1).select(digest.alias("digest"))
     frequent = probe.rollup("digest").count().where(F.col("count") >= HOT_KEY_MIN_ROWS * PROBE_FRACTION)
@@ -54,7 +57,7 @@ def _salt(split: DataFrame, copied: DataFrame, hot: Column, name: str) -> tuple[
     The input partition is part of the salt so that identical rows spread too. Unlike a random number, it is
     the same when a lost task is run again.
     """
-    salts = _shares(split)
+    salts = split_count(split)
     dealt = F.pmod(F.hash(F.spark_partition_id(), *split.columns), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     return (
@@ -86,7 +89,8 @@ def skew_join(
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A many-to-many inner join in which either side, or both, may have hot keys."""
-    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    probes = [partial(find_hot_keys, side, keys) for side in (left, right)]
+    hot_left, hot_right = run_together(left.sparkSession, probes)
     salts = []
     if hot_left is not None:
         left, right = _salt(left, right, hot_left, "_left_salt")

@@ -2,84 +2,85 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clerkwork.functions.dates import seconds_between, wall_time
-from clerkwork.operators.skew import find_hot_keys
-
-_SLICE_SECONDS = 600
+from clerkwork.operators.skew import find_hot_keys, split_count
+from clerkwork.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Running aggregates over the rows of each ``key``, ordered by ``time`` and then ``tie_breakers``.
+    """Rows to which running aggregates over the history of their ``key`` can be added.
 
-    A plain window would sort a key's whole history in one task. Here the keys for which ``hot`` holds are
-    cut into ten-minute slices that are scanned in parallel, and one summary row per slice carries the
-    result across the cuts. A table without hot keys gets the plain window.
+    A plain window would sort a key's whole history in one task. Here the histories of hot keys are cut into
+    slices of about equal size that are scanned in parallel, and one summary row per slice carries the result
+    across the cuts. A table without hot keys gets the plain window.
     """
 
+    _rows: DataFrame
     key: str
-    time: str
-    tie_breakers: tuple[str, ...]
-    hot: Column | None
+    order: Sequence[str]
+    _hot: Column | None = None
 
     @classmethod
-    def of(cls, df: DataFrame, key: str, time: str, *tie_breakers: str) -> Timeline:
-        """The timeline for ``df`` and tables derived from it. ``key`` and ``time`` must not be null."""
-        return cls(key, time, tie_breakers, find_hot_keys(df, [key]))
-
-    def with_previous(self, df: DataFrame, name: str, where: Column, *columns: str) -> DataFrame:
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], keys_like: DataFrame | None = None) -> Timeline:
+        """``key`` must not be null, and ``order`` must be unique within it. ``keys_like`` is as in ``skew_join``."""
+        hot = find_hot_keys(rows if keys_like is None else keys_like, [key])
+        if hot is None:
+            return cls(rows, key, order)
+        ranged = rows.where(hot).repartitionByRange(split_count(rows), key, *order)
+        # Range boundaries may differ between evaluations, so the slices are pinned before they are used twice.
+        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        return cls(rows.where(~hot).unionByName(sliced, allowMissingColumns=True), key, order, hot)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self._rows.drop("_slice")
+
+    def with_previous(self, name: str, where: Column, *columns: str) -> Timeline:
         """Add a struct of the ordering columns and ``columns`` of the nearest earlier row that meets ``where``."""
-        return self._running(df, name, self._marked(where, columns), F.max, F.greatest, F.asc)
+        return self._running(name, F.when(where, F.struct(*self.order, *columns)), F.max, F.greatest, F.asc)
 
-    def with_next(self, df: DataFrame, name: str, where: Column, *columns: str) -> DataFrame:
+    def with_next(self, name: str, where: Column, *columns: str) -> Timeline:
         """Like ``with_previous``, for the nearest later row."""
-        return self._running(df, name, self._marked(where, columns), F.min, F.least, F.desc)
+        return self._running(name, F.when(where, F.struct(*self.order, *columns)), F.min, F.least, F.desc)
 
-    def with_earlier_count(self, df: DataFrame, name: str, where: Column) -> DataFrame:
+    def with_earlier_count(self, name: str, where: Column) -> Timeline:
         """Add the number of earlier rows that meet ``where``."""
 
         def add(left: Column, right: Column) -> Column:
             return F.zeroifnull(left) + F.zeroifnull(right)
 
-        counted = self._running(df, name, where.cast("bigint"), F.sum, add, F.asc)
-        return counted.withColumn(name, F.zeroifnull(name))
-
-    def _marked(self, where: Column, columns: tuple[str, ...]) -> Column:
-        return F.when(where, F.struct(self.time, *self.tie_breakers, *columns))
+        return self._running(name, where.cast("bigint"), F.sum, add, F.asc)
 
     def _running(
         self,
-        df: DataFrame,
         name: str,
         value: Column,
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
         direction: Callable[[str], Column],
-    ) -> DataFrame:
-        def so_far(column: Column, partition: list[str], order: list[str]) -> Column:
+    ) -> Timeline:
+        """``aggregate`` the ``value`` of the rows before each row. ``combine`` merges two such results."""
+
+        def so_far(column: Column, partition: Sequence[str], order: Sequence[str]) -> Column:
             window = Window.partitionBy(*partition).orderBy(*map(direction, order))
             return aggregate(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-        row_order = [self.time, *self.tie_breakers]
-        if self.hot is None:
-            return df.withColumn(name, so_far(value, [self.key], row_order))
+        if self._hot is None:
+            whole = combine(so_far(value, [self.key], self.order), F.lit(None))
+            return replace(self, _rows=self._rows.withColumn(name, whole))
 
-        seconds = seconds_between(wall_time(date(1970, 1, 1)), F.col(self.time))
-        sliced = df.withColumn("_slice", F.when(self.hot, F.floor(seconds / _SLICE_SECONDS)))
         slice_key = [self.key, "_slice"]
-        summaries = sliced.where(self.hot).groupBy(*slice_key).agg(aggregate(value).alias("_summary"))
-        carried = summaries.select(
-            *slice_key, so_far(F.col("_summary"), [self.key], ["_slice"]).alias("_carried")
-        )
-        return (
-            sliced.withColumn(name, so_far(value, slice_key, row_order))
+        summaries = self._rows.where(self._hot).groupBy(*slice_key).agg(aggregate(value).alias("_summary"))
+        carried = summaries.select(*slice_key, so_far(F.col("_summary"), [self.key], ["_slice"]).alias("_carried"))
+        rows = (
+            self._rows.withColumn(name, so_far(value, slice_key, self.order))
             .join(carried, slice_key, "left")
-            .select(*df.columns, combine(F.col(name), F.col("_carried")).alias(name))
+            .select(*self._rows.columns, combine(F.col(name), F.col("_carried")).alias(name))
         )
+        return replace(self, _rows=rows)

@@ -7,8 +7,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clerkwork.operators.frames import empty_frame
-from clerkwork.operators.quotes import SYMBOLS_PER_REQUEST, is_error, latest_daily_quotes, symbol_batches
+from clerkwork.operators.frames import empty_frame, split_failures
+from clerkwork.operators.quotes import SYMBOLS_PER_REQUEST, latest_daily_quotes, symbol_batches
 from clerkwork.operators.skew import fan_out_join
 from clerkwork.runtime.scratch import materialize
 from clerkwork.runtime.tasks import run_together
@@ -26,11 +26,11 @@ class PortfolioQuotes:
 
 
 def _distribute(portfolios: DataFrame, answers: DataFrame) -> PortfolioQuotes:
-    good = answers.where(~is_error()).drop("provider_error")
+    good, failed = split_failures(answers, "provider_error")
     columns = [*portfolios.columns, *good.drop("symbol").columns]
     return PortfolioQuotes(
         quotes=fan_out_join(portfolios, good, ["symbol"]).select(*columns),
-        failures=answers.where(is_error()).select("symbol", "provider_error"),
+        failures=failed.select("symbol", "provider_error"),
     )
 
 
@@ -69,11 +69,11 @@ class QuoteStore:
 
     def merge(self, answers: DataFrame) -> None:
         """Take in a batch of provider rows. Batches may come in any order, and more than once."""
-        good = latest_daily_quotes(answers.where(~is_error()).drop("provider_error"))
+        good, failed = split_failures(answers, "provider_error")
         run_together(
             answers.sparkSession,
             [
-                lambda: self.quotes.merge(good, latest_daily_quotes),
-                lambda: self.errors.upsert(answers.where(is_error()).distinct()),
+                lambda: self.quotes.merge(latest_daily_quotes(good), latest_daily_quotes),
+                lambda: self.errors.upsert(failed.distinct()),
             ],
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def read_feed(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -128,7 +130,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
         )
-        with _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from clerkwork.operators import skew
 from tests.support.awkward import awkward_tables
+from tests.support.query_runs import QueryRuns
 from tests.support.tables import write_tables
 
 settings.register_profile("spark", deadline=None, max_examples=5, derandomize=True, database=None)
@@ -56,6 +57,11 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def result_of(spark, data_dir) -> QueryRuns:
+    return QueryRuns(spark, data_dir)
+
+
 @pytest.fixture
 def small_keys_are_hot(monkeypatch) -> None:
     """Treat a key as hot from three rows on, so that small tables take the paths for skewed data."""

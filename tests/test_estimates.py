@@ -35,32 +35,32 @@ def assert_quantiles(row, values: list) -> None:
         assert sum(value <= row[name] for value in values) >= (share - 0.01) * len(values)
 
 
-def test_charge_quantiles(spark, data_dir):
+def test_charge_quantiles(result_of, data_dir):
     changes = f"SELECT date_trunc('month', changed_at)::DATE, difference FROM ({orders_sql.ORDER_CHARGE_CHANGES})"
     months = grouped(data_dir, changes)
-    rows = orders.charge_change_quantiles(spark, data_dir).collect()
+    rows = result_of(orders.charge_change_quantiles).collect()
     assert sorted(row[:2] for row in rows) == sorted((month, len(values)) for month, values in months.items())
     for row in rows:
         assert_quantiles(row, months[row.month_start])
 
 
-def test_delay_quantiles(spark, data_dir):
+def test_delay_quantiles(result_of, data_dir):
     delays = "SELECT split_part(file_name, '_', 1), published_at::DATE - file_date FROM offered WHERE file_date NOTNULL"
     sources = grouped(data_dir, f"WITH {ingest_sql.OFFERED} {delays}")
-    rows = ingest.ingest_delay_quantiles(spark, data_dir).collect()
+    rows = result_of(ingest.ingest_delay_quantiles).collect()
     counts = [(source, len(days), sum(delay > 60 for delay in days)) for source, days in sources.items()]
     assert sorted(row[:3] for row in rows) == sorted(counts)
     for row in rows:
         assert_quantiles(row, sources[row.source])
 
 
-def test_distinct_counts(spark, data_dir):
+def test_distinct_counts(result_of, data_dir):
     exact = """
         SELECT coalesce(month, 'all'), count(*), count(DISTINCT order_number), count(DISTINCT bt_id)
         FROM (SELECT *, strftime(changed_at, '%Y-%m') AS month FROM order_images WHERE image = 'inserted')
         GROUP BY ROLLUP (month) ORDER BY 1
     """
-    estimated = sorted(orders.updated_accounts_estimate(spark, data_dir).collect())
+    estimated = sorted(result_of(orders.updated_accounts_estimate).collect())
     for row, truth in zip(estimated, run_sql(data_dir, exact)[1], strict=True):
         assert row[:2] == truth[:2]
         for estimate, count in zip(row[2:], truth[2:]):
@@ -74,8 +74,8 @@ def test_sketches_stay_accurate_when_they_no_longer_hold_every_value(spark):
     assert distinct == pytest.approx(1_000_000, rel=0.03)
 
 
-def test_every_later_edit_gets_its_label_and_a_probability(spark, data_dir):
-    scored = orders.order_audit_risk_model(spark, data_dir)
+def test_every_later_edit_gets_its_label_and_a_probability(result_of, data_dir):
+    scored = result_of(orders.order_audit_risk_model)
     later = f"SELECT statement_id, order_number, label, true FROM ({EXAMPLES}) WHERE NOT training"
     assert_rows(scored.withColumn("score", F.col("score").between(0, 1)), run_sql(data_dir, later)[1])
 

@@ -165,8 +165,8 @@ def test_the_ledger_can_be_a_database_table(spark, tmp_path, job):
     assert preview_ingest(spark, job.feed, job.ledger, lookback).first().landed == 0
 
 
-def test_each_attempted_file_gets_its_events_under_an_unused_job_id(spark, data_dir):
-    events = ingest.ingest_ledger_events(spark, data_dir)
+def test_each_attempted_file_gets_its_events_under_an_unused_job_id(result_of, data_dir):
+    events = result_of(ingest.ingest_ledger_events)
     assert_matches_sql(events.drop("job_id"), data_dir, ingest_sql.LEDGER_EVENTS_WITHOUT_IDS)
     jobs = events.select("file_name", "job_id").distinct().collect()
     new_ids = {job.job_id for job in jobs}

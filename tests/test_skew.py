@@ -70,20 +70,20 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, monkeypatch, cap
         assert joined.count() == ROWS // 3 + 66
 
 
-def test_a_hot_history_is_sliced_and_gives_the_same_answers(spark):
+@pytest.mark.parametrize("distinct_times", [20_000, 1])
+def test_a_hot_history_is_sliced_and_gives_the_same_answers(spark, distinct_times):
     rows = spark.range(ROWS).selectExpr(
         "IF(id % 3 = 0, -1, id % 5000) AS key",
         "id",
-        "TIMESTAMP_NTZ '1969-12-20' + make_dt_interval(0, 0, CAST(id * 7919 % 20000 AS INT)) AS at",
+        f"TIMESTAMP_NTZ '1969-12-20' + make_dt_interval(0, 0, CAST(id * 7919 % {distinct_times} AS INT)) AS at",
     )
 
     def look_around(timeline: Timeline) -> DataFrame:
         rare = F.col("id") % 1001 == 0
-        df = timeline.with_next(timeline.with_previous(rows, "before", rare), "after", rare)
-        return timeline.with_earlier_count(df, "seen", rare)
+        return timeline.with_previous("before", rare).with_next("after", rare).with_earlier_count("seen", rare).rows
 
-    sliced = look_around(Timeline.of(rows, "key", "at", "id"))
-    whole = look_around(Timeline("key", "at", ("id",), hot=None))
+    sliced = look_around(Timeline.of(rows, "key", ["at", "id"]))
+    whole = look_around(Timeline(rows, "key", ["at", "id"]))
     assert_rows(sliced, whole.collect())
     assert largest_share(sliced.where("seen >= 0")) < 0.25 < 0.33 < largest_share(whole.where("seen >= 0"))
 

@@ -154,13 +154,13 @@ def test_an_exported_sheet_reads_back_with_its_inferred_types(spark, tmp_path):
     assert_rows(reader.csv(f"{tmp_path}/{columns[0].csv_path}"), expected)
 
 
-def test_the_typed_export_loses_no_cell_and_changes_only_dates(spark, data_dir):
+def test_the_typed_export_loses_no_cell_and_changes_only_dates(result_of, data_dir):
     stored = {
         (*key, *place): value
         for key, book in plain_store(data_dir).workbooks.items()
         for place, value in book.cells.items()
     }
-    cells = workbook_csv_typed_export(spark, data_dir).where("sheet = 'AutoPopulate'").collect()
+    cells = result_of(workbook_csv_typed_export).where("sheet = 'AutoPopulate'").collect()
     assert len(cells) == len(stored)
     for cell in cells:
         value = stored.pop((cell.bucket, cell.object_key, cell.row_number, cell.column_number))

@@ -21,26 +21,26 @@ def plain(data_dir) -> PlainStore:
     return plain_store(data_dir)
 
 
-def test_arrival_event_records(spark, data_dir, plain):
+def test_arrival_event_records(result_of, plain):
     expected = [(*record, record[3].rpartition("/")[2], flat_output_key(record[3])) for record in plain.records]
-    assert_rows(workbooks.arrival_event_records(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.arrival_event_records), expected)
 
 
-def test_events_without_a_record_are_rejected(spark, data_dir, plain):
+def test_events_without_a_record_are_rejected(result_of, plain):
     expected = set(plain.payloads) - {record[0] for record in plain.records}
-    assert_rows(workbooks.arrival_event_rejects(spark, data_dir).select("event_id"), zip(expected))
+    assert_rows(result_of(workbooks.arrival_event_rejects).select("event_id"), zip(expected))
 
 
-def test_sheet_cells(spark, data_dir, plain):
+def test_sheet_cells(result_of, plain):
     expected = [
         (*key, row, column, book.headers.get(column), value)
         for key, book in plain.workbooks.items()
         for (row, column), value in book.cells.items()
     ]
-    assert_rows(workbooks.workbook_sheet_cells(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.workbook_sheet_cells), expected)
 
 
-def test_header_check(spark, data_dir, plain):
+def test_header_check(result_of, plain):
     expected = []
     for key, book in plain.workbooks.items():
         headers = list(book.headers.values())
@@ -50,10 +50,10 @@ def test_header_check(spark, data_dir, plain):
             len(headers) - len(set(headers)),
         )
         expected.append((*key, book.status, *(findings if book.status == "read" else [None] * 3)))
-    assert_rows(workbooks.workbook_header_check(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.workbook_header_check), expected)
 
 
-def test_column_types(spark, data_dir, plain):
+def test_column_types(result_of, plain):
     patterns = {
         "boolean": "True|False",
         "bigint": r"-?\d{1,18}",
@@ -72,15 +72,15 @@ def test_column_types(spark, data_dir, plain):
         (*column, len(values), next(name for name, pattern in patterns.items() if fits(pattern, values)))
         for column, values in columns.items()
     ]
-    assert_rows(workbooks.workbook_column_types(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.workbook_column_types), expected)
 
 
-def test_csv_conversion(spark, data_dir, plain):
+def test_csv_conversion(result_of, plain):
     expected = [tuple(row.values()) for row in plain.converted_rows]
-    assert_rows(workbooks.workbook_csv_conversion(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.workbook_csv_conversion), expected)
 
 
-def test_conversion_receipts(spark, data_dir, plain):
+def test_conversion_receipts(result_of, plain):
     converted = {key for key, book in plain.workbooks.items() if book.outcome == "converted"}
     expected = [
         (event, index, key, 200, f"uploaded csv file location - {flat_output_key(key)}")
@@ -88,34 +88,34 @@ def test_conversion_receipts(spark, data_dir, plain):
         else (event, index, key, None, None)
         for event, index, bucket, key in plain.records
     ]
-    receipts = workbooks.workbook_conversion_receipts(spark, data_dir)
+    receipts = result_of(workbooks.workbook_conversion_receipts)
     assert_rows(receipts.drop("body"), expected)
     assert all((row.body and json.loads(row.body)) == row.message for row in receipts.collect())
 
 
-def test_backfill(spark, data_dir, plain):
+def test_backfill(result_of, plain):
     expected = [
         (*key, None if content is None else len(content), book.outcome, book.data_rows)
         for key, book in plain.workbooks.items()
         for content in [book.stored["content"]]
         if key[1].lower().endswith(".xlsx") and key not in plain.announced
     ]
-    assert_rows(workbooks.workbook_backfill(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.workbook_backfill), expected)
 
 
-def test_streamed_arrivals(spark, data_dir, plain):
+def test_streamed_arrivals(result_of, plain):
     outcomes = {key: (book.outcome, book.data_rows) for key, book in plain.workbooks.items()}
     expected = [(*key, *outcomes.get(key, ("missing", None))) for key in plain.announced]
-    assert_rows(workbooks.stream_workbook_arrivals(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.stream_workbook_arrivals), expected)
 
 
-def test_row_quarantine(spark, data_dir, plain):
+def test_row_quarantine(result_of, plain):
     expected = [
         (row["bucket"], row["object_key"], row["row_number"], column, row[column])
         for row in plain.converted_rows
         if (column := first_bad_column(row))
     ]
-    assert_rows(workbooks.report_row_quarantine(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.report_row_quarantine), expected)
 
 
 def submissions(plain: PlainStore) -> dict[tuple, list[dict]]:
@@ -133,23 +133,23 @@ def submissions(plain: PlainStore) -> dict[tuple, list[dict]]:
     return months
 
 
-def test_report_table(spark, data_dir, plain):
+def test_report_table(result_of, plain):
     shown = ["name", *FIGURES, "bucket", "object_key"]
     expected = [(*month, *map(rows[-1].get, shown)) for month, rows in submissions(plain).items()]
-    assert_rows(workbooks.report_table_upsert(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.report_table_upsert), expected)
 
 
-def test_restatements(spark, data_dir, plain):
+def test_restatements(result_of, plain):
     expected = [
         (*month, len(rows), name, rows[0][name], rows[-1][name])
         for month, rows in submissions(plain).items()
         for name in FIGURES
         if rows[0][name] != rows[-1][name]
     ]
-    assert_rows(workbooks.report_restatements(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.report_restatements), expected)
 
 
-def test_missing_months(spark, data_dir, plain):
+def test_missing_months(result_of, plain):
     reported = defaultdict(set)
     for row in plain.converted_rows:
         if not first_bad_column(row) and row["year"] != "0000":
@@ -164,4 +164,4 @@ def test_missing_months(spark, data_dir, plain):
         for before, after in pairwise(sorted(months))
         if after - before > 1
     ]
-    assert_rows(workbooks.report_missing_months(spark, data_dir), expected)
+    assert_rows(result_of(workbooks.report_missing_months), expected)
