@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.operators.skew import skew_join
+from clerkwork.operators import skew
 from clerkwork.runtime.scratch import materialize
 from clerkwork.runtime.tasks import Record, map_records
 
-# A remainder of at most this many links, a few megabytes, is not worth further shuffles.
-REMAINDER_LINKS = 200_000
+log = logging.getLogger(__name__)
+
+# Once contraction has left at most this many links, a few megabytes, more shuffles would only add waiting.
+REMAINDER_LINKS = 100_000
 
 
 def connected_groups(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
@@ -22,30 +23,32 @@ def connected_groups(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -
 
     Returns ``node``, ``group_id`` (the least node of the group) and ``group_size`` for every node that is
     linked to another.
-
-    Each pass merges every node into a neighbour chosen by hash. That removes a constant share of the nodes
-    whatever the shape of the graph, so long chains and large hubs both take a logarithmic number of passes
-    and the links never multiply. The labels of the last pass are then carried back through the others.
     """
-    merges = []
-    links = materialize(_simple_graph(links))
-    while links.count() > remainder_links:
-        parents = materialize(_choose_parents(links, seed=len(merges)))
-        links = materialize(_contract(links, parents))
-        merges.append(parents)
-
-    labels = materialize(_label_remainder(links))
-    for parents in reversed(merges):
-        inherited = skew_join(parents, labels.withColumnRenamed("node", "parent"), ["parent"], "left")
-        labels = materialize(inherited.select("node", F.coalesce("label", "parent").alias("label")))
-
+    labels = materialize(_label_nodes(links, remainder_links, depth=0))
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
-    return skew_join(labels, groups, ["label"]).drop("label")
+    return skew.skew_join(labels, groups, ["label"]).drop("label")
 
 
-def _simple_graph(links: DataFrame) -> DataFrame:
+def _label_nodes(links: DataFrame, remainder_links: int, depth: int) -> DataFrame:
+    """Each linked ``node`` with a ``label`` that all nodes of its group share.
+
+    Every node merges into a neighbour chosen by hash, and the smaller graph of the merged nodes is labelled
+    in turn. A constant share of the nodes goes each time, whatever the shape of the graph, so long chains
+    and large hubs both take a logarithmic depth and the links never multiply.
+    """
     proper = links.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    size = links.count()
+    log.info("%d links are left after %d contractions", size, depth)
+    if depth > 0 and size <= remainder_links:
+        return _label_remainder(links)
+
+    parents = materialize(_choose_parents(links, seed=depth))
+    join = skew.skew_join if size >= skew.HOT_KEY_MIN_ROWS else DataFrame.join
+    merged = join(join(links, parents.toDF("a", "parent_a"), ["a"]), parents.toDF("b", "parent_b"), ["b"])
+    parent_labels = _label_nodes(merged.select("parent_a", "parent_b").toDF("a", "b"), remainder_links, depth + 1)
+    inherited = join(parents, parent_labels.toDF("parent", "label"), ["parent"], "left")
+    return inherited.select("node", F.coalesce("label", "parent").alias("label"))
 
 
 def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
@@ -55,23 +58,19 @@ def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"))
 
 
-def _contract(links: DataFrame, parents: DataFrame) -> DataFrame:
-    moved = skew_join(links, parents.toDF("a", "parent_a"), ["a"])
-    moved = skew_join(moved, parents.toDF("b", "parent_b"), ["b"], keys_like=links)
-    return _simple_graph(moved.select(F.col("parent_a").alias("a"), F.col("parent_b").alias("b")))
+def _label_remainder(links: DataFrame) -> DataFrame:
+    def union_find(records: Iterator[Record]) -> Iterator[Record]:
+        parent: dict = {}
+
+        def root(node):
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
 
+        for link in records:
+            parent[root(link["a"])] = root(link["b"])
+        return ({"node": node, "label": root(node)} for node in parent)
 
-def _label_remainder(links: DataFrame) -> DataFrame:
     node_type = links.schema["a"].dataType.simpleString()
-    return map_records(links.coalesce(1), _hook_and_jump, f"node {node_type}, label {node_type}", ("a", "b"))
-
-
-def _hook_and_jump(links: Iterator[Record]) -> Iterator[Record]:
-    ends, nodes = pd.factorize(np.array([link[end] for link in links for end in "ab"], dtype=object))
-    a, b = ends[0::2], ends[1::2]
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    return ({"node": node, "label": label} for node, label in zip(nodes, nodes[root]))
+    return map_records(links.coalesce(1), union_find, f"node {node_type}, label {node_type}", drops=["a", "b"])

@@ -9,13 +9,14 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clerkwork.runtime import folders
 from clerkwork.runtime.scratch import materialize, scratch_scope
-from clerkwork.sources.catalog import table_path, table_schema
+from clerkwork.sources.catalog import require_schema, table_path, table_schema
 
 MAX_BATCH_BYTES = 64 * 1024**3
 
@@ -32,8 +33,14 @@ _starting = threading.Lock()
 def read_feed(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet files that appear in a folder, or a single file, with the schema of ``table``.
 
-    A backlog is taken in micro-batches of ``max_files`` files, by default of ``MAX_BATCH_BYTES``.
+    A backlog is taken in micro-batches of ``max_files`` files, by default of ``MAX_BATCH_BYTES``. If there
+    are files already, they are checked against the schema.
     """
+    try:
+        require_schema(spark.read.parquet(path), table)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if folders.is_file(spark, path):
         # The file source takes only folders and patterns.
         parent, _, name = folders.qualify(spark, path).rpartition("/")
