@@ -23,7 +23,7 @@ ROW_ORIGIN = [*OBJECT_KEY, "stored_at"]
 
 def announced_rows(store: ObjectStore, events: DataFrame, layout: SheetLayout = REPORT_LAYOUT) -> DataFrame:
     """The rows that converting the announced workbooks and reading the files back gives, without writing any."""
-    blocks = scan_excel_sheet(store.fetch(arrivals.announced_objects(events)), layout.sheet)
+    blocks = scan_excel_sheet(store.fetch(materialize(arrivals.announced_objects(events))), layout.sheet)
     return cleaning.rows_by_header(cleaning.clean_report(blocks, layout), ROW_ORIGIN, layout.csv_headers)
 
 
@@ -62,7 +62,7 @@ class WorkbookConverter:
         with scratch_scope():
             workbooks = self.store.keys().where(F.col("object_key").rlike(r"(?i)\.xlsx\z"))
             unannounced = workbooks.join(arrivals.announced_objects(events), OBJECT_KEY, "left_anti")
-            return self.convert(self.store.fetch(unannounced))
+            return self.convert(self.store.fetch(materialize(unannounced)))
 
     def convert(self, objects: DataFrame) -> DataFrame:
         """Convert fetched objects. Each is parsed, cleaned and written in one task, with no shuffle of its rows."""

@@ -54,11 +54,6 @@ def one_task_each(spark: SparkSession, values: Sequence[Any], name: str) -> Data
     return positions.select(F.get(F.lit(list(values)), F.col("id").cast("int")).alias(name))
 
 
-def task_count(scan: DataFrame) -> int:
-    """Tasks for slow per-row work on a scan: one per input split, and at least one per core."""
-    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
-
-
 def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Give every core a share of ``df``, unless it is a scan, or comes from a ``scan``, with enough splits."""
     cores = df.sparkSession.sparkContext.defaultParallelism

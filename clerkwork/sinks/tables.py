@@ -178,23 +178,24 @@ class KeyedTable:
                 rows = combine(self.lookup(batch).unionByName(batch))
             self.upsert(rows, version)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``select_keys`` may filter them by key before any of them are shuffled."""
         layers = self._layers()
         if not layers:
             return _unwritten(self.spark, self.folder, self._schema)
-        base = _reader(self.spark, self._schema).parquet(layers[0])
+        base = select_keys(_reader(self.spark, self._schema).parquet(layers[0]))
         if len(layers) == 1:
             return base
         reader = self.spark.read.schema(base.schema).option("basePath", f"{self.folder}/changes")
-        changes = reader.parquet(*layers[1:])
+        changes = select_keys(reader.parquet(*layers[1:]))
         newest = changes.withColumn("_newest", F.max("version").over(Window.partitionBy(*self.keys)))
         replacements = newest.where(F.col("version") == F.col("_newest")).select(*base.columns)
         return self._join_keys(base, changes, "left_anti").unionByName(replacements)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows of the keys in ``wanted``."""
-        return self._join_keys(self.read().where(self._key_span(wanted)), wanted, "left_semi")
+        in_span = self._key_span(wanted)
+        return self.read(lambda rows: self._join_keys(rows.where(in_span), wanted, "left_semi"))
 
     def superseded(self) -> list[str]:
         """The folders that the current rows no longer depend on, for housekeeping to remove."""

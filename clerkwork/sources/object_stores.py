@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from clerkwork.operators.workbooks.arrivals import OBJECT_KEY
 from clerkwork.runtime.files import FolderFiles
 from clerkwork.runtime.folders import qualify
-from clerkwork.runtime.scratch import materialize
-from clerkwork.runtime.tasks import Record, map_records, task_count
+from clerkwork.runtime.tasks import Record, map_records, spread
 from clerkwork.sources.listing import walk_files
 
 _OBJECTS_PER_TASK = 2000
@@ -27,13 +26,14 @@ class ObjectStore(Protocol):
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add ``stored_at`` and ``content`` to distinct keys, spread over enough tasks to parse them.
 
-        ``stored_at`` is null if there is no such object; ``content`` is null if it cannot be read.
+        ``stored_at`` is null if there is no such object; ``content`` is null if it cannot be read. ``wanted``
+        is read more than once and planned by its size, so it should come from a stored table.
         """
 
 
 @dataclass(frozen=True)
 class TableStore:
-    """Objects in a table with the layout of ``stored_objects``."""
+    """Objects in a table with the layout of ``stored_objects``. Each fetch scans the table."""
 
     objects: DataFrame
 
@@ -41,8 +41,10 @@ class TableStore:
         return self.objects.select(*OBJECT_KEY)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        # The keys are far smaller than the work they stand for, so left to itself Spark would give them one task.
-        return wanted.repartition(task_count(self.objects)).join(self.objects, OBJECT_KEY, "left")
+        # An outer join would shuffle the whole store even for a few keys. A semi join can filter it in place.
+        found = self.objects.join(wanted, OBJECT_KEY, "left_semi")
+        missing = wanted.join(found.select(*OBJECT_KEY), OBJECT_KEY, "left_anti")
+        return spread(found, self.objects).unionByName(missing, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -68,8 +70,8 @@ class FolderStore:
                         record["content"] = files.read(name)
                 yield record
 
-        wanted = materialize(wanted)
-        lanes = wanted.repartition(max(task_count(wanted), wanted.count() // _OBJECTS_PER_TASK))
+        cores = self.spark.sparkContext.defaultParallelism
+        lanes = wanted.repartition(max(cores, wanted.count() // _OBJECTS_PER_TASK))
         return map_records(lanes, read_all, "stored_at TIMESTAMP_NTZ, content BINARY", rows_per_batch=1)
 
     def watch(self, max_files: int = 10_000) -> DataFrame:

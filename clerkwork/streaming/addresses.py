@@ -23,6 +23,20 @@ def _is_eligible() -> Column:
     return F.col("reason") == eligibility.ELIGIBLE
 
 
+def _member_ids(moves: DataFrame) -> DataFrame:
+    return moves.select(F.col("clientid").alias("id")).distinct()
+
+
+def _member_rows(table: DataFrame, moves: DataFrame) -> DataFrame:
+    """The rows of the members that a micro-batch names. For a small batch, this needs no shuffle of the table."""
+    return table.join(_member_ids(moves), "id", "left_semi")
+
+
+def _address_rows(addresses: DataFrame, moves: DataFrame) -> DataFrame:
+    """The same for addresses, of which one member may have very many."""
+    return skew_join(addresses, _member_ids(moves), ["id"], "left_semi")
+
+
 class MoveIntakeStream(StreamJob):
     """Validates feed rows ahead of the next address run, without changing any member.
 
@@ -40,7 +54,12 @@ class MoveIntakeStream(StreamJob):
         self.skipped = HistoryTable(spark, f"{folder}/skipped")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        labelled = materialize(eligibility.label_moves(batch, self.registry, self.rules))
+        registry = Registry(
+            _member_rows(self.registry.members, batch),
+            _address_rows(self.registry.addresses, batch),
+            _member_rows(self.registry.attrs, batch),
+        )
+        labelled = materialize(eligibility.label_moves(batch, registry, self.rules))
         tallies = labelled.where(_is_eligible()).withColumns(
             {
                 "eligible_rows": F.lit(1),
@@ -119,13 +138,12 @@ class AddressChangeStream(StreamJob):
 
     def _registry_of(self, moves: DataFrame) -> Registry:
         """The current rows of just the members that ``moves`` names, so that each table is scanned only once."""
-        ids = moves.select(F.col("clientid").alias("id")).distinct()
-        narrowed = [
-            self.members.read().join(ids, "id", "left_semi"),
-            skew_join(self.addresses.read(), ids, ["id"], "left_semi", keys_like=self.registry.addresses),
-            self.registry.attrs.join(ids, "id", "left_semi"),
+        tables = [
+            self.members.read(partial(_member_rows, moves=moves)),
+            self.addresses.read(partial(_address_rows, moves=moves)),
+            _member_rows(self.registry.attrs, moves),
         ]
-        return Registry(*run_together(self.spark, [partial(materialize, table) for table in narrowed]))
+        return Registry(*run_together(self.spark, [partial(materialize, table) for table in tables]))
 
     def _upsert(self, members: DataFrame, addresses: DataFrame, version: int) -> None:
         run_together(
