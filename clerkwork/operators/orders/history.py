@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.functions.dates import seconds_between
+from clerkwork.operators.frames import all_of
 from clerkwork.operators.orders.audit import STANDARD_RULES, AuditRules
 from clerkwork.operators.orders.pairing import (
     IMAGE_KEY,
     UPDATE_KEY,
     gather_images,
     is_new_image,
+    is_old_image,
+    is_paired,
     pair_images,
+    split_images,
 )
 from clerkwork.operators.timeline import Timeline
 
@@ -63,22 +67,20 @@ def capture_faults(images: DataFrame) -> DataFrame:
     ``no_new`` and ``no_old`` are images without their twin. A ``break`` is an old image whose stage or total
     is not what the order's previous update left, so an update between the two is missing.
     """
-    state = F.struct("stage", "total_charges").alias("state")
-    rows = images.select(*IMAGE_KEY, "changed_at", state).distinct()
-    rows = _by_order(rows, images, "image").with_previous("previous", is_new_image(), "state").rows
-    # If the row before an old image is its own twin, the previous update is the one before that twin.
-    follows_twin = F.col("old.previous.statement_id") == F.col("statement_id")
-    previous = F.when(follows_twin, F.col("new.previous")).otherwise(F.col("old.previous"))
+    state = ["stage", "total_charges"]
+    rows = split_images(gather_images(images, ["changed_at", *state]).withColumn("paired", is_paired()))
+    timeline = _by_order(rows, images, "image").with_previous("last", is_new_image(), *state)
+    rows = timeline.with_previous("before", is_new_image(), "last").rows
+
+    # If the last new image before an old image is its own twin, the previous update is the one before that.
+    follows_twin = F.col("last.statement_id") == F.col("statement_id")
+    previous = F.when(follows_twin, F.col("before.last")).otherwise(F.col("last"))
+    continues = previous.isNull() | all_of(previous[name].eqNullSafe(F.col(name)) for name in state)
     faults = F.array(
-        F.when(F.col("new").isNull(), "no_new"),
-        F.when(F.col("old").isNull(), "no_old"),
-        F.when(previous.isNotNull() & ~previous["state"].eqNullSafe(F.col("old.state")), "break"),
-    )
-    return gather_images(rows).select(
-        *UPDATE_KEY,
-        F.explode(F.array_compact(faults)).alias("fault"),
-        F.coalesce("old.changed_at", "new.changed_at").alias("changed_at"),
+        F.when(~F.col("paired"), F.when(is_old_image(), "no_new").otherwise("no_old")),
+        F.when(is_old_image() & ~continues, "break"),
     )
+    return rows.select(*UPDATE_KEY, F.explode(faults).alias("fault"), "changed_at").dropna(subset="fault")
 
 
 def regression_recoveries(images: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:

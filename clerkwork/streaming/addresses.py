@@ -110,7 +110,8 @@ class AddressChangeStream(StreamJob):
         self.runs = RunStore(spark, f"{folder}/runs")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._upsert(self.registry.members, self.registry.addresses, version=0)
+        if not self.runs.run_ids():
+            self._upsert(self.registry.members, self.registry.addresses, version=0)
         return super().start(stream, every)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -103,8 +103,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live together in ``folder``.
 
-    After a stop, Spark replays the unfinished micro-batch under the same id. Every table is written under
-    that id and ignores an id that it already has, so each row takes effect exactly once.
+    After a stop, Spark replays the unfinished micro-batch under the same id. A job either writes under that
+    id, which a table takes only once, or replaces rows by key. Either way each row takes effect exactly once.
     """
 
     # The table in whose layout the job expects its stream.

@@ -37,9 +37,9 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 
 
 def test_a_second_run_is_refused_until_the_first_ends(spark, tmp_path):
-    lease = timedelta(seconds=1)
+    lease = timedelta(seconds=3)
     with exclusive_run(spark, str(tmp_path), lease):
-        time.sleep(1.5)
+        time.sleep(lease.total_seconds() + 0.5)
         for _ in range(2):
             with pytest.raises(RunInProgress), exclusive_run(spark, str(tmp_path), lease):
                 pass
