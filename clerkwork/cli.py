@@ -193,7 +193,7 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--every", help='interval such as "1 minute"; by default stop when the backlog is done')
     command.add_argument("--store", help="for workbooks, as in convert-workbooks")
     command.add_argument("--target", help="for files: where they land, by default <out>/target")
-    command.add_argument("--export-date", type=datetime.fromisoformat, help="for moves, by default each row's arrival")
+    command.add_argument("--export-date", type=datetime.fromisoformat, help="for move-intake, else each arrival")
     command.add_argument("--exclude", nargs="+", default=[], metavar="ID", help="for moves: members to leave alone")
 
     add_command(fetch_quotes).add_argument("--since", type=date.fromisoformat, help="first day of the period")

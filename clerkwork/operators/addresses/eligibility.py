@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,36 +130,45 @@ def in_processing_order(candidates: DataFrame) -> DataFrame:
     return skew_join(candidates, positions, FEED_KEY).select("move_order", *candidates.columns)
 
 
-def assess_moves(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:
-    """One row per address with eligible feed rows.
-
-    It holds the old address, the number of ``eligible_rows``, the number of different ``versions`` among
-    them, and one of those versions in the feed's columns.
-
-    One export date lets all rows of an address pass or none. The feed can then be reduced to one row per
-    address before it first meets the address table.
-    """
-    select_rows = join_move_candidates if rules.export_date is None else _pending_for_eligible_members
+def _tally_versions(pending: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        select_rows(moves, registry, rules)
-        .groupBy(*FEED_KEY, *MOVE_FIELDS)
-        .agg(F.count("*").alias("copies"), F.max("received_at").alias("received_at"))
-        .groupBy(*FEED_KEY)
+        pending.groupBy(*keys, *MOVE_FIELDS)
+        .count()
+        .groupBy(*keys)
         .agg(
-            F.sum("copies").alias("eligible_rows"),
+            F.sum("count").alias("eligible_rows"),
             F.count("*").alias("versions"),
             F.min(F.struct(*MOVE_FIELDS)).alias("move"),
-            F.max("received_at").alias("received_at"),
         )
-        .join(_addresses(registry), FEED_KEY)
-        .where(not_updated_since(rules))
-        .select(*FEED_KEY, "purpose", *POSTAL_FIELDS, "eligible_rows", "versions", "move.*")
-        .withColumnsRenamed(dict(zip(FEED_KEY, ADDRESS_KEY)))
     )
 
 
+def _assessment(tallies: DataFrame, rules: MoveRules, moved_at: Column) -> DataFrame:
+    columns = [*FEED_KEY, "purpose", *POSTAL_FIELDS, "eligible_rows", "versions", "move.*", moved_at.alias("moved_at")]
+    return tallies.where(not_updated_since(rules)).select(*columns).withColumnsRenamed(dict(zip(FEED_KEY, ADDRESS_KEY)))
+
+
+def assess_moves(moves: DataFrame, registry: Registry, rules: MoveRules, run_ts: datetime) -> DataFrame:
+    """One row per address with eligible feed rows.
+
+    It holds the old address, the number of ``eligible_rows``, the number of different ``versions`` among
+    them, one of those versions in the feed's columns, and ``run_ts`` as ``moved_at``. The feed is reduced to
+    one row per address before it meets the address table, so that join cannot be skewed.
+    """
+    if rules.export_date is None:
+        raise ValueError("A run over the whole feed needs an export date")
+    tallies = _tally_versions(_pending_for_eligible_members(moves, registry, rules), FEED_KEY)
+    return _assessment(tallies.join(_addresses(registry), FEED_KEY), rules, wall_time(run_ts))
+
+
+def assess_deliveries(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:
+    """Like ``assess_moves``, but rows received at different times are different moves, each made at its time."""
+    tallies = _tally_versions(_pending_for_eligible_members(moves, registry, rules), [*FEED_KEY, "received_at"])
+    return _assessment(skew_join(tallies, _addresses(registry), FEED_KEY, keys_like=moves), rules, F.col("received_at"))
+
+
 def accepted_moves(assessed: DataFrame) -> DataFrame:
-    """The addresses that move. All updates and trails derive from these rows, so a move is in all or none."""
+    """The moves to make. All updates and trails derive from these rows, so a move is in all of them or none."""
     return assessed.where(F.col("versions") == 1).drop("eligible_rows", "versions")
 
 

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.functions.dates import wall_time
 from clerkwork.functions.text import is_blank
 from clerkwork.operators.addresses.eligibility import ADDRESS_KEY, POSTAL_FIELDS, Registry
 from clerkwork.operators.addresses.updates import FEED_USER, members_leaving_company, new_label
@@ -23,14 +20,14 @@ ARCHIVE_REMARKS = {
 }
 
 
-def archive_old_addresses(accepted: DataFrame, run_ts: datetime) -> DataFrame:
+def archive_old_addresses(accepted: DataFrame) -> DataFrame:
     """One archive row per move, with the address as it was."""
-    stamp = {"date_time": wall_time(run_ts), "entered_by": FEED_USER}
-    return tag_rows(accepted.select(*ADDRESS_KEY, *POSTAL_FIELDS), ARCHIVE_REMARKS | stamp)
+    tags = ARCHIVE_REMARKS | {"date_time": F.col("moved_at"), "entered_by": FEED_USER}
+    return tag_rows(accepted, tags).select(*ADDRESS_KEY, *POSTAL_FIELDS, *tags)
 
 
 def detect_company_change(accepted: DataFrame, registry: Registry) -> DataFrame:
-    """``id`` and old ``company`` of the members for whom clearing the company makes a difference."""
+    """Those of ``members_leaving_company`` for whom clearing the company makes a difference."""
     return members_leaving_company(accepted, registry).where(~is_blank("company"))
 
 
@@ -39,15 +36,15 @@ def _entry(sub_type: str, *pieces: Column | str) -> Column:
     return F.struct(F.lit(sub_type).alias("sub_type"), F.concat(*map(F.lit, pieces)).alias("log_text"))
 
 
-def build_change_log(accepted: DataFrame, registry: Registry, run_ts: datetime) -> DataFrame:
+def build_change_log(accepted: DataFrame, registry: Registry) -> DataFrame:
     """Two log rows per move, for the change and for the archiving, and one per member who loses a company."""
     old = F.concat("purpose", F.lit(", "), "full_address")
     per_move = F.array(_entry("Change", old, " -> ", new_label()), _entry("Delete", "Nixie, ", old))
     per_member = F.array(_entry("Change", "Name.Company: ", F.col("company"), " -> "))
     had_company = detect_company_change(accepted, registry)
-    entries = accepted.select("id", F.inline(per_move)).union(had_company.select("id", F.inline(per_member)))
-    return entries.select(
-        wall_time(run_ts).alias("date_time"),
+    moves = accepted.select("id", "moved_at", F.inline(per_move))
+    return moves.union(had_company.select("id", "moved_at", F.inline(per_member))).select(
+        F.col("moved_at").alias("date_time"),
         F.lit("Change").alias("log_type"),
         "sub_type",
         F.lit(FEED_USER).alias("user_id"),

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.functions.dates import wall_time
 from clerkwork.functions.postal import format_full_address, format_zip
 from clerkwork.functions.text import is_code, normal_code, null_to_blank
 from clerkwork.operators.addresses.eligibility import ADDRESS_KEY, FEED_KEY, Registry
 from clerkwork.operators.frames import latest_per_key, tag_rows
 from clerkwork.operators.skew import dimension_join, skew_join
+from clerkwork.operators.timeline import Timeline
 
 # Codes of the member database.
 FEED_USER = "NCOA"
@@ -50,22 +49,32 @@ def _overwrite(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
     return joined.withColumns(updated).select(*table.columns)
 
 
-def _new_addresses(accepted: DataFrame) -> DataFrame:
-    return accepted.select(
-        *ADDRESS_KEY,
-        F.col("new_add1").alias("address_1"),
-        null_to_blank("new_add2").alias("address_2"),
-        F.col("new_city").alias("city"),
-        F.col("new_state").alias("state_province"),
-        new_zip().alias("zip"),
-        new_label().alias("full_address"),
-    )
+def _new_address() -> dict[str, Column]:
+    """The address fields that a move replaces."""
+    return {
+        "address_1": F.col("new_add1"),
+        "address_2": null_to_blank("new_add2"),
+        "city": F.col("new_city"),
+        "state_province": F.col("new_state"),
+        "zip": new_zip(),
+        "full_address": new_label(),
+    }
+
+
+def chain_moves(accepted: DataFrame) -> DataFrame:
+    """Where an address moves several times, let each move start from where the one before it ended."""
+    new = _new_address()
+    destination = F.struct(*(value.alias(name) for name, value in new.items()))
+    steps = accepted.withColumns({"_address": F.struct(*ADDRESS_KEY), "_to": destination})
+    chained = Timeline.of(steps, "_address", ["moved_at"]).with_previous("_previous", F.lit(True), "_to").rows
+    old = {name: F.coalesce(f"_previous._to.{name}", name) for name in new}
+    return chained.withColumns(old).select(*accepted.columns)
 
 
-def update_addresses(addresses: DataFrame, accepted: DataFrame, run_ts: datetime) -> DataFrame:
-    """The address table after the moves. The old carrier route does not hold at the new place."""
-    changes = tag_rows(_new_addresses(accepted), {"mail_code": "", "last_updated": wall_time(run_ts)})
-    return _overwrite(addresses, changes, ADDRESS_KEY)
+def update_addresses(addresses: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The address table after at most one move per address. The old carrier route does not hold at the new place."""
+    new = _new_address() | {"mail_code": F.lit(""), "last_updated": F.col("moved_at")}
+    return _overwrite(addresses, accepted.withColumns(new).select(*ADDRESS_KEY, *new), ADDRESS_KEY)
 
 
 def mark_moves_processed(moves: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -87,13 +96,18 @@ def lookup_chapter(df: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def new_main_addresses(accepted: DataFrame, products: DataFrame) -> DataFrame:
-    """Per member whose main address moves: the copied fields and ``chapter``. The highest address number wins."""
-    main = latest_per_key(_new_addresses(accepted.where(is_main_address())), ["id"], ["address_num"])
-    return lookup_chapter(main.select("id", *COPIED_FIELDS), products)
+    """Per member whose main address moves: the copied fields, ``chapter`` and ``last_updated``.
+
+    Of several moves the latest counts, and of simultaneous ones that of the highest address number.
+    """
+    recency = ["moved_at", "address_num"]
+    main = accepted.where(is_main_address()).withColumns(_new_address()).select("id", *recency, *COPIED_FIELDS)
+    latest = latest_per_key(main, ["id"], recency).select("id", *COPIED_FIELDS, F.col("moved_at").alias("last_updated"))
+    return lookup_chapter(latest, products)
 
 
 def members_leaving_company(accepted: DataFrame, registry: Registry) -> DataFrame:
-    """``id`` and old ``company`` of the members whose employer can no longer be trusted.
+    """``id``, old ``company`` and ``moved_at`` of the members whose employer can no longer be trusted.
 
     These are people, not companies, who move their main address on their own and have no office address.
     """
@@ -101,17 +115,14 @@ def members_leaving_company(accepted: DataFrame, registry: Registry) -> DataFram
     offices = registry.addresses.where(is_code("purpose", [OFFICE_PURPOSE]))
     return (
         registry.members.where(F.col("company_record") == 0)
-        .join(moving_alone.select("id").distinct(), "id", "left_semi")
+        .join(moving_alone.groupBy("id").agg(F.min("moved_at").alias("moved_at")), "id")
         .join(offices.select("id").distinct(), "id", "left_anti")
-        .select("id", "company")
+        .select("id", "company", "moved_at")
     )
 
 
-def propagate_main_address(
-    accepted: DataFrame, registry: Registry, products: DataFrame, run_ts: datetime
-) -> DataFrame:
+def propagate_main_address(accepted: DataFrame, registry: Registry, products: DataFrame) -> DataFrame:
     """The member table after the moves: new main addresses and chapters, and outdated employers cleared."""
-    stamp = {"last_updated": wall_time(run_ts), "updated_by": FEED_USER}
-    relocations = tag_rows(new_main_addresses(accepted, products), stamp)
-    departures = tag_rows(members_leaving_company(accepted, registry), {"company": "", "company_sort": ""})
+    relocations = tag_rows(new_main_addresses(accepted, products), {"updated_by": FEED_USER})
+    departures = tag_rows(members_leaving_company(accepted, registry).select("id"), {"company": "", "company_sort": ""})
     return _overwrite(_overwrite(registry.members, relocations, ["id"]), departures, ["id"])

@@ -62,13 +62,12 @@ class AddressInputs:
         return replace(self, address_moves=self.address_moves.unionByName(moves))
 
 
-def change_trail(assessed: DataFrame, registry: Registry, run_ts: datetime) -> dict[str, DataFrame]:
+def change_trail(accepted: DataFrame, rejected: DataFrame, registry: Registry) -> dict[str, DataFrame]:
     """The rows that a run adds to the archive, the change log and the rejects."""
-    accepted = accepted_moves(assessed)
     return {
-        ARCHIVE: trail.archive_old_addresses(accepted, run_ts),
-        CHANGE_LOG: trail.build_change_log(accepted, registry, run_ts),
-        REJECTS: rejected_moves(assessed),
+        ARCHIVE: trail.archive_old_addresses(accepted),
+        CHANGE_LOG: trail.build_change_log(accepted, registry),
+        REJECTS: rejected,
     }
 
 
@@ -83,11 +82,11 @@ def apply_address_changes(inputs: AddressInputs, store: RunStore, rules: MoveRul
     if not store.is_due(run_id):
         return
     with scratch_scope():
-        assessed = materialize(assess_moves(inputs.address_moves, inputs.registry, rules))
+        assessed = materialize(assess_moves(inputs.address_moves, inputs.registry, rules, run_ts))
         accepted = accepted_moves(assessed)
         tables = {
             "address_moves": updates.mark_moves_processed(inputs.address_moves, accepted),
-            "members": updates.propagate_main_address(accepted, inputs.registry, inputs.products, run_ts),
-            "member_addresses": updates.update_addresses(inputs.member_addresses, accepted, run_ts),
+            "members": updates.propagate_main_address(accepted, inputs.registry, inputs.products),
+            "member_addresses": updates.update_addresses(inputs.member_addresses, accepted),
         }
-        store.publish(run_id, tables | change_trail(assessed, inputs.registry, run_ts))
+        store.publish(run_id, tables | change_trail(accepted, rejected_moves(assessed), inputs.registry))

@@ -21,7 +21,7 @@ from clerkwork.streaming.job import stream_table
 
 
 def _assessed(inputs: AddressInputs) -> DataFrame:
-    return eligibility.assess_moves(inputs.address_moves, inputs.registry, MOVE_RULES)
+    return eligibility.assess_moves(inputs.address_moves, inputs.registry, MOVE_RULES, RUN_TS)
 
 
 def _accepted(inputs: AddressInputs) -> DataFrame:
@@ -61,7 +61,7 @@ def address_change_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member table with moved main addresses copied in, chapters reassigned and old employers cleared."""
     inputs = AddressInputs.read(spark, data_dir)
     accepted = materialize(_accepted(inputs).where(updates.is_main_address()))
-    return _stored(updates.propagate_main_address(accepted, inputs.registry, inputs.products, RUN_TS), "members")
+    return _stored(updates.propagate_main_address(accepted, inputs.registry, inputs.products), "members")
 
 
 def address_change_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,13 +72,13 @@ def address_change_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_change_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses that the run supersedes, as they were."""
-    return _stored(trail.archive_old_addresses(_accepted(AddressInputs.read(spark, data_dir)), RUN_TS), ARCHIVE)
+    return _stored(trail.archive_old_addresses(_accepted(AddressInputs.read(spark, data_dir))), ARCHIVE)
 
 
 def address_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run's audit log: each change, each archived address and each cleared company."""
     inputs = AddressInputs.read(spark, data_dir)
-    return _stored(trail.build_change_log(materialize(_accepted(inputs)), inputs.registry, RUN_TS), CHANGE_LOG)
+    return _stored(trail.build_change_log(materialize(_accepted(inputs)), inputs.registry), CHANGE_LOG)
 
 
 def address_change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def address_feed_skip_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_cleared_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members whose company the run clears, with the company they had, to be asked for their new one."""
     inputs = AddressInputs.read(spark, data_dir)
-    return trail.detect_company_change(_accepted(inputs), inputs.registry)
+    return trail.detect_company_change(_accepted(inputs), inputs.registry).select("id", "company")
 
 
 def chapter_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +145,6 @@ def stream_address_move_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address table after applying the feed as a stream, each row as of the time it was received."""
     inputs = AddressInputs.read(spark, data_dir)
-    rules = replace(MOVE_RULES, export_date=None)
-    job = AddressChangeStream(spark, scratch_folder(spark, "moves"), inputs.registry, inputs.products, rules)
+    job = AddressChangeStream(spark, scratch_folder(spark, "moves"), inputs.registry, inputs.products, MOVE_RULES)
     job.catch_up(stream_table(spark, data_dir, "address_moves"))
     return job.addresses.read()

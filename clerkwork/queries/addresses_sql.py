@@ -9,8 +9,8 @@ def _code(text: str) -> str:
     return f"upper(rtrim({text}, ' '))"
 
 
-def _run(feed: str = "address_moves", addresses: str = "member_addresses", exported: str = "2024-01-15") -> str:
-    """The relations ``eligible`` (feed rows), ``versions`` (per address) and ``moved`` of one run."""
+def _run(feed: str = "address_moves", addresses: str = "member_addresses", exported: str = "DATE '2024-01-15'") -> str:
+    """The relations ``eligible`` (feed rows), ``versions`` (per address and export) and ``moved``."""
     return f"""eligible AS (
     SELECT f.*, a.*, m.company
     FROM {feed} f
@@ -18,10 +18,10 @@ def _run(feed: str = "address_moves", addresses: str = "member_addresses", expor
     JOIN members m ON m.id = f.clientid
     JOIN member_attrs t ON t.id = f.clientid
     WHERE status = 0 AND {_COMPLETE} AND {_ORDINARY_TITLE} AND bookstore = 0 AND m.id <> '22218'
-      AND coalesce(a.last_updated < TIMESTAMP '{exported}', true)
+      AND coalesce(a.last_updated < {exported}, true)
 ), versions AS (
-    SELECT *, count(*) OVER (PARTITION BY id, address_num) AS versions
-    FROM (SELECT * EXCLUDE (received_at), count(*) AS copies FROM eligible GROUP BY ALL)
+    SELECT *, count(*) OVER (PARTITION BY id, address_num, exported) AS versions
+    FROM (SELECT * EXCLUDE (received_at), {exported} AS exported, count(*) AS copies FROM eligible GROUP BY ALL)
 ), moved AS (
     SELECT *, if(trim(new_zip4, ' ') <> '', rtrim(new_zip, ' ') || '-' || new_zip4, new_zip) AS next_zip,
            concat_ws(chr(13), new_add1, if(trim(new_add2, ' ') <> '', new_add2, NULL), rtrim(new_city, ' '))
@@ -30,13 +30,13 @@ def _run(feed: str = "address_moves", addresses: str = "member_addresses", expor
 )"""
 
 
-def _addresses_after(run_ts: str) -> str:
+def _addresses_after(run_ts: str, moved: str = "moved") -> str:
     return f"""
-SELECT * FROM member_addresses ANTI JOIN moved USING (id, address_num)
+SELECT * FROM member_addresses ANTI JOIN {moved} USING (id, address_num)
 UNION ALL
 SELECT id, address_num, purpose, new_add1, coalesce(new_add2, ''), new_city, new_state, next_zip, country,
        next_label, '', {run_ts}
-FROM moved
+FROM {moved}
 """
 
 
@@ -54,6 +54,8 @@ _MEMBER_EFFECTS = f"""{_run()}, main AS (
 
 ADDRESS_CHANGE_RUN = f"WITH {_run()} {_addresses_after(_RUN_TS)}"
 
+_SECOND_RUN = _run("second_feed", "second_addresses", "DATE '2024-02-15'")
+
 ADDRESS_CHANGE_SUCCESSIVE_RUNS = f"""
 WITH first_feed AS (SELECT * FROM address_moves WHERE received_at < TIMESTAMP '2024-02-01'),
 {_run("first_feed")},
@@ -63,7 +65,7 @@ second_feed AS (
     UNION ALL SELECT * FROM address_moves WHERE received_at >= TIMESTAMP '2024-02-01'
 ), both_runs AS (
     SELECT TIMESTAMP '2024-02-01 06:00:00' AS date_time, * FROM moved
-    UNION ALL (WITH {_run("second_feed", "second_addresses", "2024-02-15")} SELECT {_RUN_TS}, * FROM moved)
+    UNION ALL (WITH {_SECOND_RUN} SELECT {_RUN_TS}, * FROM moved)
 )
 SELECT id, address_num, date_time, address_1, address_2, city, state_province, zip, full_address FROM both_runs
 """
@@ -211,3 +213,10 @@ SELECT e.clientid, e.addressid, if(moved.id IS NULL, 'conflict', 'ready') AS sta
 FROM eligible e LEFT JOIN moved ON moved.id = e.id AND moved.address_num = e.address_num
 GROUP BY ALL
 """
+
+# This holds as long as no delivery that contradicts itself is split between micro-batches.
+STREAM_ADDRESS_CHANGES = f"""
+WITH {_run(exported="received_at")},
+final_moves AS (SELECT * FROM moved QUALIFY exported = max(exported) OVER (PARTITION BY id, address_num))
+{_addresses_after("exported", "final_moves")}
+"""

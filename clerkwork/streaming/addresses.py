@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clerkwork.functions.dates import wall_time
 from clerkwork.operators.addresses import eligibility, updates
 from clerkwork.operators.addresses.eligibility import ADDRESS_KEY, FEED_KEY, MOVE_FIELDS, MoveRules, Registry
+from clerkwork.operators.frames import latest_per_key
 from clerkwork.operators.skew import skew_join
 from clerkwork.plans.address_run import change_trail
 from clerkwork.runtime.scratch import materialize
@@ -90,12 +91,13 @@ def _combine_tallies(tallies: DataFrame) -> DataFrame:
 
 
 class AddressChangeStream(StreamJob):
-    """Applies moves continuously: each micro-batch is an address run on the tables as they then are.
+    """Applies moves continuously, each at the time at which it was received.
+
+    That time also takes the place of the export date. A later delivery therefore moves an address again, in
+    the same micro-batch or in another, while a row that is no newer than the address is skipped.
 
     ``members`` and ``addresses`` start as copies of the registry and afterwards receive only the rows that
-    change. ``runs`` holds the archive, change log, rejects and skipped rows of each micro-batch. Changes are
-    stamped with the batch's newest ``received_at``. With rules that have no export date, a later delivery can
-    therefore move an address again, while a stale or repeated row cannot.
+    change. ``runs`` holds the archive, change log, rejects and skipped rows of each micro-batch.
     """
 
     feed = "address_moves"
@@ -104,7 +106,7 @@ class AddressChangeStream(StreamJob):
         super().__init__(spark, folder)
         self.registry = registry
         self.products = products
-        self.rules = rules
+        self.rules = replace(rules, export_date=None)
         self.members = KeyedTable(spark, f"{folder}/members", ["id"])
         self.addresses = KeyedTable(spark, f"{folder}/member_addresses", ADDRESS_KEY)
         self.runs = RunStore(spark, f"{folder}/runs")
@@ -122,19 +124,17 @@ class AddressChangeStream(StreamJob):
         self._upsert(self.runs.table("members", version), self.runs.table("member_addresses", version), version)
 
     def _decide(self, moves: DataFrame) -> dict[str, DataFrame]:
-        run_ts = moves.agg(F.coalesce(F.max("received_at"), F.localtimestamp())).first()[0]
         registry = self._registry_of(moves)
-        assessed = materialize(eligibility.assess_moves(moves, registry, self.rules))
+        assessed = materialize(eligibility.assess_deliveries(moves, registry, self.rules))
         accepted = eligibility.accepted_moves(assessed)
-
-        members = updates.propagate_main_address(accepted, registry, self.products, run_ts)
-        addresses = updates.update_addresses(registry.addresses, accepted, run_ts)
-        stamped = F.col("last_updated") == wall_time(run_ts)
+        final_moves = latest_per_key(accepted, ADDRESS_KEY, ["moved_at"])
+        moved_addresses = registry.addresses.join(final_moves, ADDRESS_KEY, "left_semi")
+        moved_members = accepted.where(updates.is_main_address()).select("id").distinct()
         return {
-            "members": members.where(stamped),
-            "member_addresses": addresses.where(stamped),
+            "members": updates.propagate_main_address(accepted, registry, self.products).join(moved_members, "id"),
+            "member_addresses": updates.update_addresses(moved_addresses, final_moves),
             "skipped_moves": eligibility.label_moves(moves, registry, self.rules).where(~_is_eligible()),
-            **change_trail(assessed, registry, run_ts),
+            **change_trail(updates.chain_moves(accepted), eligibility.rejected_moves(assessed), registry),
         }
 
     def _registry_of(self, moves: DataFrame) -> Registry:

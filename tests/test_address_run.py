@@ -2,10 +2,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import pairwise
 
 import pytest
 
-from clerkwork.operators.addresses.eligibility import MoveRules, label_moves
+from clerkwork.operators.addresses.eligibility import MoveRules, accepted_moves, assess_deliveries, label_moves
+from clerkwork.operators.addresses.updates import chain_moves
 from clerkwork.plans.address_run import (
     ARCHIVE,
     CHANGE_LOG,
@@ -19,7 +21,7 @@ from clerkwork.sources.catalog import SchemaMismatch
 from tests.support.compare import assert_rows
 from tests.support.faults import crash_before_publishing
 from tests.support.members import CHAPTERS, NEW_LABEL, OLD_LABEL, address, attrs, member, move
-from tests.support.tables import write_tables
+from tests.support.tables import table, write_tables
 
 RULES = MoveRules(export_date=date(2024, 1, 15), excluded_ids=["excluded"])
 RUN_TS = datetime(2024, 3, 10, 2, 30)
@@ -124,6 +126,15 @@ def test_an_input_that_does_not_fit_is_refused(inputs):
         replace(inputs, members=inputs.members.drop("title"))
 
 
+@pytest.mark.usefixtures("small_keys_are_hot")
+def test_an_address_that_moves_all_the_time_is_chained_in_order(spark, inputs):
+    days = range(1, 21)
+    feed = [move("plain", new_city=f"Town {day}", received_at=datetime(2024, 2, day)) for day in days]
+    assessed = assess_deliveries(table(spark, "address_moves", feed), inputs.registry, MoveRules(None))
+    steps = chain_moves(accepted_moves(assessed)).select("city", "new_city")
+    assert_rows(steps, pairwise([None, *(f"Town {day}" for day in days)]))
+
+
 def test_the_exclusions_can_be_lifted(inputs):
     rules = MoveRules(date(2024, 1, 16), excluded_titles=(), excluded_title_prefixes=())
     skipped = label_moves(inputs.address_moves, inputs.registry, rules).where("reason <> 'eligible'")

@@ -44,6 +44,7 @@ STATEMENTS = {
     addresses.member_address_drift: addresses_sql.MEMBER_ADDRESS_DRIFT,
     addresses.open_orders_to_old_address: addresses_sql.OPEN_ORDERS_TO_OLD_ADDRESS,
     addresses.shared_address_groups: addresses_sql.SHARED_ADDRESS_GROUPS,
+    addresses.stream_address_changes: addresses_sql.STREAM_ADDRESS_CHANGES,
     addresses.stream_address_move_intake: addresses_sql.STREAM_ADDRESS_MOVE_INTAKE,
     orders.merged_order_account_groups: orders_sql.MERGED_ORDER_ACCOUNT_GROUPS,
     orders.merged_order_lost_values: orders_sql.MERGED_ORDER_LOST_VALUES,
@@ -85,6 +86,7 @@ SPLITTING = [
     addresses.address_move_candidates,
     addresses.open_orders_to_old_address,
     addresses.shared_address_groups,
+    addresses.stream_address_changes,
     orders.order_capture_faults,
     orders.order_stage_history,
     orders.order_regression_recovery,
