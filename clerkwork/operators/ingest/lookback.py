@@ -12,6 +12,11 @@ from clerkwork.functions.dates import date_labels, month_bounds
 
 LOOKBACK_DAYS = 60
 LISTING_MONTH = ["source_year", "source_month"]
+# The messages for a month that cannot exist yet, by verdict. They name the run date's year or month.
+PERIOD_MESSAGES = {
+    "future_year": "INVALID YEAR, MUST BE {0.year} OR BEFORE",
+    "future_month": "INVALID MONTH, MUST BE {0.month} OR BEFORE",
+}
 
 
 @dataclass(frozen=True)
@@ -66,8 +71,6 @@ def flag_future_period(listing: DataFrame, run_date: date) -> DataFrame:
         .when((year == run_date.year) & (month > run_date.month), "future_month")
         .otherwise("valid")
     )
-    message = F.when(verdict == "future_year", f"INVALID YEAR, MUST BE {run_date.year} OR BEFORE").when(
-        verdict == "future_month", f"INVALID MONTH, MUST BE {run_date.month} OR BEFORE"
-    )
+    message = F.coalesce(*(F.when(verdict == name, text.format(run_date)) for name, text in PERIOD_MESSAGES.items()))
     periods = listing.groupBy(*LISTING_MONTH).agg(F.count_distinct("file_name").alias("files"))
     return periods.select(*LISTING_MONTH, verdict.alias("verdict"), message.alias("message"), "files")

@@ -16,6 +16,7 @@ BAD_NAME = "bad_name"
 TOO_OLD = "too_old"
 SKIPPED = "skipped"
 
+# What a run tells the outbox: the text for a run without new files, and the subject of each kind of alert.
 NOTHING_NEW_NOTICE = "No new file to process."
 ALERT_SUBJECTS = {
     "error": "File ingest: error",

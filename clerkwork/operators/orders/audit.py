@@ -19,13 +19,17 @@ from clerkwork.operators.orders.pairing import IMAGE_KEY, UPDATE_KEY, is_old_ima
 
 STAGE_RULE = "stage"
 CHARGE_RULE = "charges"
+# The subject by which recipients know the alert.
 STAGE_ALERT_SUBJECT = "Merged order happens (stage)"
 RULE_COLUMNS = ["stage", "order_type_code", "total_charges"]
 
 
 @dataclass(frozen=True)
 class AuditRules:
-    """The rules as conditions on updates. Codes ignore case and trailing spaces, and a null fails its test."""
+    """The rules as conditions on updates. Codes ignore case and trailing spaces, and a null fails its test.
+
+    The defaults are the order system's stage and type codes, and the change of a total that still goes unaudited.
+    """
 
     finished_stages: Sequence[str] = ("completed", "invoice")
     shipping_stages: Sequence[str] = ("shippaper",)

@@ -15,6 +15,7 @@ from clerkwork.operators.orders.pairing import (
     is_new_image,
     is_old_image,
     is_paired,
+    pack_images,
     pair_images,
     split_images,
 )
@@ -68,7 +69,7 @@ def capture_faults(images: DataFrame) -> DataFrame:
     is not what the order's previous update left, so an update between the two is missing.
     """
     state = ["stage", "total_charges"]
-    rows = split_images(gather_images(images, ["changed_at", *state]).withColumn("paired", is_paired()))
+    rows = split_images(gather_images(pack_images(images, ["changed_at", *state])).withColumn("paired", is_paired()))
     timeline = _by_order(rows, images, "image").with_previous("last", is_new_image(), *state)
     rows = timeline.with_previous("before", is_new_image(), "last").rows
 
@@ -87,7 +88,7 @@ def regression_recoveries(images: DataFrame, rules: AuditRules = STANDARD_RULES)
     """Each stage regression with the time and total at which its order was next finished, if it was."""
     relevant = images.where(rules.could_regress() | rules.is_finished("stage"))
     rows = (
-        gather_images(relevant, ["stage", "changed_at", "total_charges"])
+        gather_images(pack_images(relevant, ["stage", "changed_at", "total_charges"]))
         .withColumns({"regressed": rules.stage_regressed(), "finished": rules.is_finished("new.stage")})
         .where(F.col("regressed") | F.col("finished"))
         .select(

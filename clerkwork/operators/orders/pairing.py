@@ -31,31 +31,30 @@ def is_paired() -> Column:
     return F.col("old").isNotNull() & F.col("new").isNotNull()
 
 
-def gather_images(images: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def pack_images(images: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each image as its key and a struct ``row`` of ``columns``, by default all, which Spark moves as one value."""
+    row = F.struct(*(columns or [column for column in images.columns if column not in IMAGE_KEY]))
+    return images.where(is_old_image() | is_new_image()).select(*IMAGE_KEY, row.alias("row"))
+
+
+def gather_images(packed: DataFrame) -> DataFrame:
     """One row per statement and order. ``old`` or ``new`` is null if that image is absent.
 
-    The structs hold ``columns``, by default all. One aggregate both drops repeated images and pairs the rest,
-    so the feed is read and shuffled once. Packing the columns beforehand lets Spark move them as one value.
+    One aggregate both drops repeated images and pairs the rest, so the feed is read and shuffled once.
     """
-    packed = F.struct(*(columns or [column for column in images.columns if column not in IMAGE_KEY]))
-    return (
-        images.where(is_old_image() | is_new_image())
-        .select(*IMAGE_KEY, packed.alias("_row"))
-        .groupBy(*UPDATE_KEY)
-        .agg(
-            F.first(F.when(is_old_image(), F.col("_row")), ignorenulls=True).alias("old"),
-            F.first(F.when(is_new_image(), F.col("_row")), ignorenulls=True).alias("new"),
-        )
+    return packed.groupBy(*UPDATE_KEY).agg(
+        F.first(F.when(is_old_image(), F.col("row")), ignorenulls=True).alias("old"),
+        F.first(F.when(is_new_image(), F.col("row")), ignorenulls=True).alias("new"),
     )
 
 
 def pair_images(images: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The updates of a change feed. Repeated images count once, and images without a twin not at all."""
-    return gather_images(images, columns).where(is_paired())
+    return gather_images(pack_images(images, columns)).where(is_paired())
 
 
 def split_images(updates: DataFrame) -> DataFrame:
-    """The reverse of ``gather_images``: one row per image present, after the update's other columns."""
+    """Unpack updates again: one row per image present, after the update's other columns."""
     others = [column for column in updates.columns if column not in ("old", "new")]
     stacked = F.stack(F.lit(2), F.lit(OLD_IMAGE), "old", F.lit(NEW_IMAGE), "new").alias("image", "_row")
     return updates.select(*others, stacked).where(F.col("_row").isNotNull()).select(*others, "image", "_row.*")

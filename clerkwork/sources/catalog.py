@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The columns of each table. In order_images, the first three describe the capture and the other 73 the order.
 TABLE_DDL = {
     "members": """
         id STRING, title STRING, company STRING, company_sort STRING, company_record INT,

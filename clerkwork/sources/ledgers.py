@@ -58,8 +58,8 @@ class DatabaseLedger:
             reader = reader.options(
                 partitionColumn="job_id", lowerBound=least, upperBound=greatest, numPartitions=self.connections
             )
-        schema = table_schema("ingest_ledger")
-        return reader.load().select(*(F.col(field.name).cast(field.dataType).alias(field.name) for field in schema))
+        types = {column.name: column.dataType for column in table_schema("ingest_ledger")}
+        return reader.load().select(*(F.col(name).cast(data_type).alias(name) for name, data_type in types.items()))
 
     def append(self, events: DataFrame, batch: str) -> None:
         """Each connection commits on its own, so a retry adds just the events that are still missing."""

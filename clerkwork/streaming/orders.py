@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators.orders import audit
 from clerkwork.operators.orders.audit import STANDARD_RULES, AuditRules
-from clerkwork.operators.orders.pairing import IMAGE_KEY, UPDATE_KEY, gather_images, is_paired
+from clerkwork.operators.orders.pairing import IMAGE_KEY, UPDATE_KEY, gather_images, is_paired, pack_images
 from clerkwork.operators.orders.summaries import rule_counts
 from clerkwork.sinks.outbox import Outbox
 from clerkwork.sinks.tables import HistoryTable, KeyedTable
@@ -67,9 +67,12 @@ class OrderAuditStream(StreamJob):
         self.outbox = Outbox(spark, f"{folder}/outbox")
         self._waiting = WaitingRoom(spark, f"{folder}/waiting")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return pack_images(audit.project_order_image(stream, self.columns))
+
     def condense(self, batch: DataFrame) -> DataFrame:
         suspicious = self.rules.stage_regressed() | self.rules.charges_changed()
-        return gather_images(audit.project_order_image(batch, self.columns)).where(suspicious | ~is_paired())
+        return gather_images(batch).where(suspicious | ~is_paired())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self._waiting.complete(batch, batch_id) as updates:
@@ -99,7 +102,7 @@ class DailyCountStream(StreamJob):
         return first_arrivals(images, IMAGE_KEY, "changed_at", self.horizon)
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        return gather_images(batch)
+        return gather_images(pack_images(batch))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self._waiting.complete(batch.where(~is_paired()), batch_id) as late_updates:
