@@ -47,11 +47,10 @@ def preview_ingest(spark: SparkSession, feed: FileFeed, ledger: Ledger, lookback
     return selection.summarize_run(selection.plan_ingest(manifest, new_stems))
 
 
-def land_planned(planned: DataFrame, scan: DataFrame, target_folder: str) -> DataFrame:
-    """Carry out the plan for the files of ``scan``. Returns all rows, without content, with their real outcomes."""
-    to_land = F.col("outcome") == selection.LANDED
-    attempts = sink_land_files(spread(planned.where(to_land), scan), target_folder)
-    return selection.settle_outcomes(planned.where(~to_land).drop("content").unionByName(attempts))
+def land_planned(planned: DataFrame, target_folder: str) -> DataFrame:
+    """Land the files planned to land, in one pass. Returns all rows, without content, with their real outcomes."""
+    content_to_land = F.when(F.col("outcome") == selection.LANDED, F.col("content"))
+    return selection.settle_outcomes(sink_land_files(planned.withColumn("content", content_to_land), target_folder))
 
 
 @dataclass(frozen=True)
@@ -114,7 +113,7 @@ class FileIngest:
         manifest = selection.describe_files(staged, lookback)
         # Once stored, the new stems have a known size, and few of them are joined without moving any content.
         new_stems = materialize(selection.except_known_stems(manifest, ledger, lookback))
-        outcomes = land_planned(selection.plan_ingest(manifest, new_stems), staged, self.target_folder)
+        outcomes = land_planned(spread(selection.plan_ingest(manifest, new_stems), staged), self.target_folder)
 
         last_job = ledger.agg(F.max("job_id")).first()[0] or 0
         attempted = F.col("outcome").isin(selection.LANDED, selection.FAILED)

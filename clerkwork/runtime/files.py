@@ -29,6 +29,7 @@ class FolderFiles:
         else:
             self._files, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
         self._root = base.rstrip("/") + path
+        self._last_folder: str | None = None
 
     def _locate(self, name: str) -> str:
         if "\0" in name or {"", ".", ".."}.intersection(name.split("/")):
@@ -50,13 +51,18 @@ class FolderFiles:
         with self.open(name) as stream:
             return stream.read()
 
+    def holds(self, name: str, content: bytes) -> bool:
+        return self.info(name).size == len(content) and self.read(name) == content
+
     @contextmanager
     def writer(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file under a hidden name and move it into place, so that nobody sees half of it."""
         location = self._locate(name)
         folder = posixpath.dirname(location)
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-        self._files.create_dir(folder)
+        if folder != self._last_folder:
+            self._files.create_dir(folder)
+            self._last_folder = folder
         stream = self._files.open_output_stream(draft, compression=None)
         try:
             with stream:

@@ -20,8 +20,8 @@ from clerkwork.runtime.tasks import Record, map_records
 def sink_land_files(files: DataFrame, folder: str, name_column: str = "file_name") -> DataFrame:
     """Write each row's ``content`` to ``<folder>/<name>``, and return the rows without it.
 
-    A file that cannot be written gets an ``error`` and stops no other. One that is already there with the
-    same bytes is left untouched.
+    A file that cannot be written has its ``error`` column set and stops no other. One that is already there
+    with the same bytes is left untouched. Rows with null content pass through.
     """
     root = qualify(files.sparkSession, folder)
 
@@ -30,14 +30,14 @@ def sink_land_files(files: DataFrame, folder: str, name_column: str = "file_name
         for record in records:
             name, content = record[name_column], record.pop("content")
             try:
-                if target.info(name).size != len(content) or target.read(name) != content:
+                if content is not None and not target.holds(name, content):
                     with target.writer(name) as stream:
                         stream.write(content)
             except OSError as error:
                 record["error"] = str(error)
             yield record
 
-    return map_records(files.drop("error"), land_all, "error STRING", drops=["content"])
+    return map_records(files, land_all, drops=["content"])
 
 
 def sink_csv_per_source(blocks: DataFrame, folder: str) -> DataFrame:

@@ -37,9 +37,12 @@ class FileIngestStream(StreamJob):
         files = stream.select("file_name", "published_at", "content")
         return first_arrivals(files, ["file_name"], "published_at", self.horizon)
 
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """The files land on the way, so that only their outcomes are stored and the contents are written once."""
+        return land_planned(plan_published(with_transfer_result(batch), self.lookback_days), self.target_folder)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        planned = plan_published(with_transfer_result(batch), self.lookback_days)
-        self.outcomes.append(land_planned(planned, batch, self.target_folder), batch_id)
+        self.outcomes.append(batch, batch_id)
 
 
 class JobStatusStream(StreamJob):
