@@ -1,76 +1,112 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction, with one shuffle per step.
+
+A task merges the links that it happens to hold and files a *claim* for each of their nodes: "belongs with this
+root". The claims of a node then meet. If they name several roots, those roots are linked, and these links are
+the smaller graph of the next step.
+
+A task claims a node once, so a hub never brings its links together. The claims never multiply, and because roots
+are drawn by a new hash at each step, a constant share of them goes each time, on long chains too.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.operators import skew
-from clerkwork.runtime.scratch import materialize
-from clerkwork.runtime.tasks import Record, map_records
+from clerkwork.runtime.batches import opens_group, whole_groups
+from clerkwork.runtime.scratch import keep_only_result, materialize
 
 log = logging.getLogger(__name__)
 
-# Once contraction has left at most this many links, a few megabytes, more shuffles would only add waiting.
-REMAINDER_LINKS = 100_000
+# How many links or claims a task holds in memory at a time.
+MERGE_ROWS = 1_000_000
 
 
-def connected_groups(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+@keep_only_result
+def connected_groups(links: DataFrame) -> DataFrame:
     """Group the nodes that undirected links ``(a, b)`` connect, directly or through others.
 
     Returns ``node``, ``group_id`` (the least node of the group) and ``group_size`` for every node that is
     linked to another.
     """
-    labels = materialize(_label_nodes(links, remainder_links, depth=0))
+    labels = label_nodes(links)
     groups = labels.groupBy("label").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     return skew.skew_join(labels, groups, ["label"]).drop("label")
 
 
-def _label_nodes(links: DataFrame, remainder_links: int, depth: int) -> DataFrame:
-    """Each linked ``node`` with a ``label`` that all nodes of its group share.
-
-    Every node merges into a neighbour chosen by hash, and the smaller graph of the merged nodes is labelled
-    in turn. A constant share of the nodes goes each time, whatever the shape of the graph, so long chains
-    and large hubs both take a logarithmic depth and the links never multiply.
-    """
-    proper = links.where(F.col("a") != F.col("b"))
-    links = materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    size = links.count()
-    log.info("%d links are left after %d contractions", size, depth)
-    if depth > 0 and size <= remainder_links:
-        return _label_remainder(links)
-
-    parents = materialize(_choose_parents(links, seed=depth))
-    join = skew.skew_join if size >= skew.HOT_KEY_MIN_ROWS else DataFrame.join
-    merged = join(join(links, parents.toDF("a", "parent_a"), ["a"]), parents.toDF("b", "parent_b"), ["b"])
-    parent_labels = _label_nodes(merged.select("parent_a", "parent_b").toDF("a", "b"), remainder_links, depth + 1)
-    inherited = join(parents, parent_labels.toDF("parent", "label"), ["parent"], "left")
-    return inherited.select("node", F.coalesce("label", "parent").alias("label"))
-
-
-def _choose_parents(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the least hash."""
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("parent"))
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    def union_find(records: Iterator[Record]) -> Iterator[Record]:
-        parent: dict = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for link in records:
-            parent[root(link["a"])] = root(link["b"])
-        return ({"node": node, "label": root(node)} for node in parent)
-
+@keep_only_result
+def label_nodes(links: DataFrame) -> DataFrame:
+    """Each ``node`` that is linked to another, with a ``label``: some node of its group, the same for all."""
     node_type = links.schema["a"].dataType.simpleString()
-    return map_records(links.coalesce(1), union_find, f"node {node_type}, label {node_type}", drops=["a", "b"])
+    schema = f"node {node_type}, root {node_type}, settled boolean"
+    ranked = links.where(F.col("a") != F.col("b")).select("a", "b", F.xxhash64("a"), F.xxhash64("b"))
+    claims = materialize(ranked.toDF("a", "b", "rank_a", "rank_b").mapInArrow(_claim_ends, schema))
+
+    steps = []
+    for step in count(1):
+        met = claims.repartition("node").sortWithinPartitions("node")
+        ranked = met.select("node", "root", F.xxhash64(F.lit(step), "root").alias("rank"))
+        outcome = materialize(ranked.mapInArrow(_settle_claims, schema))
+        settled, unsettled = outcome.agg(F.count_if("settled"), F.count_if(~F.col("settled"))).first()
+        log.info("%d claims are left after %d contractions", unsettled, step)
+        steps.append((outcome.where("settled").select("node", "root"), settled))
+        if not unsettled:
+            break
+        claims = outcome.where(~F.col("settled"))
+
+    labels, _ = steps.pop()
+    for roots, size in reversed(steps):
+        join = skew.skew_join if size >= skew.HOT_KEY_MIN_ROWS else type(roots).join
+        inherited = join(roots, labels.toDF("root", "label"), ["root"], "left")
+        labels = inherited.select("node", F.coalesce("label", "root"))
+    return labels.toDF("node", "label")
+
+
+def local_roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes ``0 .. size - 1`` with links ``(a[i], b[i])``, the least node that each one is connected to."""
+    roots = np.arange(size)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        a, b = roots[a], roots[b]
+        a, b = a[a != b], b[a != b]
+    return roots
+
+
+def _claim_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for links in whole_groups(batches, [], MERGE_ROWS):
+        rows = np.arange(len(links))
+        ranks = np.concatenate([links["rank_a"], links["rank_b"]])
+        yield _claims(pa.concat_arrays([links["a"], links["b"]]), ranks, rows, rows + len(links))
+
+
+def _settle_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each node one of its roots for good, and link the roots that claim the same node."""
+    for claims in whole_groups(batches, ["node"], MERGE_ROWS):
+        first = opens_group(claims, ["node"])
+        yield _outcome(claims["node"].filter(first), claims["root"].filter(first), settled=True)
+        rival = np.flatnonzero(~first & opens_group(claims, ["root"]))
+        yield _claims(claims["root"], claims["rank"].to_numpy(), rival - 1, rival)
+
+
+def _claims(nodes: pa.Array, ranks: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Merge the links ``(nodes[a[i]], nodes[b[i]])`` and claim each end for the connected node of least rank."""
+    order = np.argsort(ranks)
+    by_rank = nodes.take(order).dictionary_encode()
+    numbers = np.empty(len(nodes), np.int64)
+    numbers[order] = by_rank.indices
+    roots = local_roots(len(by_rank.dictionary), numbers[a], numbers[b])
+    ends = np.union1d(numbers[a], numbers[b])
+    return _outcome(by_rank.dictionary.take(ends), by_rank.dictionary.take(roots[ends]), settled=False)
+
+
+def _outcome(nodes: pa.Array, roots: pa.Array, settled: bool) -> pa.RecordBatch:
+    return pa.record_batch({"node": nodes, "root": roots, "settled": np.full(len(nodes), settled)})

@@ -15,6 +15,19 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).where(F.lit(False))
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def unused_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the ``frames`` has."""
+    taken = {name.lower() for df in frames for name in df.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions, F.lit(True))
 

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.operators.frames import column_named, unused_name
 from clerkwork.runtime.tasks import run_together
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,8 @@ def _salt(split: DataFrame, copied: DataFrame, hot: Column, name: str) -> tuple[
     the same when a lost task is run again.
     """
     salts = split_count(split)
-    dealt = F.pmod(F.hash(F.spark_partition_id(), *split.columns), F.lit(salts))
+    hashable = [column_named(name) for name, kind in split.dtypes if "map<" not in kind and "variant" not in kind]
+    dealt = F.pmod(F.hash(F.spark_partition_id(), *hashable), F.lit(salts))
     every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
     return (
         split.withColumn(name, F.when(hot, dealt).otherwise(0)),
@@ -83,8 +85,9 @@ def skew_join(
     hot = find_hot_keys(facts if keys_like is None else keys_like, keys)
     if hot is None:
         return facts.join(lookup, list(keys), how)
-    facts, lookup = _salt(facts, lookup, hot, "_salt")
-    return facts.join(lookup, [*keys, "_salt"], how).drop("_salt")
+    salt = unused_name("_salt", facts, lookup)
+    facts, lookup = _salt(facts, lookup, hot, salt)
+    return facts.join(lookup, [*keys, salt], how).drop(salt)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

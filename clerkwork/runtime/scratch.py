@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +14,21 @@ from clerkwork.runtime.folders import TemporaryFolder
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
+def warehouse_folder(spark: SparkSession) -> str:
+    """The session's warehouse, unless it lies on the disk of one machine among several."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark._jsc.sc().isLocal():
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    return warehouse
+
+
+# Gives the shared folder of a session that names no checkpoint folder. An application may put its own here.
+default_folder: Callable[[SparkSession], str] = warehouse_folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.startswith("local"):
-        return tempfile.gettempdir()
-    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return configured or default_folder(spark)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -52,6 +59,21 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     This cuts the lineage, pins the outcome of side effects and shows the planner the true size.
     """
     spark = spark or df.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, spark, scratch_folder(spark, "step"))
+
+
+def keep_only_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a DataFrame: materialize its result and release the scratch of all its steps."""
+
+    @wraps(steps)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        folder = scratch_folder(df.sparkSession, "result")
+        with scratch_scope():
+            return _store(steps(df, *args, **kwargs), df.sparkSession, folder)
+
+    return run
+
+
+def _store(df: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")

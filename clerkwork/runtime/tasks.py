@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -48,6 +49,17 @@ def map_records(
     return df.mapInArrow(run, schema)
 
 
+def batch_udf(function: Callable[..., Iterable[pa.Array]], returns: str, *inputs: Column) -> Column:
+    """The column that ``function`` computes from one Arrow array per input, and may yield in several parts."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from function(*batch.flatten())
+
+    packed = F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))
+    return F.arrow_udf(run, returns, ArrowUDFType.SCALAR_ITER)(packed)
+
+
 def one_task_each(spark: SparkSession, values: Sequence[Any], name: str) -> DataFrame:
     """A column ``name`` that holds each of a few ``values`` in a partition of its own."""
     positions = spark.range(len(values), numPartitions=len(values))

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import os
 from itertools import pairwise
 from random import Random
 
+import numpy as np
 import pytest
 
-from clerkwork.operators.components import REMAINDER_LINKS, connected_groups
+from clerkwork.operators import components
+from clerkwork.operators.components import connected_groups, local_roots
 from tests.support.compare import assert_rows
 
 
@@ -18,15 +21,31 @@ def plain_groups(links: list[tuple]) -> list[tuple]:
     return [(node, min(group), len(group)) for node, group in groups.items()]
 
 
-@pytest.mark.parametrize("remainder_links", [0, 100, REMAINDER_LINKS])
-def test_chains_hubs_and_tangles_are_grouped(spark, remainder_links):
+@pytest.mark.parametrize("merge_rows", [2, 100, components.MERGE_ROWS])
+def test_chains_hubs_and_tangles_are_grouped_however_little_a_task_holds(spark, monkeypatch, caplog, merge_rows):
+    monkeypatch.setattr(components, "MERGE_ROWS", merge_rows)
+    caplog.set_level("INFO", components.__name__)
     random = Random(3)
     chain = list(pairwise(f"c{number}" for number in random.sample(range(400), 400)))
     hub = [("hub", f"h{number}") for number in range(200)]
     tangle = [(f"t{random.randrange(150)}", f"t{random.randrange(150)}") for _ in range(100)]
     links = [*chain, *hub, *tangle, ("x", "x"), ("x", None), ("", "😀"), ("😀", "～"), ("😀", "")]
     df = spark.createDataFrame(links, "a STRING, b STRING")
-    assert_rows(connected_groups(df, remainder_links), plain_groups(links))
+    assert_rows(connected_groups(df.repartition(8, "a")), plain_groups(links))
+    assert len(caplog.records) <= 2 * np.log2(len(links))
+
+
+def test_a_hot_group_is_labelled_and_only_the_result_stays_in_scratch(spark, small_keys_are_hot):
+    shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()).removeprefix("file:")
+    links, before = [(0, number) for number in range(300)], set(os.listdir(shared))
+    assert_rows(connected_groups(spark.createDataFrame(links, "a INT, b INT")), plain_groups(links))
+    assert len(set(os.listdir(shared)) - before) == 1
+
+
+def test_local_roots_are_the_least_connected_nodes():
+    a, b = np.random.default_rng(1).integers(500, size=(2, 300))
+    least = {node: group_id for node, group_id, _ in plain_groups(list(zip(a, b)))}
+    assert local_roots(500, a, b).tolist() == [least.get(node, node) for node in range(500)]
 
 
 def test_nodes_may_be_numbers(spark):

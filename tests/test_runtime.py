@@ -6,8 +6,10 @@ from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
+from clerkwork.runtime.batches import whole_groups
 from clerkwork.runtime.files import FolderFiles
 from clerkwork.runtime.lock import RunInProgress, exclusive_run
 from clerkwork.runtime.scratch import scratch_folder, scratch_scope
@@ -31,9 +33,21 @@ def test_scratch_lies_in_the_checkpoint_folder_and_a_scope_frees_only_its_own(sp
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    cluster = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "file:/home/clerk/spark-warehouse"},
+        sparkContext=SimpleNamespace(getCheckpointDir=lambda: None),
+        _jsc=SimpleNamespace(sc=lambda: SimpleNamespace(isLocal=lambda: False)),
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
+        scratch_folder(cluster, "any")
+
+
+def test_batches_are_recut_between_groups():
+    keys = [1, 1, 1, 1, 1, 2, 3, 3, 4, 5, 5, 5]
+    batches = [pa.record_batch({"key": keys[start : start + 5]}) for start in (0, 5, 10)]
+    recut = [batch["key"].to_pylist() for batch in whole_groups(batches, ["key"], rows=2)]
+    assert [key for part in recut for key in part] == keys
+    assert len(recut) > 3 and sum(len(set(part)) for part in recut) == len(set(keys))
 
 
 def test_a_second_run_is_refused_until_the_first_ends(spark, tmp_path):
