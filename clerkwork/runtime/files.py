@@ -45,7 +45,7 @@ class FolderFiles:
         return self._files.get_file_info(self._locate(name))
 
     def open(self, name: str) -> pa.NativeFile:
-        return self._files.open_input_stream(self._locate(name), compression=None)
+        return self._files.open_input_file(self._locate(name))
 
     def read(self, name: str) -> bytes:
         with self.open(name) as stream:

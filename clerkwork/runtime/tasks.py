@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -57,7 +56,7 @@ def batch_udf(function: Callable[..., Iterable[pa.Array]], returns: str, *inputs
             yield from function(*batch.flatten())
 
     packed = F.struct(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))
-    return F.arrow_udf(run, returns, ArrowUDFType.SCALAR_ITER)(packed)
+    return F.arrow_udf(run, returns)(packed)
 
 
 def one_task_each(spark: SparkSession, values: Sequence[Any], name: str) -> DataFrame:
