@@ -39,6 +39,12 @@ def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
     }
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Write an empty marker file, or write it again to renew its modification time."""
     file_system, location = _resolve(spark, path)

@@ -1,8 +1,9 @@
 """Parquet tables that survive retries.
 
-Every write goes to a hidden folder that is renamed into place once it is complete. Readers never see half
-a write, repeating a finished write does nothing, and stored files are never changed or removed. Each
-table expects one writer at a time and, like Spark's streaming checkpoints, an atomic folder rename.
+Every write goes to a hidden folder, is moved into place, and counts only once an empty file of its name is in
+``_complete``. Readers therefore never see half a write, even where a folder moves file by file, as in an object
+store. Repeating a finished write does nothing, and stored files are never changed or removed. Each table expects
+one writer at a time.
 """
 
 from __future__ import annotations
@@ -11,33 +12,42 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clerkwork.operators.frames import all_of, empty_frame
+from clerkwork.operators.pruning import key_filter
 from clerkwork.runtime import folders
 from clerkwork.runtime.scratch import materialize, scratch_scope
 from clerkwork.runtime.tasks import run_together
 
 log = logging.getLogger(__name__)
 
+_MARKERS = "_complete"
+
 
 def _publish(spark: SparkSession, folder: str, name: str, write: Callable[[str], object]) -> None:
-    target = f"{folder}/{name}"
-    if folders.exists(spark, target):
+    target, marker = f"{folder}/{name}", f"{folder}/{_MARKERS}/{name}"
+    if folders.exists(spark, marker):
         log.info("%s is already complete", target)
         return
     attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
     write(attempt)
+    if folders.exists(spark, target):
+        log.warning("Setting aside what an interrupted move left in %s", target)
+        folders.rename(spark, target, f"{attempt}-interrupted")
     folders.rename(spark, attempt, target)
+    folders.touch(spark, marker)
     log.info("Published %s", target)
 
 
 def _published(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    names = folders.modification_times(spark, folder)
-    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    complete = folders.modification_times(spark, f"{folder}/{_MARKERS}")
+    names = complete and complete.keys() & folders.modification_times(spark, folder)
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
 
 def _reader(spark: SparkSession, schema: StructType | str | None) -> DataFrameReader:
@@ -66,14 +76,16 @@ class HistoryTable:
         _publish(self.spark, self.folder, f"run={run_id}", rows.write.parquet)
         self._schema = self._schema or rows.schema
 
+    def run_ids(self) -> list[str]:
+        """The runs that have added their rows, in the order of their ids as text."""
+        return _published(self.spark, self.folder, "run=")
+
     def read(self, run_id: int | str | None = None) -> DataFrame:
         """The rows of all runs, or of one."""
-        reader = _reader(self.spark, self._schema)
-        if run_id is not None:
-            return reader.parquet(f"{self.folder}/run={run_id}")
-        if not _published(self.spark, self.folder, "run="):
+        paths = [f"{self.folder}/run={run}" for run in (self.run_ids() if run_id is None else [run_id])]
+        if not paths:
             return _unwritten(self.spark, self.folder, self._schema)
-        return reader.parquet(self.folder).drop("run")
+        return _reader(self.spark, self._schema).parquet(*paths)
 
 
 class RunStore:
@@ -104,9 +116,9 @@ class RunStore:
         """A table as one run wrote it, by default the latest."""
         return self._read(name, self.run_ids()[-1:] if run_id is None else [run_id])
 
-    def history(self, name: str) -> DataFrame:
-        """The rows that all completed runs wrote to a table."""
-        return self._read(name, self.run_ids())
+    def history(self, name: str, since: int = 0) -> DataFrame:
+        """The rows that all completed runs, or those from id ``since`` on, wrote to a table."""
+        return self._read(name, [run_id for run_id in self.run_ids() if run_id >= since])
 
     def _read(self, name: str, run_ids: list[int]) -> DataFrame:
         if not run_ids:
@@ -123,14 +135,23 @@ def _is_next(number: int, completed: list[int], folder: str) -> bool:
     return True
 
 
+class _Layer(NamedTuple):
+    """A folder with the net changes of the versions from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    path: str
+
+
 class KeyedTable:
     """A table in which an upsert replaces the rows of known keys and inserts those of new ones.
 
-    An upsert writes only its own rows, as ``changes/version=<n>``, so its cost follows the batch and not the
-    table. Reading lays the changes over the last full copy; after ``compact_after`` changes a new full copy
-    is written to ``snapshots/version=<n>``. Null is a key like any other.
+    An upsert writes only its own rows, as ``changes/version=<n>``, and reading lays these over each other. When
+    there are more than ``compact_after`` layers, the newest are merged into ``snapshots/version=<first>-<last>``.
+    A layer takes part only once the later ones amount to half its size, so the cost of writing follows the changes
+    and not the table. Null is a key like any other.
 
-    Files are sorted by key. Put a key column that follows time first, and lookups skip the older data.
+    Files are sorted by key, so a lookup of a few values of the first key column skips most of them.
     """
 
     def __init__(
@@ -148,21 +169,20 @@ class KeyedTable:
         self._compact_after = compact_after
 
     def exists(self) -> bool:
-        return bool(self._versions("changes"))
+        return bool(self._versions())
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``rows`` as ``version``, by default the next, and return them as stored.
 
         A version that is already stored stays as it is.
         """
-        versions = self._versions("changes")
+        versions = self._versions()
         if version is None:
             version = versions[-1] + 1 if versions else 0
         self._schema = self._schema or rows.schema
         if _is_next(version, versions, self.folder):
             self._write("changes", version, rows)
-            if len(self._layers()) > self._compact_after:
-                self._write("snapshots", version, self.read())
+            self._compact()
         return _reader(self.spark, self._schema).parquet(self._path("changes", version))
 
     def merge(
@@ -183,52 +203,63 @@ class KeyedTable:
         layers = self._layers()
         if not layers:
             return _unwritten(self.spark, self.folder, self._schema)
-        base = select_keys(_reader(self.spark, self._schema).parquet(layers[0]))
-        if len(layers) == 1:
-            return base
-        reader = self.spark.read.schema(base.schema).option("basePath", f"{self.folder}/changes")
-        changes = select_keys(reader.parquet(*layers[1:]))
-        newest = changes.withColumn("_newest", F.max("version").over(Window.partitionBy(*self.keys)))
-        replacements = newest.where(F.col("version") == F.col("_newest")).select(*base.columns)
-        return self._join_keys(base, changes, "left_anti").unionByName(replacements)
+        return self._overlay(layers, select_keys)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``."""
-        in_span = self._key_span(wanted)
-        return self.read(lambda rows: self._join_keys(rows.where(in_span), wanted, "left_semi"))
+    def lookup(self, wanted: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that match ``wanted`` in all key columns, or in the given first ones."""
+        near = key_filter(wanted, self.keys[0])
+        return self.read(lambda rows: _join_keys(rows.where(near), wanted, keys or self.keys, "left_semi"))
 
     def superseded(self) -> list[str]:
         """The folders that the current rows no longer depend on, for housekeeping to remove."""
-        newest = [self._path("changes", version) for version in self._versions("changes")[-1:]]
-        needed = {*self._layers(), *newest}
-        stored = [self._path(kind, version) for kind in ("snapshots", "changes") for version in self._versions(kind)]
-        return [path for path in stored if path not in needed]
-
-    def _key_span(self, wanted: DataFrame) -> Column:
-        """A filter on the first key column that Parquet can check against its statistics."""
-        leading = F.col(self.keys[0])
-        least, greatest = wanted.agg(F.min(leading), F.max(leading)).first()
-        return leading.isNull() | leading.between(least, greatest)
-
-    def _join_keys(self, rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
-        keys = other.select(*(F.col(key).alias(f"_{key}") for key in self.keys)).distinct()
-        return rows.join(keys, all_of(F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys), how)
-
-    def _path(self, kind: str, version: int) -> str:
+        needed = {*self._layers(), *self._stored("changes")[-1:]}
+        return [layer.path for layer in self._stored("snapshots") + self._stored("changes") if layer not in needed]
+
+    def _overlay(self, layers: list[_Layer], select_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        base = select_keys(_reader(self.spark, self._schema).parquet(layers[0].path))
+        if len(layers) == 1:
+            return base
+        version = F.regexp_extract("_metadata.file_path", "([0-9]+)/[^/]+$", 1).cast("long")
+        later = self.spark.read.schema(base.schema).parquet(*(layer.path for layer in layers[1:]))
+        changes = select_keys(later.withColumn("_version", version))
+        newest = changes.withColumn("_newest", F.max("_version").over(Window.partitionBy(*self.keys)))
+        replacements = newest.where(F.col("_version") == F.col("_newest")).select(*base.columns)
+        return _join_keys(base, changes, self.keys, "left_anti").unionByName(replacements)
+
+    def _compact(self) -> None:
+        layers = self._layers()
+        if len(layers) <= self._compact_after:
+            return
+        sizes = [folders.size(self.spark, layer.path) for layer in layers]
+        outgrown = (place for place, size in enumerate(sizes[:-1]) if 2 * sum(sizes[place + 1 :]) >= size)
+        merged = layers[next(outgrown, len(layers) - 2) :]
+        rows = self._overlay(merged, lambda rows: rows).repartitionByRange(*self.keys)
+        self._write("snapshots", f"{merged[0].first}-{merged[-1].last}", rows)
+
+    def _path(self, kind: str, version: int | str) -> str:
         return f"{self.folder}/{kind}/version={version}"
 
-    def _versions(self, kind: str) -> list[int]:
-        return sorted(map(int, _published(self.spark, f"{self.folder}/{kind}", "version=")))
+    def _stored(self, kind: str) -> list[_Layer]:
+        spans = {name: name.split("-") for name in _published(self.spark, f"{self.folder}/{kind}", "version=")}
+        return sorted(_Layer(int(span[0]), int(span[-1]), self._path(kind, name)) for name, span in spans.items())
+
+    def _versions(self) -> list[int]:
+        return [layer.last for layer in self._stored("changes")]
 
-    def _layers(self) -> list[str]:
-        """The folder of the last full copy, followed by those of the later changes."""
-        snapshot = self._versions("snapshots")[-1:]
-        later = [version for version in self._versions("changes") if not snapshot or version > snapshot[0]]
-        return [
-            *(self._path("snapshots", version) for version in snapshot),
-            *(self._path("changes", version) for version in later),
-        ]
+    def _layers(self) -> list[_Layer]:
+        """The fewest folders that hold all versions, oldest first."""
+        layers: list[_Layer] = []
+        stored = self._stored("snapshots") + self._stored("changes")
+        for layer in sorted(stored, key=lambda layer: (layer.first, -layer.last)):
+            if not layers or layer.first > layers[-1].last:
+                layers.append(layer)
+        return layers
 
-    def _write(self, kind: str, version: int, rows: DataFrame) -> None:
+    def _write(self, kind: str, version: int | str, rows: DataFrame) -> None:
         writer = rows.sortWithinPartitions(*self.keys).write
         _publish(self.spark, f"{self.folder}/{kind}", f"version={version}", writer.parquet)
+
+
+def _join_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    values = other.select(*(F.col(key).alias(f"_{key}") for key in keys)).distinct()
+    return rows.join(values, all_of(F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys), how)

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import shutil
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from clerkwork.runtime import folders
 from clerkwork.sinks.outbox import Outbox
 from clerkwork.sinks.tables import HistoryTable, KeyedTable, RunStore
 from clerkwork.sources.catalog import SchemaMismatch, read_table
 from tests.support.compare import assert_rows
-from tests.support.faults import crash_before_publishing
+from tests.support.faults import SimulatedCrash, crash_before_publishing
 
 SCHEMA = "key STRING, value BIGINT"
 
@@ -36,6 +38,21 @@ def test_a_run_is_appended_whole_and_once(spark, tmp_path, rows):
     assert_rows(spark.read.parquet(str(tmp_path)), [("a", 1, 1), ("a", 1, 1), ("b", 2, 2)])
 
 
+def test_a_folder_that_moves_file_by_file_never_shows_in_part(spark, tmp_path, monkeypatch):
+    def move_one_file(spark, source: str, target: str) -> None:
+        Path(target).mkdir()
+        shutil.copy(min(Path(source).glob("*.parquet")), target)
+        raise SimulatedCrash
+
+    table, rows = HistoryTable(spark, str(tmp_path), "id BIGINT"), spark.range(4, numPartitions=4)
+    with monkeypatch.context() as patch, pytest.raises(SimulatedCrash):
+        patch.setattr(folders, "rename", move_one_file)
+        table.append(rows, 1)
+    assert_rows(table.read(), [])
+    table.append(rows, 1)
+    assert_rows(table.read(), rows.collect())
+
+
 def test_runs_are_published_in_order(spark, tmp_path, rows):
     store = RunStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
