@@ -52,6 +52,9 @@ class AuditRules:
             & (F.abs(total_change()) > self.tolerance)
         )
 
+    def fired(self) -> Column:
+        return self.stage_regressed() | self.charges_changed()
+
     def could_regress(self) -> Column:
         """Whether a single image could be half of a stage regression. Others need not be shuffled."""
         return F.when(is_old_image(), self.is_finished("stage")).otherwise(is_code("stage", self.shipping_stages))
@@ -100,6 +103,11 @@ def detect_charge_change(images: DataFrame, rules: AuditRules = STANDARD_RULES)
     )
 
 
+def suspicious_updates(images: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
+    """The keys of the updates that trip a rule. Only keys and rule columns are read and shuffled."""
+    return pair_images(images.where(rules.could_fire()), RULE_COLUMNS).where(rules.fired()).select(*UPDATE_KEY)
+
+
 def flag_updates(updates: DataFrame, rules: AuditRules = STANDARD_RULES) -> DataFrame:
     """One row per update and ``rule`` that it trips."""
     fired = F.array(F.when(rules.stage_regressed(), STAGE_RULE), F.when(rules.charges_changed(), CHARGE_RULE))

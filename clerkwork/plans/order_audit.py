@@ -7,15 +7,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from clerkwork.functions.dates import run_number
+from clerkwork.functions.dates import run_number, run_time
 from clerkwork.operators.orders.audit import (
     STANDARD_RULES,
     AuditRules,
     alerts_of_audit,
     audit_rows,
     project_order_image,
+    suspicious_updates,
 )
-from clerkwork.operators.orders.pairing import pair_images
+from clerkwork.operators.orders.pairing import UPDATE_KEY, images_of, pair_images
+from clerkwork.runtime.scratch import materialize, scratch_scope
 from clerkwork.sinks.outbox import Outbox
 from clerkwork.sinks.tables import HistoryTable
 
@@ -30,12 +32,21 @@ def audit_order_changes(
     rules: AuditRules = STANDARD_RULES,
     columns: Sequence[str] | None = None,
 ) -> None:
-    """Audit a batch of captured images. A retry with the same ``run_ts`` adds nothing twice.
+    """Audit the updates that ``audit`` does not hold yet. Neither a retry nor a later run adds anything twice.
 
     The audit rows keep every order column unless ``columns`` narrows them, for example to leave out the
     card details.
     """
-    run_id = run_number(run_ts)
-    updates = pair_images(project_order_image(images.where(rules.could_fire()), columns))
-    audit.append(audit_rows(updates, rules), run_id)
-    outbox.post(alerts_of_audit(audit.read(run_id)), ORDER_AUDIT_JOB, run_ts)
+
+    def post_alerts(run_id: int) -> None:
+        outbox.post(alerts_of_audit(audit.read(run_id)), ORDER_AUDIT_JOB, run_time(run_id))
+
+    due = suspicious_updates(images, rules)
+    if earlier_runs := audit.run_ids():
+        # The run before may have stopped between its audit rows and its alerts.
+        post_alerts(int(earlier_runs[-1]))
+        due = due.join(audit.read(), UPDATE_KEY, "left_anti")
+    with scratch_scope():
+        updates = pair_images(images_of(project_order_image(images, columns), materialize(due)))
+        audit.append(audit_rows(updates, rules), run_number(run_ts))
+    post_alerts(run_number(run_ts))

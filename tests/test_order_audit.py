@@ -55,6 +55,16 @@ def test_every_firing_keeps_both_images_once_despite_a_crash(spark, tmp_path, im
     assert_rows(outbox.read().select("kind", "message"), [("stage", "for order 0.00"), ("stage", "for order 1.00")])
 
 
+def test_later_runs_over_a_growing_table_add_nothing_twice_and_lose_no_alert(spark, tmp_path, images):
+    audit, outbox = HistoryTable(spark, f"{tmp_path}/audit"), Outbox(spark, f"{tmp_path}/outbox")
+    with crash_before_publishing("order_audit-20240315060000"):
+        audit_order_changes(images.where("order_number = 0 OR image = 'deleted'"), audit, outbox, RUN_TS)
+    for day in (16, 17):
+        audit_order_changes(images, audit, outbox, RUN_TS.replace(day=day))
+    assert_rows(audit.read().select("order_number", "rule"), FINDINGS * 2)
+    assert_rows(outbox.read().selectExpr("order_number", "day(created_at)"), [(0.0, 15), (1.0, 16)])
+
+
 def test_card_details_can_be_kept_out_of_the_audit(spark, tmp_path, images):
     audit = HistoryTable(spark, f"{tmp_path}/audit")
     audit_order_changes(images, audit, Outbox(spark, f"{tmp_path}/outbox"), RUN_TS, columns=["bt_id", "stage"])
