@@ -17,18 +17,33 @@ _DATASET_PREFIX = "^(?:[a-z]+_){3}"
 _NAME_PARTS = ["source", "market_desc", "tablename"]
 
 
-def file_attributes(files: DataFrame, ledger: DataFrame) -> DataFrame:
+def _dataset_prefix() -> Column:
+    return F.regexp_extract("file_name", _DATASET_PREFIX, 0)
+
+
+def ledger_datasets(ledger: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """For each ``prefix`` of the ledger's names, the least ``dataset_id`` and the greatest ``job_id``.
+
+    Given an ``earlier`` result, only the later jobs are read; job ids grow with time.
+    """
+    if earlier is not None and (seen := earlier.agg(F.max("job_id")).first()[0]) is not None:
+        ledger = ledger.where(F.col("job_id") > seen)
+    rows = ledger.select(_dataset_prefix().alias("prefix"), "dataset_id", "job_id")
+    by_prefix = (rows if earlier is None else rows.union(earlier)).groupBy("prefix")
+    return by_prefix.agg(F.min("dataset_id").alias("dataset_id"), F.max("job_id").alias("job_id"))
+
+
+def file_attributes(files: DataFrame, datasets: DataFrame) -> DataFrame:
     """Add what each ``file_name`` tells: whether it ``parsed``, its three parts, its date and its dataset.
 
-    The ``dataset_id`` is the least one under which the ledger has any name with the same three parts.
+    The ``dataset_id`` is the one that ``ledger_datasets`` has for the same three parts.
     """
-    prefix = F.regexp_extract("file_name", _DATASET_PREFIX, 0)
     day = compact_date(F.regexp_extract("file_name", _DATASET_PREFIX + "([0-9]{8})", 1))
     parsed = F.col("source_file_date").isNotNull()
-    named = files.withColumn("source_file_date", day).withColumn("_prefix", F.when(parsed, prefix))
-    datasets = ledger.groupBy(prefix.alias("_prefix")).agg(F.min("dataset_id").alias("dataset_id"))
+    named = files.withColumn("source_file_date", day).withColumn("_prefix", F.when(parsed, _dataset_prefix()))
+    known = datasets.select(F.col("prefix").alias("_prefix"), "dataset_id")
     parts = [F.split("_prefix", "_")[index].alias(name) for index, name in enumerate(_NAME_PARTS)]
-    return skew_join(named, datasets, ["_prefix"], "left").select(
+    return skew_join(named, known, ["_prefix"], "left").select(
         *files.columns, parsed.alias("parsed"), *parts, "source_file_date", "dataset_id"
     )
 

@@ -34,10 +34,15 @@ def describe_files(files: DataFrame, lookback: Lookback) -> DataFrame:
     )
 
 
+def recent_loads(ledger: DataFrame, lookback: Lookback) -> DataFrame:
+    """The ``file_name`` of each load in the look-back. The cutoff reaches the ledger's scan."""
+    return loads(ledger).where(F.col("file_date") >= lookback.cutoff).select("file_name")
+
+
 def except_known_stems(manifest: DataFrame, ledger: DataFrame, lookback: Lookback) -> DataFrame:
-    """The stems with a file in the look-back but no load in it. The cutoff reaches the ledger's scan."""
+    """The stems with a file in the look-back but no load in it."""
     recent = manifest.where("in_lookback").select("stem", F.lit(False).alias("known"))
-    known = loads(ledger).where(F.col("file_date") >= lookback.cutoff).select(file_stem("file_name"), F.lit(True))
+    known = recent_loads(ledger, lookback).select(file_stem("file_name"), F.lit(True))
     stems = recent.union(known).groupBy("stem").agg(F.bool_or("known").alias("known"))
     return stems.where(~F.col("known")).select("stem")
 
@@ -69,6 +74,17 @@ def plan_published(files: DataFrame, lookback_days: int) -> DataFrame:
     return files.withColumn("file_date", file_date("file_name")).withColumn("outcome", outcome)
 
 
+def skip_names(planned: DataFrame, names: DataFrame) -> DataFrame:
+    """Change the planned outcome of each of the distinct ``names`` to skipped."""
+    marked = planned.join(names.select("file_name", F.lit(SKIPPED).alias("_outcome")), "file_name", "left")
+    return marked.withColumn("outcome", F.coalesce("_outcome", "outcome")).drop("_outcome")
+
+
+def drop_unwanted_content(planned: DataFrame) -> DataFrame:
+    """Keep ``content`` only for the files that are planned to land."""
+    return planned.withColumn("content", F.when(F.col("outcome") == LANDED, F.col("content")))
+
+
 def settle_outcomes(planned: DataFrame) -> DataFrame:
     """Correct the planned outcomes by the errors met in landing. Only landed files keep a ``size_bytes``."""
     landed = F.col("outcome") == LANDED

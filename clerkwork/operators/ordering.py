@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clerkwork.runtime.scratch import materialize
@@ -17,14 +17,20 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     Each range partition numbers its own rows. Only one row count per partition is collected, to work out
     where its numbers begin.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    # Range boundaries may differ between evaluations, so the partitioning is pinned before it is counted.
-    placed = materialize(
-        ranged.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    sizes = dict(placed.groupBy("_part").count().collect())
+    return _number_leading(df.repartitionByRange(*order).sortWithinPartitions(*order), F.lit(True), name)
+
+
+def number_where(df: DataFrame, counts: Column, name: str) -> DataFrame:
+    """Store ``df`` and number the rows for which ``counts`` holds from 1, without gaps, order or shuffle."""
+    return _number_leading(df.sortWithinPartitions(counts.desc()), counts, name)
+
+
+def _number_leading(df: DataFrame, counts: Column, name: str) -> DataFrame:
+    # Partitions may differ between evaluations, so they are pinned before they are counted.
+    placed = materialize(df.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    sizes = dict(placed.where(counts).groupBy("_part").count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     # The lower 33 bits of the id count the rows within a partition.
     within_part = F.col("_id").bitwiseAND(2**33 - 1)
     position = F.get(F.lit(list(starts)), "_part") + within_part
-    return placed.withColumn(name, position).drop("_part", "_id")
+    return placed.withColumn(name, F.when(counts, position)).drop("_part", "_id")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, fields
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,10 @@ from clerkwork.operators.frames import empty_frame
 from clerkwork.operators.ingest import selection
 from clerkwork.operators.ingest.ledger import build_ingest_ledger, closing_events, interrupted_jobs
 from clerkwork.operators.ingest.lookback import LOOKBACK_DAYS, Lookback
-from clerkwork.operators.ingest.reports import file_attributes
+from clerkwork.operators.ingest.reports import file_attributes, ledger_datasets
+from clerkwork.operators.ordering import number_where
 from clerkwork.runtime.lock import exclusive_run
-from clerkwork.runtime.scratch import materialize, scratch_scope
+from clerkwork.runtime.scratch import materialize, scratch_folder, scratch_scope
 from clerkwork.runtime.tasks import run_together, spread
 from clerkwork.sinks.files import sink_land_files
 from clerkwork.sinks.outbox import Outbox
@@ -27,7 +28,7 @@ FILE_INGEST_JOB = "file_ingest"
 
 
 def stage_files(spark: SparkSession, feed: FileFeed, lookback: Lookback, staging_folder: str) -> DataFrame:
-    """Fetch the look-back's months into the staging area, and return one row per file, failed ones included.
+    """Fetch the look-back's months into a lasting staging area, and return one row per file, failed ones included.
 
     The area is a Parquet table, which takes any file name and does not suffer from small files. What an
     earlier pull has staged is not fetched again; what it failed to get is.
@@ -35,7 +36,8 @@ def stage_files(spark: SparkSession, feed: FileFeed, lookback: Lookback, staging
     area = HistoryTable(spark, staging_folder, FETCHED_SCHEMA)
     is_staged = lookback.covers_listing() & F.col("error").isNull()
     pull = f"{datetime.now():%Y%m%d-%H%M%S-%f}"
-    area.append(feed.fetch(lookback, skip=area.read().where(is_staged).select("file_name")), pull)
+    fetched = feed.fetch(lookback, skip=area.read().where(is_staged))
+    area.append(fetched.dropna(how="all", subset=["content", "error"]), pull)
     return area.read().where(is_staged).union(area.read(pull).where(F.col("error").isNotNull()))
 
 
@@ -49,15 +51,15 @@ def preview_ingest(spark: SparkSession, feed: FileFeed, ledger: Ledger, lookback
 
 def land_planned(planned: DataFrame, target_folder: str) -> DataFrame:
     """Land the files planned to land, in one pass. Returns all rows, without content, with their real outcomes."""
-    content_to_land = F.when(F.col("outcome") == selection.LANDED, F.col("content"))
-    return selection.settle_outcomes(sink_land_files(planned.withColumn("content", content_to_land), target_folder))
+    return selection.settle_outcomes(sink_land_files(selection.drop_unwanted_content(planned), target_folder))
 
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What one run did: a row per new or badly named file, the ledger rows it added, and a one-row summary."""
+    """What one run did: the new or badly named files, all others, the ledger rows it added, and a one-row summary."""
 
     outcomes: DataFrame
+    discarded: DataFrame
     events: DataFrame
     summary: DataFrame
 
@@ -66,7 +68,8 @@ class FileIngest:
     """Lands files from ``feed`` in the flat ``target_folder``.
 
     ``work_folder`` holds the lock, the staging area and the reports of all runs. Only one run or recovery
-    at a time can use it.
+    at a time can use it. A run removes what it has staged. Of the ledger it reads the loads of the look-back and
+    the jobs since the run before, so its cost does not grow with history.
     """
 
     def __init__(
@@ -109,28 +112,46 @@ class FileIngest:
     def _land_and_report(self, run_ts: datetime, lookback: Lookback) -> None:
         started_at = datetime.now()
         ledger = self.ledger.read()
-        staged = stage_files(self.spark, self.feed, lookback, f"{self.work_folder}/staging")
-        manifest = selection.describe_files(staged, lookback)
-        # Once stored, the new stems have a known size, and few of them are joined without moving any content.
-        new_stems = materialize(selection.except_known_stems(manifest, ledger, lookback))
-        outcomes = land_planned(spread(selection.plan_ingest(manifest, new_stems), staged), self.target_folder)
-
-        last_job = ledger.agg(F.max("job_id")).first()[0] or 0
-        attempted = F.col("outcome").isin(selection.LANDED, selection.FAILED)
-        job_id = F.when(attempted, last_job + 1 + F.monotonically_increasing_id())
-        outcomes = materialize(outcomes.withColumn("job_id", job_id))
+        outcomes, datasets = run_together(
+            self.spark, [lambda: self._land(ledger, lookback), lambda: materialize(self._datasets(ledger))]
+        )
+        last_job = datasets.agg(F.max("job_id")).first()[0] or 0
+        outcomes = outcomes.withColumn("job_id", F.col("attempt") + last_job).drop("attempt")
 
         clock = {"started_at": wall_time(started_at), "finished_at": wall_time(datetime.now())}
         report = {
             "outcomes": outcomes.where(F.col("outcome") != selection.SKIPPED),
-            "events": build_ingest_ledger(file_attributes(outcomes.where(attempted), ledger), run_ts),
+            "discarded": outcomes.where(F.col("outcome") == selection.SKIPPED).select("file_name", "file_date"),
+            "events": build_ingest_ledger(file_attributes(outcomes.dropna(subset="job_id"), datasets), run_ts),
             "summary": selection.summarize_run(outcomes).withColumns(clock),
+            "datasets": datasets,
         }
         self._runs.publish(run_number(run_ts), report)
 
+    def _land(self, ledger: DataFrame, lookback: Lookback) -> DataFrame:
+        """The stored outcome of every staged file. Those that landed or failed are numbered in ``attempt``."""
+        pull = f"{scratch_folder(self.spark, 'pull', parent=f'{self.work_folder}/staging')}/files"
+        self.feed.fetch(lookback, skip=selection.recent_loads(ledger, lookback)).write.parquet(pull)
+        staged = self.spark.read.schema(FETCHED_SCHEMA).parquet(pull)
+        manifest = selection.describe_files(staged, lookback)
+        # Once stored, the new stems have a known size, and few of them are joined without moving any content.
+        planned = selection.plan_ingest(manifest, materialize(selection.except_known_stems(manifest, ledger, lookback)))
+
+        # A stem is new again once its loads have left the look-back, but what has landed must not land again.
+        since = run_number(datetime.combine(lookback.months[-1], time()))
+        if any(run_id >= since for run_id in self._runs.run_ids()):
+            landed = self._runs.history("outcomes", since).where(F.col("outcome") == selection.LANDED)
+            planned = selection.skip_names(planned, landed.select("file_name").distinct())
+
+        outcomes = land_planned(spread(planned, staged), self.target_folder)
+        return number_where(outcomes, F.col("outcome").isin(selection.LANDED, selection.FAILED), "attempt")
+
+    def _datasets(self, ledger: DataFrame) -> DataFrame:
+        return ledger_datasets(ledger, self._runs.table("datasets") if self._runs.run_ids() else None)
+
     def _announce(self, run_id: int) -> IngestReport:
         """Pass a stored report on to the ledger and the outbox, which both ignore what they already have."""
-        report = IngestReport(*(self._runs.table(name, run_id) for name in ("outcomes", "events", "summary")))
+        report = IngestReport(*(self._runs.table(table.name, run_id) for table in fields(IngestReport)))
         alerts = selection.run_alerts(report.outcomes, report.summary)
         run_together(
             self.spark,

@@ -11,6 +11,7 @@ from clerkwork.operators.ingest.lookback import Lookback
 RUN_TS = datetime(2024, 3, 15, 6, 0)
 LAST_FULL_DAY = RUN_TS.date() - timedelta(days=1)
 LOOKBACK = Lookback(RUN_TS.date())
+PULL_DATES = (date(2024, 3, 8), date(2024, 3, 15), date(2024, 4, 5))
 
 # The postal service is known to match member 22218 wrongly.
 MOVE_RULES = MoveRules(export_date=date(2024, 1, 15), excluded_ids=["22218"])

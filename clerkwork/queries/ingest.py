@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.functions.dates import wall_time
 from clerkwork.operators.ingest import ledger, lookback, reports
 from clerkwork.operators.orders.audit import detect_stage_regression, stage_alerts
 from clerkwork.plans.file_ingest import FileIngest, preview_ingest, recover_ledger, stage_files
 from clerkwork.plans.order_audit import ORDER_AUDIT_JOB
-from clerkwork.queries.closing import LOOKBACK, RUN_TS
+from clerkwork.queries.closing import LOOKBACK, PULL_DATES, RUN_TS
 from clerkwork.runtime.scratch import scratch_folder
 from clerkwork.runtime.tasks import run_together
 from clerkwork.sinks.outbox import Outbox
@@ -50,6 +54,17 @@ def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("file_name", "stem", "file_date", "outcome", "size_bytes")
 
 
+def ingest_staging_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each staged file in three scheduled pulls, each of what was published before its day."""
+    listing, job, runs = _listing(spark, data_dir), _ingest(spark, data_dir), []
+    for day in PULL_DATES:
+        job.feed = TableFeed(listing.where(F.col("published_at") < wall_time(day)))
+        report = job.run(datetime.combine(day, RUN_TS.time()), LOOKBACK.days)
+        files = report.outcomes.unionByName(report.discarded, allowMissingColumns=True).fillna({"outcome": "discarded"})
+        runs.append(files.select(F.lit(day).alias("run_date"), "file_name", "file_date", "outcome", "size_bytes"))
+    return reduce(DataFrame.union, runs)
+
+
 def ingest_ledger_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The job, phase, file and log events that an ingest run adds to the ledger."""
     events = _ingest(spark, data_dir).run(RUN_TS, LOOKBACK.days).events
@@ -87,7 +102,7 @@ def source_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_name_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Source, market, table, date and dataset of each offered file, from its name."""
     names = _listing(spark, data_dir).select("file_name").distinct()
-    return reports.file_attributes(names, _events(spark, data_dir))
+    return reports.file_attributes(names, reports.ledger_datasets(_events(spark, data_dir)))
 
 
 def ingest_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,6 +34,37 @@ _OUTCOMES = f"""{STAGED}, new_stems AS (
 
 INCREMENTAL_FILE_INGEST = f"WITH {_OUTCOMES} SELECT * FROM outcomes"
 
+
+def _pull(run_date: str, earlier: str) -> str:
+    """The rows of the ``earlier`` pulls, and those of one more."""
+    day, cutoff = f"DATE '{run_date}'", f"DATE '{run_date}' - 60"
+    return f"""
+    WITH staged AS (
+        SELECT * FROM offered WHERE well_named AND published_at < {day} AND source_month BETWEEN 1 AND 12
+          AND (source_year, source_month) >= (year({cutoff}), month({cutoff}))
+          AND (source_year, source_month) <= (year({day}), month({day}))
+    ), landed AS (
+        SELECT file_name, file_date, split_part(file_name, '.', 1) FROM {earlier} WHERE outcome = 'landed'
+    ), new_stems AS (
+        SELECT stem FROM staged WHERE file_date >= {cutoff}
+        EXCEPT SELECT stem FROM (FROM loads UNION ALL FROM landed) WHERE file_date >= {cutoff}
+    )
+    SELECT {day} AS run_date, file_name, file_date,
+           CASE WHEN file_date IS NULL THEN 'bad_name'
+                WHEN stem NOT IN (FROM new_stems) OR file_name IN (SELECT file_name FROM landed) THEN 'discarded'
+                WHEN content IS NULL THEN 'failed' ELSE 'landed' END AS outcome,
+           if(outcome = 'landed', octet_length(content), NULL) AS size_bytes
+    FROM staged UNION ALL BY NAME FROM {earlier}"""
+
+
+INGEST_STAGING_ROTATION = f"""
+WITH {OFFERED},
+no_pull AS (SELECT file_name, file_date, '' AS outcome FROM offered WHERE false),
+one_pull AS MATERIALIZED ({_pull("2024-03-08", "no_pull")}),
+two_pulls AS MATERIALIZED ({_pull("2024-03-15", "one_pull")})
+FROM ({_pull("2024-04-05", "two_pulls")})
+"""
+
 # The events of a run without their job ids, which are free to choose.
 LEDGER_EVENTS_WITHOUT_IDS = f"""
 WITH {_OUTCOMES}, scripts(outcome, steps) AS (VALUES

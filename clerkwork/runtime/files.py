@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import errno
 import posixpath
 import re
 import uuid
@@ -14,6 +15,12 @@ from pyarrow import fs
 _QUALIFIED_PATH = re.compile(r"(?P<scheme>[a-z0-9]+):(?://(?P<authority>[^/]*))?(?P<path>/.*)?", re.DOTALL)
 # File systems that Hadoop and Arrow know under different names.
 _ARROW_SCHEMES = {"s3a": "s3"}
+_NAME_ERRORS = {errno.EINVAL, errno.EILSEQ, errno.ENAMETOOLONG, errno.EISDIR}
+
+
+def is_name_error(error: OSError) -> bool:
+    """Whether no file can have the name. Other errors, such as a full disk, are the storage's and may pass."""
+    return error.errno in _NAME_ERRORS
 
 
 class FolderFiles:
@@ -33,7 +40,7 @@ class FolderFiles:
 
     def _locate(self, name: str) -> str:
         if "\0" in name or {"", ".", ".."}.intersection(name.split("/")):
-            raise OSError(f"Not a name inside the folder: {name!r}")
+            raise OSError(errno.EINVAL, f"Not a name inside the folder: {name!r}")
         return f"{self._root}/{name}"
 
     def entries(self, folder: str) -> list[fs.FileInfo]:

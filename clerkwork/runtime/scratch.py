@@ -31,9 +31,9 @@ def _shared_folder(spark: SparkSession) -> str:
     return configured or default_folder(spark)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
     """A new shared folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"clerkwork-{label}")
+    folder = TemporaryFolder(spark, parent or _shared_folder(spark), f"clerkwork-{label}")
     scope = _scoped_folders.get()
     if scope is not None:
         scope.append(folder)

@@ -12,7 +12,7 @@ from operator import itemgetter
 
 from pyspark.sql import DataFrame
 
-from clerkwork.runtime.files import FolderFiles
+from clerkwork.runtime.files import FolderFiles, is_name_error
 from clerkwork.runtime.folders import qualify
 from clerkwork.runtime.tasks import Record, map_records
 
@@ -20,8 +20,9 @@ from clerkwork.runtime.tasks import Record, map_records
 def sink_land_files(files: DataFrame, folder: str, name_column: str = "file_name") -> DataFrame:
     """Write each row's ``content`` to ``<folder>/<name>``, and return the rows without it.
 
-    A file that cannot be written has its ``error`` column set and stops no other. One that is already there
-    with the same bytes is left untouched. Rows with null content pass through.
+    A file whose name cannot be used has its ``error`` column set and stops no other. An error of the storage
+    fails the task, so that the file is tried again. A file that is already there with the same bytes is left
+    untouched. Rows with null content pass through.
     """
     root = qualify(files.sparkSession, folder)
 
@@ -34,6 +35,8 @@ def sink_land_files(files: DataFrame, folder: str, name_column: str = "file_name
                     with target.writer(name) as stream:
                         stream.write(content)
             except OSError as error:
+                if not is_name_error(error):
+                    raise
                 record["error"] = str(error)
             yield record
 

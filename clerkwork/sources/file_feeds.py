@@ -22,9 +22,10 @@ FETCHED_SCHEMA = """
 
 class FileFeed(Protocol):
     def fetch(self, lookback: Lookback, skip: DataFrame) -> DataFrame:
-        """One row of ``FETCHED_SCHEMA`` per name listed in the look-back's months, except the names in ``skip``.
+        """One row of ``FETCHED_SCHEMA`` per name listed in the look-back's months.
 
-        A file whose transfer fails has an ``error`` instead of content, and stops no other.
+        A file whose transfer fails has an ``error`` instead of content, and stops no other. The names in ``skip``
+        are listed but not transferred, and have neither.
         """
 
 
@@ -34,6 +35,10 @@ def with_transfer_result(files: DataFrame) -> DataFrame:
     return files.withColumns({"size_bytes": F.octet_length("content").cast("bigint"), "error": failed})
 
 
+def _mark_skipped(listed: DataFrame, skip: DataFrame) -> DataFrame:
+    return listed.join(skip.select("file_name", F.lit(True).alias("skipped")).distinct(), "file_name", "left")
+
+
 @dataclass(frozen=True)
 class TableFeed:
     """Files held in a table with the layout of ``source_files``."""
@@ -42,7 +47,9 @@ class TableFeed:
 
     def fetch(self, lookback: Lookback, skip: DataFrame) -> DataFrame:
         listed = self.files.where(lookback.covers_listing()).select("file_name", *LISTING_MONTH, "content")
-        return with_transfer_result(listed.dropDuplicates(["file_name"]).join(skip, "file_name", "left_anti"))
+        fetched = _mark_skipped(with_transfer_result(listed.dropDuplicates(["file_name"])), skip)
+        transferred = {name: F.when(F.isnull("skipped"), F.col(name)) for name in ("content", "size_bytes", "error")}
+        return fetched.withColumns(transferred).drop("skipped")
 
 
 @dataclass(frozen=True)
@@ -69,22 +76,23 @@ class RemoteFeed:
         def download_all(files: Iterator[Record]) -> Iterator[Record]:
             for file in files:
                 try:
-                    content = download(file["source_year"], file["source_month"], file["file_name"])
-                    file.update(content=content, size_bytes=len(content))
+                    if not file["skipped"]:
+                        content = download(file["source_year"], file["source_month"], file["file_name"])
+                        file.update(content=content, size_bytes=len(content))
                 except Exception as error:
                     file.update(error=f"{type(error).__name__}: {error}")
                 yield file
 
         months = one_task_each(skip.sparkSession, lookback.months, "month")
         listed = map_records(months, list_all, "file_name STRING, source_year INT, source_month INT", ["month"])
-        wanted = latest_per_key(listed, ["file_name"], LISTING_MONTH).join(skip, "file_name", "left_anti")
-        lanes = wanted.repartition(self.connections)
-        return map_records(lanes, download_all, "content BINARY, size_bytes BIGINT, error STRING", rows_per_batch=1)
+        lanes = _mark_skipped(latest_per_key(listed, ["file_name"], LISTING_MONTH), skip).repartition(self.connections)
+        added = "content BINARY, size_bytes BIGINT, error STRING"
+        return map_records(lanes, download_all, added, drops=["skipped"], rows_per_batch=1)
 
 
-def folder_feed(spark: SparkSession, root: str) -> RemoteFeed:
+def folder_feed(spark: SparkSession, root: str, open_folder: Callable[[str], FolderFiles] = FolderFiles) -> RemoteFeed:
     """Files in a shared folder that is laid out as ``<root>/<yyyy>/<MM>/<name>``."""
-    files = FolderFiles(qualify(spark, root))
+    files = open_folder(qualify(spark, root))
 
     def list_month(year: int, month: int) -> list[str]:
         return [entry.base_name for entry in files.entries(f"{year}/{month:02}") if entry.is_file]

@@ -110,6 +110,36 @@ def test_a_file_that_cannot_be_written_is_not_recorded_as_loaded(job):
     assert set(landed_files(job)) == set(LANDED) - {"a_20240101.txt"}
 
 
+def test_an_outage_of_the_target_stops_the_run_and_a_retry_lands_everything(job, tmp_path):
+    target, job.target_folder = job.target_folder, f"{tmp_path}/not a folder"
+    Path(job.target_folder).touch()
+    with pytest.raises(Exception, match="not a folder"):
+        job.run(RUN_TS)
+    job.target_folder = target
+    job.run(RUN_TS)
+    assert_each_file_loaded_once(job)
+
+
+def test_jobs_are_numbered_without_gaps_and_nothing_stays_staged(job):
+    for run_ts in (RUN_TS, NEXT_RUN_TS):
+        job.run(run_ts)
+        assert list(Path(job.work_folder, "staging").iterdir()) == []
+    assert_rows(job.ledger.read().select("job_id").distinct(), zip(range(1, len(LANDED) + 4)))
+
+
+def test_a_name_lands_once_even_if_its_stem_becomes_new_again(spark, job):
+    def offer(*names: str) -> TableFeed:
+        listed = {"source_year": 2024, "source_month": 3, "published_at": RUN_TS, "content": b"x"}
+        return TableFeed(table(spark, "source_files", [{"file_name": name, **listed} for name in names]))
+
+    job.feed = offer("s.20240102.txt")
+    job.run(RUN_TS)
+    job.feed = offer("s.20240102.txt", "s.20240320.txt")
+    report = job.run(datetime(2024, 3, 21))
+    assert_rows(report.outcomes.select("file_name", "outcome"), [("s.20240320.txt", "landed")])
+    assert_rows(report.discarded.select("file_name"), [("s.20240102.txt",)])
+
+
 def test_a_run_is_refused_while_another_is_active(spark, job):
     with exclusive_run(spark, lock_folder(job.work_folder)), pytest.raises(RunInProgress):
         job.run(RUN_TS)

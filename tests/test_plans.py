@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from clerkwork.operators.ingest.lookback import Lookback
+from clerkwork.operators.ingest.reports import ledger_datasets
 from clerkwork.operators.ingest.selection import describe_files, except_known_stems
 from clerkwork.queries import orders, ranges, workbooks
 from clerkwork.runtime.scratch import materialize
@@ -66,5 +67,14 @@ def test_a_lookup_narrows_every_scan_of_a_keyed_table(spark, tmp_path, plan_of):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     for rows in (spark.range(1000), spark.range(900, 1100)):
         table.upsert(rows)
-    scans = details(plan_of(table.lookup(spark.range(950, 960))), "PushedFilters")
-    assert scans and all("GreaterThanOrEqual(id,950)" in filters for filters in scans)
+    for end, pushed in ((960, "EqualTo(id,950)"), (2000, "GreaterThanOrEqual(id,950)")):
+        scans = details(plan_of(table.lookup(spark.range(950, end))), "PushedFilters")
+        assert scans and all(pushed in filters for filters in scans)
+
+
+def test_only_the_jobs_since_the_last_run_are_read_for_the_datasets(spark, sample_dir, plan_of):
+    ledger = scan_table(spark, sample_dir, "ingest_ledger")
+    middle = ledger.selectExpr("percentile_approx(job_id, 0.5)").first()[0]
+    updated = ledger_datasets(ledger, materialize(ledger_datasets(ledger.where(ledger.job_id <= middle))))
+    assert f"GreaterThan(job_id,{middle})" in plan_of(updated)
+    assert sorted(updated.collect(), key=str) == sorted(ledger_datasets(ledger).collect(), key=str)
