@@ -27,16 +27,17 @@ from clerkwork.sources.object_stores import FolderStore, ObjectStore, TableStore
 from clerkwork.sources.quote_providers import TableProvider
 from clerkwork.streaming.addresses import AddressChangeStream, MoveIntakeStream
 from clerkwork.streaming.ingest import FileIngestStream, JobStatusStream, LoadedRangesStream
-from clerkwork.streaming.job import StreamJob, stream_table
+from clerkwork.streaming.job import StreamJob, stream_table, ticks
 from clerkwork.streaming.orders import DailyCountStream, OrderAuditStream
 from clerkwork.streaming.quotes import LastQuoteStream
-from clerkwork.streaming.workbooks import WorkbookArrivalStream
+from clerkwork.streaming.workbooks import WorkbookArrivalStream, WorkbookFolderStream
 
 QUERIES = {name: function for area in AREAS for name, function in queries_of(area).items()}
 STREAMS = [
     "order-audit",
     "order-counts",
     "workbooks",
+    "watch-store",
     "files",
     "job-status",
     "loaded-ranges",
@@ -115,7 +116,8 @@ def fetch_quotes(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that appear in its feed table. A restart carries on where it stopped."""
     job = _stream_job(spark, args)
-    job.start(stream_table(spark, args.data, job.feed), args.every).awaitTermination()
+    source = stream_table(spark, args.data, job.feed) if job.feed else ticks(spark)
+    job.start(source, args.every).awaitTermination()
 
 
 def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
@@ -127,6 +129,8 @@ def _stream_job(spark: SparkSession, args: Namespace) -> StreamJob:
             return DailyCountStream(spark, args.out)
         case "workbooks":
             return WorkbookArrivalStream(WorkbookConverter(spark, _object_store(spark, args), args.out))
+        case "watch-store":
+            return WorkbookFolderStream(WorkbookConverter(spark, _object_store(spark, args), args.out))
         case "files":
             return FileIngestStream(spark, args.out, args.target or f"{args.out}/target")
         case "job-status":
@@ -191,9 +195,9 @@ def build_parser() -> ArgumentParser:
     command = add_command(stream, timed=False)
     command.add_argument("job", choices=STREAMS)
     command.add_argument("--every", help='interval such as "1 minute"; by default stop when the backlog is done')
-    command.add_argument("--store", help="for workbooks, as in convert-workbooks")
+    command.add_argument("--store", help="for workbooks and watch-store, as in convert-workbooks")
     command.add_argument("--target", help="for files: where they land, by default <out>/target")
-    command.add_argument("--export-date", type=datetime.fromisoformat, help="for move-intake, else each arrival")
+    command.add_argument("--export-date", type=datetime.fromisoformat, help="for moves; by default each arrival")
     command.add_argument("--exclude", nargs="+", default=[], metavar="ID", help="for moves: members to leave alone")
 
     add_command(fetch_quotes).add_argument("--since", type=date.fromisoformat, help="first day of the period")

@@ -64,6 +64,14 @@ class WorkbookConverter:
             unannounced = workbooks.join(arrivals.announced_objects(events), OBJECT_KEY, "left_anti")
             return self.convert(self.store.fetch(materialize(unannounced)))
 
+    def convert_changed(self) -> None:
+        """Convert every stored object that has no outcome yet, or was stored again since its outcome."""
+        with scratch_scope():
+            stored, is_first = self.store.listing(), not self.outcomes.exists()
+            changed = materialize(stored if is_first else stored.join(self.outcomes.read(), ROW_ORIGIN, "left_anti"))
+            if is_first or not changed.isEmpty():
+                self.convert(self.store.fetch(changed.select(*OBJECT_KEY)))
+
     def convert(self, objects: DataFrame) -> DataFrame:
         """Convert fetched objects. Each is parsed, cleaned and written in one task, with no shuffle of its rows."""
         sized = objects.withColumn("size_bytes", F.octet_length("content").cast("bigint"))

@@ -30,9 +30,11 @@ def _list_entries(folders: DataFrame, root: str) -> DataFrame:
                     "file_name": entry.base_name,
                     "size_bytes": entry.size,
                     "is_file": entry.is_file,
+                    "modified_at": entry.mtime and entry.mtime.replace(tzinfo=None),
                 }
 
-    return map_records(folders, list_all, "file_name STRING, size_bytes BIGINT, is_file BOOLEAN")
+    added = "file_name STRING, size_bytes BIGINT, is_file BOOLEAN, modified_at TIMESTAMP_NTZ"
+    return map_records(folders, list_all, added)
 
 
 def scan_file_manifest(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
@@ -40,15 +42,19 @@ def scan_file_manifest(spark: SparkSession, root: str, folders: Sequence[str] =
 
     An area too large for one listing is kept as several ``folders`` below the root, listed in parallel.
     """
-    return _list_entries(one_task_each(spark, folders, "path"), root).where("is_file").drop("is_file")
+    return _list_entries(one_task_each(spark, folders, "path"), root).where("is_file").drop("is_file", "modified_at")
 
 
-def walk_files(spark: SparkSession, root: str) -> DataFrame:
-    """Like ``scan_file_manifest``, for the whole tree. The folders of each depth are listed in parallel."""
+def walk_files(spark: SparkSession, root: str, with_times: bool = False) -> DataFrame:
+    """Like ``scan_file_manifest``, for the whole tree. The folders of each depth are listed in parallel.
+
+    ``with_times`` adds ``modified_at``, in UTC.
+    """
     levels = []
     folders = one_task_each(spark, [""], "path")
     while not folders.isEmpty():
         entries = materialize(_list_entries(folders, root))
         levels.append(entries.where("is_file").drop("is_file"))
         folders = spread(entries.where(~F.col("is_file")).select("path"))
-    return reduce(DataFrame.union, levels)
+    files = reduce(DataFrame.union, levels)
+    return files if with_times else files.drop("modified_at")

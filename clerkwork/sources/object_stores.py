@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clerkwork.operators.pruning import key_filter
 from clerkwork.operators.workbooks.arrivals import OBJECT_KEY
-from clerkwork.runtime.files import FolderFiles
+from clerkwork.runtime.files import FolderFiles, is_name_error
 from clerkwork.runtime.folders import qualify
 from clerkwork.runtime.tasks import Record, map_records, spread
 from clerkwork.sources.listing import walk_files
@@ -22,6 +22,10 @@ _OBJECTS_PER_TASK = 2000
 class ObjectStore(Protocol):
     def keys(self) -> DataFrame:
         """``bucket`` and ``object_key`` of every stored object."""
+        return self.listing().select(*OBJECT_KEY)
+
+    def listing(self) -> DataFrame:
+        """The same with ``stored_at``."""
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """Add ``stored_at`` and ``content`` to distinct keys, spread over enough tasks to parse them.
@@ -32,66 +36,55 @@ class ObjectStore(Protocol):
 
 
 @dataclass(frozen=True)
-class TableStore:
-    """Objects in a table with the layout of ``stored_objects``. Each fetch scans the table."""
+class TableStore(ObjectStore):
+    """Objects in a table with the layout of ``stored_objects``.
+
+    Keep its files sorted by ``object_key``, and a fetch of a few objects reads little more than those.
+    """
 
     objects: DataFrame
 
-    def keys(self) -> DataFrame:
-        return self.objects.select(*OBJECT_KEY)
+    def listing(self) -> DataFrame:
+        return self.objects.select(*OBJECT_KEY, "stored_at")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         # An outer join would shuffle the whole store even for a few keys. A semi join can filter it in place.
-        found = self.objects.join(wanted, OBJECT_KEY, "left_semi")
+        found = self.objects.where(key_filter(wanted, "object_key")).join(wanted, OBJECT_KEY, "left_semi")
         missing = wanted.join(found.select(*OBJECT_KEY), OBJECT_KEY, "left_anti")
         return spread(found, self.objects).unionByName(missing, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
-class FolderStore:
-    """Objects as files in a shared folder. The executors list and read them."""
+class FolderStore(ObjectStore):
+    """Objects as files in a shared folder. The executors list them, and read them through ``open_folder``."""
 
     spark: SparkSession
     root: str
+    open_folder: Callable[[str], FolderFiles] = FolderFiles
 
-    def keys(self) -> DataFrame:
-        return _with_object_key(walk_files(self.spark, self.root), F.col("path")).select(*OBJECT_KEY)
+    def listing(self) -> DataFrame:
+        """A path is split at its first slash. Files outside any bucket are not objects."""
+        parts = F.split("path", "/", 2)
+        files = walk_files(self.spark, self.root, with_times=True).where(F.col("path").contains("/"))
+        return files.select(parts[0], F.get(parts, 1), "modified_at").toDF(*OBJECT_KEY, "stored_at")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        root = qualify(self.spark, self.root)
+        """An outage of the storage fails the fetch; it says nothing about any one object."""
+        root, open_folder = qualify(self.spark, self.root), self.open_folder
 
         def read_all(records: Iterator[Record]) -> Iterator[Record]:
-            files = FolderFiles(root)
+            files = open_folder(root)
             for record in records:
                 name = f"{record['bucket']}/{record['object_key']}"
-                with suppress(OSError):
+                try:
                     if (info := files.info(name)).is_file:
                         record["stored_at"] = info.mtime.replace(tzinfo=None)
                         record["content"] = files.read(name)
+                except OSError as error:
+                    if not (isinstance(error, FileNotFoundError | PermissionError) or is_name_error(error)):
+                        raise
                 yield record
 
         cores = self.spark.sparkContext.defaultParallelism
         lanes = wanted.repartition(max(cores, wanted.count() // _OBJECTS_PER_TASK))
         return map_records(lanes, read_all, "stored_at TIMESTAMP_NTZ, content BINARY", rows_per_batch=1)
-
-    def watch(self, max_files: int = 10_000) -> DataFrame:
-        """A stream of the objects as they appear, for stores that send no arrival events.
-
-        It passes over empty files, names that start with ``_`` or ``.``, and uploads to a known path.
-        """
-        root = qualify(self.spark, self.root)
-        files = (
-            self.spark.readStream.format("binaryFile")
-            .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
-            .load(root)
-        )
-        in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz"))
-        objects = _with_object_key(files, F.substr("path", F.lit(len(root) + 2)))
-        return objects.select(*OBJECT_KEY, in_utc.alias("stored_at"), "content")
-
-
-def _with_object_key(files: DataFrame, path: Column) -> DataFrame:
-    """Split a path below the root at its first slash. Files outside any bucket are not objects."""
-    parts = F.split(path, "/", 2)
-    return files.where(path.contains("/")).withColumns({"bucket": parts[0], "object_key": F.get(parts, 1)})

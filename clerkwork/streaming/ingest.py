@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clerkwork.operators.ingest.ledger import EVENT_KEY, job_status, loaded_days
 from clerkwork.operators.ingest.lookback import LOOKBACK_DAYS
-from clerkwork.operators.ingest.selection import plan_published
+from clerkwork.operators.ingest.selection import drop_unwanted_content, plan_published
 from clerkwork.plans.file_ingest import land_planned
 from clerkwork.plans.range_store import RangeStore
 from clerkwork.sinks.tables import HistoryTable, KeyedTable
@@ -15,31 +15,27 @@ from clerkwork.streaming.job import StreamJob, first_arrivals
 
 
 class FileIngestStream(StreamJob):
-    """Lands each published name once in ``target_folder``, and records every name in ``outcomes``."""
+    """Lands each published name once in ``target_folder``, and records every name in ``outcomes``.
+
+    An error of the storage stops the stream before it records anything, so a restart lands those files.
+    """
 
     feed = "source_files"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        target_folder: str,
-        lookback_days: int = LOOKBACK_DAYS,
-        horizon: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, target_folder: str, lookback_days: int = LOOKBACK_DAYS):
         super().__init__(spark, folder)
         self.target_folder = target_folder
         self.lookback_days = lookback_days
-        self.horizon = horizon
         self.outcomes = HistoryTable(spark, f"{folder}/outcomes")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        files = stream.select("file_name", "published_at", "content")
-        return first_arrivals(files, ["file_name"], "published_at", self.horizon)
+        """Names are judged first, so that only the bytes that will land are shuffled."""
+        files = with_transfer_result(stream.select("file_name", "published_at", "content"))
+        return first_arrivals(drop_unwanted_content(plan_published(files, self.lookback_days)), ["file_name"])
 
     def condense(self, batch: DataFrame) -> DataFrame:
         """The files land on the way, so that only their outcomes are stored and the contents are written once."""
-        return land_planned(plan_published(with_transfer_result(batch), self.lookback_days), self.target_folder)
+        return land_planned(batch, self.target_folder)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.outcomes.append(batch, batch_id)
@@ -57,7 +53,7 @@ class JobStatusStream(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         events = stream.select(*EVENT_KEY, "process", "file_name", "entity", "event", "event_ts")
-        return job_status(first_arrivals(events, EVENT_KEY, "event_ts"))
+        return job_status(first_arrivals(events, EVENT_KEY))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.status.upsert(batch, batch_id)

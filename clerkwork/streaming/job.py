@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clerkwork.runtime import folders
@@ -54,6 +53,11 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, table), table)
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream of one row per trigger, for a job that looks for its work itself."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def _thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key of each Arrow batch.
 
@@ -70,29 +74,17 @@ def _thin_out_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], time: str, horizon: str | None = None) -> DataFrame:
-    """Each key's first row. Only the keys are kept as state.
-
-    By default they are kept for good, so a row counts however late it is. With a ``horizon`` such as
-    ``"90 days"`` the state stays bounded, and rows that much older than the newest ``time`` are dropped.
-    """
-    stream = _thin_out_copies(stream, keys)
-    if horizon is None:
-        return stream.dropDuplicates(list(keys))
-    timed = stream.withColumn("_event_time", F.col(time).cast("timestamp")).withWatermark("_event_time", horizon)
-    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_event_time")
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row. Only the keys are kept as state, and for good, so a row counts however late it is."""
+    return _thin_out_copies(stream, keys).dropDuplicates(list(keys))
 
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so the session itself is left as it was."""
-    defaults = dict(_STATE_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never merged, and on one machine more than one per core is only overhead.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, defaults[name])
+        spark.conf.set(name, _STATE_DEFAULTS[name])
     try:
         yield
     finally:
@@ -107,8 +99,8 @@ class StreamJob(ABC):
     id, which a table takes only once, or replaces rows by key. Either way each row takes effect exactly once.
     """
 
-    # The table in whose layout the job expects its stream.
-    feed: str
+    # The table in whose layout the job expects its stream; None for a job that runs on ``ticks``.
+    feed: str | None
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators.orders import audit
 from clerkwork.operators.orders.audit import STANDARD_RULES, AuditRules
-from clerkwork.operators.orders.pairing import IMAGE_KEY, UPDATE_KEY, gather_images, is_paired, pack_images
+from clerkwork.operators.orders.pairing import IMAGE_KEY, UPDATE_KEY, gather_images, images_of, is_paired, pack_images
 from clerkwork.operators.orders.summaries import rule_counts
+from clerkwork.runtime.scratch import materialize
 from clerkwork.sinks.outbox import Outbox
 from clerkwork.sinks.tables import HistoryTable, KeyedTable
 from clerkwork.streaming.job import StreamJob, first_arrivals
@@ -71,8 +72,10 @@ class OrderAuditStream(StreamJob):
         return pack_images(audit.project_order_image(stream, self.columns))
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        suspicious = self.rules.stage_regressed() | self.rules.charges_changed()
-        return gather_images(batch).where(suspicious | ~is_paired())
+        """Images are paired on the rule columns. Whole rows are shuffled only if they fire or must wait."""
+        narrow = pack_images(batch.select(*IMAGE_KEY, "row.*"), audit.RULE_COLUMNS)
+        kept = gather_images(narrow).where(self.rules.fired() | ~is_paired()).select(*UPDATE_KEY)
+        return gather_images(images_of(batch, materialize(kept)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self._waiting.complete(batch, batch_id) as updates:
@@ -88,18 +91,15 @@ class DailyCountStream(StreamJob):
 
     feed = "order_images"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, rules: AuditRules = STANDARD_RULES, horizon: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, rules: AuditRules = STANDARD_RULES):
         super().__init__(spark, folder)
         self.rules = rules
-        self.horizon = horizon
         self.counts = KeyedTable(spark, f"{folder}/counts", _COUNT_KEY)
         self._waiting = WaitingRoom(spark, f"{folder}/waiting")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         images = audit.project_order_image(stream, ["source_system"])
-        return first_arrivals(images, IMAGE_KEY, "changed_at", self.horizon)
+        return first_arrivals(images, IMAGE_KEY)
 
     def condense(self, batch: DataFrame) -> DataFrame:
         return gather_images(pack_images(batch))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from clerkwork.plans.workbook_conversion import WorkbookConverter
-from clerkwork.runtime.tasks import spread
 from clerkwork.streaming.job import StreamJob
 
 
@@ -27,9 +26,13 @@ class WorkbookArrivalStream(StreamJob):
 
 
 class WorkbookFolderStream(WorkbookArrivalStream):
-    """Runs a converter on the objects themselves, as ``FolderStore.watch`` streams them."""
+    """Watches a store that sends no events: at each of the ``ticks``, whatever is new or changed is converted.
 
-    feed = "stored_objects"
+    Spark's file source would list the whole store on one machine, and pass over empty files, names that start
+    with ``_`` or ``.``, and uploads to a known path.
+    """
+
+    feed = None
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.converter.convert(spread(batch))
+        self.converter.convert_changed()
