@@ -130,11 +130,11 @@ def in_processing_order(candidates: DataFrame) -> DataFrame:
     return skew_join(candidates, positions, FEED_KEY).select("move_order", *candidates.columns)
 
 
-def _tally_versions(pending: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _tally_versions(pending: DataFrame) -> DataFrame:
     return (
-        pending.groupBy(*keys, *MOVE_FIELDS)
+        pending.groupBy(*FEED_KEY, *MOVE_FIELDS)
         .count()
-        .groupBy(*keys)
+        .groupBy(*FEED_KEY)
         .agg(
             F.sum("count").alias("eligible_rows"),
             F.count("*").alias("versions"),
@@ -143,11 +143,6 @@ def _tally_versions(pending: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _assessment(tallies: DataFrame, rules: MoveRules, moved_at: Column) -> DataFrame:
-    columns = [*FEED_KEY, "purpose", *POSTAL_FIELDS, "eligible_rows", "versions", "move.*", moved_at.alias("moved_at")]
-    return tallies.where(not_updated_since(rules)).select(*columns).withColumnsRenamed(dict(zip(FEED_KEY, ADDRESS_KEY)))
-
-
 def assess_moves(moves: DataFrame, registry: Registry, rules: MoveRules, run_ts: datetime) -> DataFrame:
     """One row per address with eligible feed rows.
 
@@ -157,14 +152,10 @@ def assess_moves(moves: DataFrame, registry: Registry, rules: MoveRules, run_ts:
     """
     if rules.export_date is None:
         raise ValueError("A run over the whole feed needs an export date")
-    tallies = _tally_versions(_pending_for_eligible_members(moves, registry, rules), FEED_KEY)
-    return _assessment(tallies.join(_addresses(registry), FEED_KEY), rules, wall_time(run_ts))
-
-
-def assess_deliveries(moves: DataFrame, registry: Registry, rules: MoveRules) -> DataFrame:
-    """Like ``assess_moves``, but rows received at different times are different moves, each made at its time."""
-    tallies = _tally_versions(_pending_for_eligible_members(moves, registry, rules), [*FEED_KEY, "received_at"])
-    return _assessment(skew_join(tallies, _addresses(registry), FEED_KEY, keys_like=moves), rules, F.col("received_at"))
+    tallies = _tally_versions(_pending_for_eligible_members(moves, registry, rules))
+    unedited = tallies.join(_addresses(registry), FEED_KEY).where(not_updated_since(rules))
+    assessed = unedited.select(*FEED_KEY, "purpose", *POSTAL_FIELDS, "eligible_rows", "versions", "move.*")
+    return assessed.withColumn("moved_at", wall_time(run_ts)).withColumnsRenamed(dict(zip(FEED_KEY, ADDRESS_KEY)))
 
 
 def accepted_moves(assessed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.functions.text import is_blank
 from clerkwork.operators.addresses.eligibility import ADDRESS_KEY, POSTAL_FIELDS, Registry
-from clerkwork.operators.addresses.updates import FEED_USER, members_leaving_company, new_label
+from clerkwork.operators.addresses.updates import FEED_USER, members_leaving_company, new_address, new_label
 from clerkwork.operators.frames import tag_rows
 
 # The archive also takes returned mail, whose remark columns stay empty for a move.
@@ -36,14 +36,8 @@ def _entry(sub_type: str, *pieces: Column | str) -> Column:
     return F.struct(F.lit(sub_type).alias("sub_type"), F.concat(*map(F.lit, pieces)).alias("log_text"))
 
 
-def build_change_log(accepted: DataFrame, registry: Registry) -> DataFrame:
-    """Two log rows per move, for the change and for the archiving, and one per member who loses a company."""
-    old = F.concat("purpose", F.lit(", "), "full_address")
-    per_move = F.array(_entry("Change", old, " -> ", new_label()), _entry("Delete", "Nixie, ", old))
-    per_member = F.array(_entry("Change", "Name.Company: ", F.col("company"), " -> "))
-    had_company = detect_company_change(accepted, registry)
-    moves = accepted.select("id", "moved_at", F.inline(per_move))
-    return moves.union(had_company.select("id", "moved_at", F.inline(per_member))).select(
+def _log(rows: DataFrame, *entries: Column) -> DataFrame:
+    return rows.select("id", "moved_at", F.inline(F.array(*entries))).select(
         F.col("moved_at").alias("date_time"),
         F.lit("Change").alias("log_type"),
         "sub_type",
@@ -51,3 +45,40 @@ def build_change_log(accepted: DataFrame, registry: Registry) -> DataFrame:
         "id",
         "log_text",
     )
+
+
+def _log_moves(moves: DataFrame, destination: Column) -> DataFrame:
+    old = F.concat("purpose", F.lit(", "), "full_address")
+    return _log(moves, _entry("Change", old, " -> ", destination), _entry("Delete", "Nixie, ", old))
+
+
+def _log_companies(members: DataFrame, old: Column | str, new: Column | str) -> DataFrame:
+    return _log(members, _entry("Change", "Name.Company: ", old, " -> ", new))
+
+
+def build_change_log(accepted: DataFrame, registry: Registry) -> DataFrame:
+    """Two log rows per move, for the change and for the archiving, and one per member who loses a company."""
+    cleared = _log_companies(detect_company_change(accepted, registry), F.col("company"), "")
+    return _log_moves(accepted, new_label()).union(cleared)
+
+
+def revise_trail(
+    before: DataFrame, after: DataFrame, touched: DataFrame, registry: Registry
+) -> tuple[DataFrame, DataFrame]:
+    """The archive and log rows for going from the accepted moves ``before`` to those ``after``.
+
+    A move that no longer stands is recorded as a move back, at the ``changed_at`` that ``touched`` has for its address.
+    """
+    made = after.join(before, ADDRESS_KEY, "left_anti")
+    way_back = new_address() | {"restored": F.col("full_address"), "moved_at": F.col("changed_at")}
+    undone = before.join(after, ADDRESS_KEY, "left_anti").join(touched, ADDRESS_KEY).withColumns(way_back)
+    undone_at = undone.groupBy("id").agg(F.max("moved_at").alias("moved_at"))
+    had_left, has_left = (detect_company_change(accepted, registry) for accepted in (before, after))
+    returned = had_left.drop("moved_at").join(has_left, "id", "left_anti").join(undone_at, "id")
+    log = (
+        _log_moves(made, new_label())
+        .union(_log_moves(undone, F.col("restored")))
+        .union(_log_companies(has_left.join(had_left, "id", "left_anti"), F.col("company"), ""))
+        .union(_log_companies(returned, "", F.col("company")))
+    )
+    return archive_old_addresses(made).union(archive_old_addresses(undone)), log

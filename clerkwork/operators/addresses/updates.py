@@ -12,7 +12,6 @@ from clerkwork.functions.text import is_code, normal_code, null_to_blank
 from clerkwork.operators.addresses.eligibility import ADDRESS_KEY, FEED_KEY, Registry
 from clerkwork.operators.frames import latest_per_key, tag_rows
 from clerkwork.operators.skew import dimension_join, skew_join
-from clerkwork.operators.timeline import Timeline
 
 # Codes of the member database.
 FEED_USER = "NCOA"
@@ -49,7 +48,7 @@ def _overwrite(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Dat
     return joined.withColumns(updated).select(*table.columns)
 
 
-def _new_address() -> dict[str, Column]:
+def new_address() -> dict[str, Column]:
     """The address fields that a move replaces."""
     return {
         "address_1": F.col("new_add1"),
@@ -61,19 +60,9 @@ def _new_address() -> dict[str, Column]:
     }
 
 
-def chain_moves(accepted: DataFrame) -> DataFrame:
-    """Where an address moves several times, let each move start from where the one before it ended."""
-    new = _new_address()
-    destination = F.struct(*(value.alias(name) for name, value in new.items()))
-    steps = accepted.withColumns({"_address": F.struct(*ADDRESS_KEY), "_to": destination})
-    chained = Timeline.of(steps, "_address", ["moved_at"]).with_previous("_previous", F.lit(True), "_to").rows
-    old = {name: F.coalesce(f"_previous._to.{name}", name) for name in new}
-    return chained.withColumns(old).select(*accepted.columns)
-
-
 def update_addresses(addresses: DataFrame, accepted: DataFrame) -> DataFrame:
     """The address table after at most one move per address. The old carrier route does not hold at the new place."""
-    new = _new_address() | {"mail_code": F.lit(""), "last_updated": F.col("moved_at")}
+    new = new_address() | {"mail_code": F.lit(""), "last_updated": F.col("moved_at")}
     return _overwrite(addresses, accepted.withColumns(new).select(*ADDRESS_KEY, *new), ADDRESS_KEY)
 
 
@@ -98,12 +87,11 @@ def lookup_chapter(df: DataFrame, products: DataFrame) -> DataFrame:
 def new_main_addresses(accepted: DataFrame, products: DataFrame) -> DataFrame:
     """Per member whose main address moves: the copied fields, ``chapter`` and ``last_updated``.
 
-    Of several moves the latest counts, and of simultaneous ones that of the highest address number.
+    Of several main addresses, the one with the highest number counts.
     """
-    recency = ["moved_at", "address_num"]
-    main = accepted.where(is_main_address()).withColumns(_new_address()).select("id", *recency, *COPIED_FIELDS)
-    latest = latest_per_key(main, ["id"], recency).select("id", *COPIED_FIELDS, F.col("moved_at").alias("last_updated"))
-    return lookup_chapter(latest, products)
+    main = accepted.where(is_main_address()).withColumns(new_address() | {"last_updated": F.col("moved_at")})
+    highest = latest_per_key(main.select(*ADDRESS_KEY, *COPIED_FIELDS, "last_updated"), ["id"], ["address_num"])
+    return lookup_chapter(highest.drop("address_num"), products)
 
 
 def members_leaving_company(accepted: DataFrame, registry: Registry) -> DataFrame:

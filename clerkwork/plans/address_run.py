@@ -62,15 +62,6 @@ class AddressInputs:
         return replace(self, address_moves=self.address_moves.unionByName(moves))
 
 
-def change_trail(accepted: DataFrame, rejected: DataFrame, registry: Registry) -> dict[str, DataFrame]:
-    """The rows that a run adds to the archive, the change log and the rejects."""
-    return {
-        ARCHIVE: trail.archive_old_addresses(accepted),
-        CHANGE_LOG: trail.build_change_log(accepted, registry),
-        REJECTS: rejected,
-    }
-
-
 def apply_address_changes(inputs: AddressInputs, store: RunStore, rules: MoveRules, run_ts: datetime) -> None:
     """Apply the feed and publish the three updated tables, the archive, the log and the rejects as one run.
 
@@ -88,5 +79,8 @@ def apply_address_changes(inputs: AddressInputs, store: RunStore, rules: MoveRul
             "address_moves": updates.mark_moves_processed(inputs.address_moves, accepted),
             "members": updates.propagate_main_address(accepted, inputs.registry, inputs.products),
             "member_addresses": updates.update_addresses(inputs.member_addresses, accepted),
+            ARCHIVE: trail.archive_old_addresses(accepted),
+            CHANGE_LOG: trail.build_change_log(accepted, inputs.registry),
+            REJECTS: rejected_moves(assessed),
         }
-        store.publish(run_id, tables | change_trail(accepted, rejected_moves(assessed), inputs.registry))
+        store.publish(run_id, tables)

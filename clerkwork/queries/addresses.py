@@ -143,7 +143,7 @@ def stream_address_move_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The address table after applying the feed as a stream, each row as of the time it was received."""
+    """The address table after applying the feed as a stream, each move dated by its earliest feed row."""
     inputs = AddressInputs.read(spark, data_dir)
     job = AddressChangeStream(spark, scratch_folder(spark, "moves"), inputs.registry, inputs.products, MOVE_RULES)
     job.catch_up(stream_table(spark, data_dir, "address_moves"))

@@ -214,9 +214,9 @@ FROM eligible e LEFT JOIN moved ON moved.id = e.id AND moved.address_num = e.add
 GROUP BY ALL
 """
 
-# This holds as long as no delivery that contradicts itself is split between micro-batches.
 STREAM_ADDRESS_CHANGES = f"""
-WITH {_run(exported="received_at")},
-final_moves AS (SELECT * FROM moved QUALIFY exported = max(exported) OVER (PARTITION BY id, address_num))
-{_addresses_after("exported", "final_moves")}
+WITH {_run()},
+arrivals AS (SELECT id, address_num, min(received_at) AS first_received FROM eligible GROUP BY ALL),
+dated AS (SELECT * FROM moved JOIN arrivals USING (id, address_num))
+{_addresses_after("first_received", "dated")}
 """

@@ -2,40 +2,70 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clerkwork.operators.addresses import eligibility, updates
+from clerkwork.operators.addresses import eligibility, trail, updates
 from clerkwork.operators.addresses.eligibility import ADDRESS_KEY, FEED_KEY, MOVE_FIELDS, MoveRules, Registry
-from clerkwork.operators.frames import latest_per_key
+from clerkwork.operators.frames import empty_frame
+from clerkwork.operators.pruning import key_filter
 from clerkwork.operators.skew import skew_join
-from clerkwork.plans.address_run import change_trail
+from clerkwork.plans.address_run import ARCHIVE, CHANGE_LOG, AddressInputs
 from clerkwork.runtime.scratch import materialize
 from clerkwork.runtime.tasks import run_together
 from clerkwork.sinks.tables import HistoryTable, KeyedTable, RunStore
 from clerkwork.streaming.job import StreamJob
 
+READY = "ready"
+CONFLICT = "conflict"
+
 
 def _is_eligible() -> Column:
     return F.col("reason") == eligibility.ELIGIBLE
 
 
-def _member_ids(moves: DataFrame) -> DataFrame:
-    return moves.select(F.col("clientid").alias("id")).distinct()
+def _registry_of(moves: DataFrame, registry: Registry) -> Registry:
+    """The rows of the members that a micro-batch names. Of tables sorted by id, little else is read."""
+    ids = moves.select(F.col("clientid").alias("id")).distinct()
+    near = key_filter(ids, "id")
+    return Registry(
+        registry.members.where(near).join(ids, "id", "left_semi"),
+        skew_join(registry.addresses.where(near), ids, ["id"], "left_semi"),
+        registry.attrs.where(near).join(ids, "id", "left_semi"),
+    )
+
 
+def _tally(labelled: DataFrame) -> DataFrame:
+    """What the eligible rows of a micro-batch say about each address."""
+    single = {
+        "eligible_rows": F.lit(1),
+        **dict.fromkeys(["first_received", "last_received"], F.col("received_at")),
+        **dict.fromkeys(["least_version", "greatest_version"], F.struct(*MOVE_FIELDS)),
+    }
+    return _combine_tallies(labelled.where(_is_eligible()).withColumns(single))
 
-def _member_rows(table: DataFrame, moves: DataFrame) -> DataFrame:
-    """The rows of the members that a micro-batch names. For a small batch, this needs no shuffle of the table."""
-    return table.join(_member_ids(moves), "id", "left_semi")
+
+def _combine_tallies(tallies: DataFrame) -> DataFrame:
+    """All versions of a move agree if the least equals the greatest, so two are enough to remember."""
+    least, greatest = F.min("least_version"), F.max("greatest_version")
+    return tallies.groupBy(*FEED_KEY).agg(
+        F.when(least == greatest, READY).otherwise(CONFLICT).alias("state"),
+        F.sum("eligible_rows").alias("eligible_rows"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+        least.alias("least_version"),
+        greatest.alias("greatest_version"),
+    )
 
 
-def _address_rows(addresses: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same for addresses, of which one member may have very many."""
-    return skew_join(addresses, _member_ids(moves), ["id"], "left_semi")
+def _standing_moves(tallies: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The undisputed moves, in the form of ``accepted_moves``."""
+    ready = tallies.where(F.col("state") == READY).withColumnsRenamed(dict(zip(FEED_KEY, ADDRESS_KEY)))
+    moves = ready.select(*ADDRESS_KEY, "least_version.*", F.col("first_received").alias("moved_at"))
+    return moves.join(addresses, ADDRESS_KEY)
 
 
 class MoveIntakeStream(StreamJob):
@@ -55,49 +85,25 @@ class MoveIntakeStream(StreamJob):
         self.skipped = HistoryTable(spark, f"{folder}/skipped")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        registry = Registry(
-            _member_rows(self.registry.members, batch),
-            _address_rows(self.registry.addresses, batch),
-            _member_rows(self.registry.attrs, batch),
-        )
-        labelled = materialize(eligibility.label_moves(batch, registry, self.rules))
-        tallies = labelled.where(_is_eligible()).withColumns(
-            {
-                "eligible_rows": F.lit(1),
-                **dict.fromkeys(["first_received", "last_received"], F.col("received_at")),
-                **dict.fromkeys(["least_version", "greatest_version"], F.struct(*MOVE_FIELDS)),
-            }
-        )
+        labelled = materialize(eligibility.label_moves(batch, _registry_of(batch, self.registry), self.rules))
         run_together(
             self.spark,
             [
                 lambda: self.skipped.append(labelled.where(~_is_eligible()), batch_id),
-                lambda: self.moves.merge(_combine_tallies(tallies), _combine_tallies, batch_id),
+                lambda: self.moves.merge(_tally(labelled), _combine_tallies, batch_id),
             ],
         )
 
 
-def _combine_tallies(tallies: DataFrame) -> DataFrame:
-    """All versions of a move agree if the least equals the greatest, so two are enough to remember."""
-    least, greatest = F.min("least_version"), F.max("greatest_version")
-    return tallies.groupBy(*FEED_KEY).agg(
-        F.when(least == greatest, "ready").otherwise("conflict").alias("state"),
-        F.sum("eligible_rows").alias("eligible_rows"),
-        F.min("first_received").alias("first_received"),
-        F.max("last_received").alias("last_received"),
-        least.alias("least_version"),
-        greatest.alias("greatest_version"),
-    )
-
-
 class AddressChangeStream(StreamJob):
-    """Applies moves continuously, each at the time at which it was received.
+    """Keeps ``members`` and ``addresses`` as an address run over all feed rows so far would leave them.
 
-    That time also takes the place of the export date. A later delivery therefore moves an address again, in
-    the same micro-batch or in another, while a row that is no newer than the address is skipped.
+    The run's rule holds, whatever the order and the batches of the rows: an address moves if its eligible rows all
+    agree, and one that was edited since the export date stays. A move is dated by its earliest row. One that is
+    sent again changes nothing. One that a later row contradicts is taken back, and archive and log show that too.
 
-    ``members`` and ``addresses`` start as copies of the registry and afterwards receive only the rows that
-    change. ``runs`` holds the archive, change log, rejects and skipped rows of each micro-batch.
+    The two tables start as copies of the ``registry``, which must not change while the job is in use. ``moves`` has
+    the state of each address, and ``runs`` the archive, log and feed rows (with their reasons) of each micro-batch.
     """
 
     feed = "address_moves"
@@ -106,48 +112,66 @@ class AddressChangeStream(StreamJob):
         super().__init__(spark, folder)
         self.registry = registry
         self.products = products
-        self.rules = replace(rules, export_date=None)
+        self.rules = rules
         self.members = KeyedTable(spark, f"{folder}/members", ["id"])
         self.addresses = KeyedTable(spark, f"{folder}/member_addresses", ADDRESS_KEY)
+        self.moves = KeyedTable(spark, f"{folder}/moves", FEED_KEY)
         self.runs = RunStore(spark, f"{folder}/runs")
 
+    def rejected_moves(self) -> DataFrame:
+        """The addresses about which the feed contradicts itself. Their feed rows stay pending."""
+        return self.moves.read().where(F.col("state") == CONFLICT).select(*FEED_KEY, "eligible_rows")
+
+    def tables(self) -> AddressInputs:
+        """The tables for the next export to start from. The feed has status 1 in the rows of each moved address."""
+        moved = self.moves.read().where(F.col("state") == READY).select(*FEED_KEY).toDF(*ADDRESS_KEY)
+        feed = updates.mark_moves_processed(self.runs.history("address_moves").drop("reason"), moved)
+        return AddressInputs(feed, self.members.read(), self.addresses.read(), self.registry.attrs, self.products)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self.runs.run_ids():
-            self._upsert(self.registry.members, self.registry.addresses, version=0)
+            self._upsert({self.members: self.registry.members, self.addresses: self.registry.addresses}, version=0)
         return super().start(stream, every)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """The whole decision is stored before either table changes, so a replay cannot decide differently."""
+        """The whole decision is stored before any table changes, so a replay cannot decide differently."""
         version = batch_id + 1
         if self.runs.is_due(version):
             self.runs.publish(version, self._decide(batch))
-        self._upsert(self.runs.table("members", version), self.runs.table("member_addresses", version), version)
-
-    def _decide(self, moves: DataFrame) -> dict[str, DataFrame]:
-        registry = self._registry_of(moves)
-        assessed = materialize(eligibility.assess_deliveries(moves, registry, self.rules))
-        accepted = eligibility.accepted_moves(assessed)
-        final_moves = latest_per_key(accepted, ADDRESS_KEY, ["moved_at"])
-        moved_addresses = registry.addresses.join(final_moves, ADDRESS_KEY, "left_semi")
-        moved_members = accepted.where(updates.is_main_address()).select("id").distinct()
+        names = {self.members: "members", self.addresses: "member_addresses", self.moves: "moves"}
+        self._upsert({table: self.runs.table(name, version) for table, name in names.items()}, version)
+
+    def _decide(self, batch: DataFrame) -> dict[str, DataFrame]:
+        """The members that a micro-batch names are worked out anew, from the registry and all their moves."""
+        named = _registry_of(batch, self.registry)
+        registry = Registry(*self._store(named.members, named.addresses, named.attrs))
+        labelled = materialize(eligibility.label_moves(batch, registry, self.rules))
+        arrived = materialize(_tally(labelled))
+        known = self._known_tallies(arrived)
+        tallies = materialize(_combine_tallies(known.unionByName(arrived)))
+        before, after = self._store(*(_standing_moves(state, registry.addresses) for state in (known, tallies)))
+
+        touched = arrived.select(*FEED_KEY, "last_received").toDF(*ADDRESS_KEY, "changed_at")
+        addresses = registry.addresses.join(touched, ADDRESS_KEY, "left_semi")
+        members = addresses.where(updates.is_main_address()).select("id").distinct()
+        archive, log = trail.revise_trail(before, after, touched, registry)
         return {
-            "members": updates.propagate_main_address(accepted, registry, self.products).join(moved_members, "id"),
-            "member_addresses": updates.update_addresses(moved_addresses, final_moves),
-            "skipped_moves": eligibility.label_moves(moves, registry, self.rules).where(~_is_eligible()),
-            **change_trail(updates.chain_moves(accepted), eligibility.rejected_moves(assessed), registry),
+            "members": updates.propagate_main_address(after, registry, self.products).join(members, "id"),
+            "member_addresses": updates.update_addresses(addresses, after),
+            "moves": tallies.join(arrived, FEED_KEY, "left_semi"),
+            "address_moves": labelled,
+            ARCHIVE: archive,
+            CHANGE_LOG: log,
         }
 
-    def _registry_of(self, moves: DataFrame) -> Registry:
-        """The current rows of just the members that ``moves`` names, so that each table is scanned only once."""
-        tables = [
-            self.members.read(partial(_member_rows, moves=moves)),
-            self.addresses.read(partial(_address_rows, moves=moves)),
-            _member_rows(self.registry.attrs, moves),
-        ]
-        return Registry(*run_together(self.spark, [partial(materialize, table) for table in tables]))
+    def _known_tallies(self, arrived: DataFrame) -> DataFrame:
+        """The stored state of all addresses of the members in ``arrived``."""
+        if not self.moves.exists():
+            return empty_frame(self.spark, arrived.schema)
+        return materialize(self.moves.lookup(arrived, keys=["clientid"]))
 
-    def _upsert(self, members: DataFrame, addresses: DataFrame, version: int) -> None:
-        run_together(
-            self.spark,
-            [lambda: self.members.upsert(members, version), lambda: self.addresses.upsert(addresses, version)],
-        )
+    def _store(self, *tables: DataFrame) -> list[DataFrame]:
+        return run_together(self.spark, [partial(materialize, table) for table in tables])
+
+    def _upsert(self, changes: dict[KeyedTable, DataFrame], version: int) -> None:
+        run_together(self.spark, [partial(table.upsert, rows, version) for table, rows in changes.items()])
