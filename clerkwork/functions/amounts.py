@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(19,4)"
+# From here on, Java may write a double with more digits than it takes to identify it.
+_LONG_FORM_FROM = 1e15
 
 
 def is_finite(number: Column) -> Column:
@@ -18,8 +20,22 @@ def money_delta(old: Column, new: Column) -> Column:
     return new.cast(MONEY) - old.cast(MONEY)
 
 
+def _shortest_form(number: Column) -> Column:
+    """A finite number in scientific notation, with the fewest digits that read back as the same number."""
+    forms = F.transform(F.lit([f"%.{digits}e" for digits in range(18)]), lambda form: F.printf(form, number))
+    return F.get(F.filter(forms, lambda text: text.cast("double") == number), 0)
+
+
+def _written_out(scientific: Column) -> Column:
+    """With two decimals and without an exponent, also beyond the range of Spark's decimals."""
+    digits = F.replace(F.substring_index(scientific, "e", 1), F.lit("."))
+    width = F.substring_index(scientific, "e", -1).cast("int") + 1 + scientific.startswith("-").cast("int")
+    beyond_decimals = F.concat(F.rpad(digits, width, "0"), F.lit(".00"))
+    return F.coalesce(scientific.try_cast("decimal(38,2)").cast("string"), beyond_decimals)
+
+
 def order_label(order_number: Column) -> Column:
-    """``for order 7.13``: two decimals, halves away from zero, no exponent. Null unless finite."""
-    beyond_decimals = F.when(is_finite(order_number), F.format_string("%.2f", order_number))
-    digits = F.coalesce(order_number.try_cast("decimal(38,2)").cast("string"), beyond_decimals)
+    """``for order 7.13``: the shortest decimal form with two decimals, halves away from zero. Null unless finite."""
+    usual = F.when(F.abs(order_number) < _LONG_FORM_FROM, order_number.cast("decimal(38,2)").cast("string"))
+    digits = usual.when(is_finite(order_number), _written_out(_shortest_form(order_number)))
     return F.concat(F.lit("for order "), digits)

@@ -19,39 +19,40 @@ RECEIPT_TEXT = "uploaded csv file location - "
 def _with_document(events: DataFrame) -> DataFrame:
     """Add the parsed payload as ``document``, null if it is not exactly one JSON object.
 
-    The brackets make the parser read to the end, where it would otherwise ignore trailing text. Records are
-    variants so that one of an odd shape does not spoil its neighbours.
+    The parser would ignore trailing text, so it must find an end mark right after the payload. The mark is the
+    payload's own digest, which no payload can hold. Records stay text, so that an odd one spoils no neighbour.
     """
-    documents = F.from_json(
-        F.concat(F.lit("["), "payload", F.lit("]")),
-        "ARRAY<STRUCT<Records: ARRAY<VARIANT>>>",
-        {"allowSingleQuotes": "false"},
-    )
-    parsed = events.withColumn("document", documents)
-    return parsed.withColumn("document", F.when(F.size("document") == 1, F.get("document", 0)))
+    mark = F.sha2("payload", 256)
+    marked = F.concat(F.lit("["), "payload", F.lit(', {"end": "'), mark, F.lit('"}]'))
+    parts = F.from_json(marked, "ARRAY<STRUCT<Records: ARRAY<STRING>, end: STRING>>", {"allowSingleQuotes": "false"})
+    whole = F.when(F.get("document", 1)["end"] == mark, F.get("document", 0))
+    return events.withColumn("document", parts).withColumn("document", whole)
 
 
-def _named_object(record: Column) -> tuple[Column, Column]:
-    """The bucket and the still encoded key of a record."""
-    return (
-        F.try_variant_get(record, "$.s3.bucket.name", "string"),
-        F.try_variant_get(record, "$.s3.object.key", "string"),
-    )
+def _named_object(record: Column, index: Column) -> Column:
+    """The ``bucket`` and ``object`` of a record.
+
+    As text, a record looks like a JSON string that spells one out. Only a payload with escapes can hold such a
+    string, so only there is the element looked up again.
+    """
+    named = F.from_json(record, "s3 STRUCT<bucket: STRUCT<name: STRING>, object: STRUCT<key: STRING>>")["s3"]
+    in_payload = F.call_function("get_json_object", F.col("payload"), F.format_string("$.Records[%d].s3", index))
+    return F.when(~F.col("payload").contains("\\") | in_payload.isNotNull(), named)
 
 
-def _is_usable(record: Column) -> Column:
-    bucket, key = _named_object(record)
-    return bucket.isNotNull() & key.isNotNull()
+def _is_usable(named: Column) -> Column:
+    return named["bucket"]["name"].isNotNull() & named["object"]["key"].isNotNull()
 
 
 def parse_object_events(events: DataFrame) -> DataFrame:
     """One row per distinct event and record that names an object, with the key decoded."""
-    bucket, key = _named_object(F.col("record"))
+    key = decode_object_key(F.col("named.object.key"))
     return (
         _with_document(events)
-        .select("event_id", F.posexplode_outer("document.Records").alias("record_index", "record"))
-        .where(_is_usable(F.col("record")))
-        .select(*RECORD_KEY, bucket.alias("bucket"), decode_object_key(key).alias("object_key"))
+        .select("event_id", F.posexplode_outer(F.transform("document.Records", _named_object)))
+        .toDF(*RECORD_KEY, "named")
+        .where(_is_usable(F.col("named")))
+        .select(*RECORD_KEY, F.col("named.bucket.name").alias("bucket"), key.alias("object_key"))
         .distinct()
         .withColumns({"file_name": path_basename("object_key"), "output_key": output_key("object_key")})
     )
@@ -69,7 +70,7 @@ def unusable_events(events: DataFrame) -> DataFrame:
             "empty": ~is_blank("payload"),
             "malformed": F.col("document").isNotNull(),
             "no_records": F.size("document.Records") > 0,
-            "no_object": F.exists("document.Records", _is_usable),
+            "no_object": F.exists(F.transform("document.Records", _named_object), _is_usable),
         }
     )
     judged = _with_document(events).select(*events.columns, reason.alias("reject_reason"))

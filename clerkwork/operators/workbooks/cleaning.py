@@ -91,14 +91,19 @@ def rename_columns(blocks: DataFrame, renames: Mapping[str, str]) -> DataFrame:
 
 
 def label_all_columns(blocks: DataFrame) -> DataFrame:
-    """Call a column without a header ``Unnamed: <index>``, and number repeats as ``Name.1``, ``Name.2``."""
+    """Call a column without a header ``Unnamed: <index>``, and number repeats as ``Name.1``, ``Name.2``.
 
-    def label(header: Column, index: Column) -> Column:
-        repeat = F.size(F.filter(F.slice("headers", 1, index), lambda earlier: earlier == header))
-        numbered = F.concat_ws(".", header, F.when(repeat > 0, repeat))
-        return F.when(header.isNull(), F.concat(F.lit("Unnamed: "), index)).otherwise(numbered)
+    All labels differ: a number is passed over if the sheet has that header itself, and ``row_number`` is taken.
+    """
+
+    def add(labels: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(1), F.size("headers")), lambda number: F.concat_ws(".", name, number))
+        first_free = F.array_except(numbered, F.concat(labels, "headers"))[0]
+        return F.array_append(labels, F.when(F.array_contains(labels, name), first_free).otherwise(name))
 
-    return blocks.withColumn("headers", F.transform("headers", label))
+    named = F.transform("headers", lambda header, index: F.coalesce(header, F.concat(F.lit("Unnamed: "), index)))
+    labels = F.aggregate(named, F.lit(["row_number"]).cast("array<string>"), add)
+    return blocks.withColumn("headers", F.array_remove(labels, "row_number"))
 
 
 def blank_null_markers(blocks: DataFrame, markers: Sequence[str] = NULL_MARKERS) -> DataFrame:

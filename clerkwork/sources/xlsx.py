@@ -13,13 +13,19 @@ from zipfile import ZipFile
 Cells = list[str | None]
 
 _MAX_COLUMNS = 16_384
-# The built-in number formats that show a date, and the parts of a custom format that are only decoration.
-_DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
-_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|\\.')
+# The built-in number formats that show a date, a time of day or a duration, as short format codes.
+_BUILT_IN_FORMATS = {
+    **dict.fromkeys(["14", "15", "16", "17", "22"], "d"),
+    **dict.fromkeys(["18", "19", "20", "21", "45", "47"], "h"),
+    "46": "[h]",
+}
+# The parts of a format code that are only decoration.
+_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|\\.')
+_DAY_SECONDS = 86_400
 
 
 class Workbook:
-    """An XLSX file. Values are text as the file stores them; with ``dates``, date cells become ISO text.
+    """An XLSX file. Values are text as the file stores them; with ``dates``, date and time cells become ISO text.
 
     Anything that is wrong with the file raises an exception of the zip or XML layer that met it.
     """
@@ -36,7 +42,7 @@ class Workbook:
             if attribute.endswith("}id")
         }
         self._strings = [self._text(item) for item in self._elements(links.get("sharedStrings"), "si")]
-        self._date_styles = self._find_date_styles(links["styles"]) if dates and "styles" in links else set()
+        self._date_styles = self._find_date_styles(links["styles"]) if dates and "styles" in links else {}
         from_1904 = any(flags.get("date1904") in ("1", "true") for flags in book.iter(f"{self._ns}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
 
@@ -72,29 +78,34 @@ class Workbook:
         if kind == "b":
             return str(stored in ("1", "true"))
         if kind == "n" and cell.get("s") in self._date_styles:
-            return self._date_text(stored)
+            return self._date_text(stored, self._date_styles[cell.get("s")])
         return stored
 
     def _text(self, item: ElementTree.Element) -> str:
         """Plain text or the joined runs of rich text, without phonetic hints."""
         return "".join(part.findtext(f"{self._ns}t", "") for part in (item, *item.findall(f"{self._ns}r")))
 
-    def _date_text(self, serial: str) -> str:
+    def _date_text(self, serial: str, code: str) -> str:
+        """A duration keeps all its hours, and a time of day keeps its date if the cell has one."""
         try:
-            moment = self._day_zero + timedelta(seconds=round(float(serial) * 86_400))
+            seconds = round(float(serial) * _DAY_SECONDS)
+            moment = self._day_zero + timedelta(seconds=seconds)
         except (ValueError, OverflowError):
             return serial
-        return moment.isoformat(" ").removesuffix(" 00:00:00")
+        if re.search("[dy]", code) or (seconds >= _DAY_SECONDS and "[" not in code):
+            return moment.isoformat(" ").removesuffix(" 00:00:00")
+        minutes, second = divmod(abs(seconds), 60)
+        return f"{'-' * (seconds < 0)}{minutes // 60:02}:{minutes % 60:02}:{second:02}"
 
-    def _find_date_styles(self, path: str) -> set[str]:
+    def _find_date_styles(self, path: str) -> dict[str, str]:
+        """The bare format code of each cell style that shows a date or time."""
         styles = self._xml(path)
-        formats = _DATE_FORMAT_IDS | {
-            custom.get("numFmtId")
+        formats = _BUILT_IN_FORMATS | {
+            custom.get("numFmtId"): _FORMAT_LITERALS.sub("", custom.get("formatCode", "").lower())
             for custom in styles.iterfind("{*}numFmts/{*}numFmt")
-            if re.search("[dy]", _FORMAT_LITERALS.sub("", custom.get("formatCode", "")), re.IGNORECASE)
         }
-        cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
-        return {str(index) for index, style in cell_styles if style.get("numFmtId") in formats}
+        codes = (formats.get(style.get("numFmtId"), "") for style in styles.iterfind("{*}cellXfs/{*}xf"))
+        return {str(index): code for index, code in enumerate(codes) if re.search(r"[dyhs\[]", code)}
 
     def _links(self, part: str) -> dict[str, str]:
         """The existing parts that ``part`` points to, both by link id and by kind of link."""

@@ -13,9 +13,12 @@ _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 # Style 1 is a built-in date, style 2 a custom date with time, style 3 a number with the word "days".
+# Style 4 is a built-in time of day, style 5 a custom one, and style 6 a duration.
 _STYLES = f"""<styleSheet xmlns="{_MAIN}"><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy hh:mm"/>
-<numFmt numFmtId="165" formatCode='[Red]0" days"'/></numFmts>
-<cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>"""
+<numFmt numFmtId="165" formatCode='[Red]0" days"'/><numFmt numFmtId="166" formatCode="h:mm"/>
+<numFmt numFmtId="167" formatCode="[h]:mm"/></numFmts>
+<cellXfs><xf/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/><xf numFmtId="20"/><xf numFmtId="166"/>
+<xf numFmtId="167"/></cellXfs></styleSheet>"""
 
 HEADERS = [
     "ID",

@@ -58,6 +58,10 @@ def test_order_labels(spark):
         -2.675: "for order -2.68",
         1234567.0: "for order 1234567.00",
         1e40: "for order 1" + "0" * 40 + ".00",
+        2e23: "for order 2" + "0" * 23 + ".00",
+        2.82879384806159e17: "for order 282879384806159000.00",
+        -1.25e40: "for order -125" + "0" * 38 + ".00",
+        1e15 + 0.125: "for order 1000000000000000.10",
         -math.inf: None,
         math.nan: None,
     }

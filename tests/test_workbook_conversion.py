@@ -1,16 +1,19 @@
 from __future__ import annotations
 
+import errno
+import json
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from clerkwork.operators.workbooks.arrivals import unusable_events
+from clerkwork.operators.workbooks.arrivals import parse_object_events, unusable_events
 from clerkwork.operators.workbooks.cleaning import SheetLayout
 from clerkwork.plans.report_store import ReportStore
 from clerkwork.plans.sheet_export import SheetExporter
 from clerkwork.plans.workbook_conversion import WorkbookConverter
 from clerkwork.queries.workbooks import workbook_csv_typed_export
+from clerkwork.runtime.files import FolderFiles
 from clerkwork.sources.object_stores import FolderStore, TableStore
 from clerkwork.sources.sheets import BLOCK_ROWS
 from clerkwork.sources.xlsx import Workbook
@@ -110,6 +113,29 @@ def test_a_folder_can_be_the_store(spark, tmp_path):
     assert_rows(converter.outcomes.read().select("object_key", "outcome"), expected.items())
 
 
+def test_an_outage_of_the_store_is_not_taken_for_an_unreadable_workbook(spark, tmp_path):
+    class Offline(FolderFiles):
+        def read(self, name: str) -> bytes:
+            raise OSError(errno.EIO, "the storage is offline")
+
+    (tmp_path / "store/in").mkdir(parents=True)
+    (tmp_path / "store/in/r.xlsx").touch()
+    converter = WorkbookConverter(spark, FolderStore(spark, f"{tmp_path}/store", Offline), str(tmp_path))
+    with pytest.raises(Exception, match="the storage is offline"):
+        converter.convert_changed()
+    assert not converter.outcomes.exists()
+
+
+def test_a_payload_must_end_with_its_object_and_its_records_stand_alone(spark):
+    # The damaged payloads are made up for this test.
+    record = json.dumps(xlsx.arrival_record("in", "r.xlsx"))
+    sound, repeats = '{"Records": [%s]}' % record, record.replace("{", '{"x": 1, "x": 2, "y": "\\n", ', 1)
+    malformed = [sound + ending for ending in ("] junk", " junk", ", {}", ', {"end": ""}]')]
+    mixed = '{"Records": [%s]}' % ", ".join([repeats, json.dumps(record), f"[{record}]", record])
+    found = parse_object_events(events(spark, mixed, *malformed))
+    assert_rows(found.select("event_id", "record_index"), [(0, 0), (0, 3)])
+
+
 def test_unusable_events_say_what_is_wrong(spark):
     # The damaged payloads are made up for this test.
     reasons = {None: "empty", " ": "empty", '{"Records": [': "malformed", "{}": "no_records"}
@@ -154,6 +180,17 @@ def test_an_exported_sheet_reads_back_with_its_inferred_types(spark, tmp_path):
     assert_rows(reader.csv(f"{tmp_path}/{columns[0].csv_path}"), expected)
 
 
+def test_exported_headers_all_differ_and_times_stay_times(spark, tmp_path):
+    headers = ["A", "A", "A.1", "row_number", None, "Unnamed: 4"]
+    cells = [xlsx.styled(number, style) for number, style in [(0.75, 4), (0, 5), (45351.5, 5), (1.5, 6), (3, 3), (1, 0)]]
+    SheetExporter(spark, str(tmp_path)).export(objects(spark, {"r.xlsx": xlsx.workbook(Any=[headers, cells])}))
+    expected = (
+        "row_number,A,A.2,A.1,row_number.1,Unnamed: 4,Unnamed: 4.1\n"
+        "0,18:00:00,00:00:00,2024-02-29 12:00:00,36:00:00,3,1\n"
+    )
+    assert written(tmp_path) == [("r.csv", expected)]
+
+
 def test_the_typed_export_loses_no_cell_and_changes_only_dates(result_of, data_dir):
     stored = {
         (*key, *place): value
