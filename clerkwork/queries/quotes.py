@@ -30,6 +30,12 @@ def portfolio_last_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_last_quotes(_portfolios(spark, data_dir), provider, QUOTES_AS_OF).quotes
 
 
+def portfolio_service_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same quotes from a provider that takes only one symbol in each request."""
+    provider = TableProvider(_quotes(spark, data_dir))
+    return fetch_last_quotes(_portfolios(spark, data_dir), provider, QUOTES_AS_OF, batch_size=1).quotes
+
+
 def portfolio_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes of the last full month for every entry of every portfolio."""
     provider = TableProvider(_quotes(spark, data_dir))

@@ -66,6 +66,7 @@ STATEMENTS = {
     ingest.ingest_missed_files: ingest_sql.INGEST_MISSED_FILES,
     ingest.ingest_run_history: ingest_sql.INGEST_RUN_HISTORY,
     ingest.ingest_run_notice: ingest_sql.INGEST_RUN_NOTICE,
+    ingest.ingest_staging_rotation: ingest_sql.INGEST_STAGING_ROTATION,
     ingest.source_month_pull: ingest_sql.SOURCE_MONTH_PULL,
     ingest.source_period_check: ingest_sql.SOURCE_PERIOD_CHECK,
     ingest.stream_file_ingest: ingest_sql.STREAM_FILE_INGEST,
@@ -73,6 +74,7 @@ STATEMENTS = {
     quotes.portfolio_last_quotes: quotes_sql.PORTFOLIO_LAST_QUOTES,
     quotes.portfolio_quote_failures: quotes_sql.PORTFOLIO_QUOTE_FAILURES,
     quotes.portfolio_quote_history: quotes_sql.PORTFOLIO_QUOTE_HISTORY,
+    quotes.portfolio_service_quotes: quotes_sql.PORTFOLIO_LAST_QUOTES,
     quotes.portfolio_year_returns: quotes_sql.PORTFOLIO_YEAR_RETURNS,
     quotes.quote_store_upsert: quotes_sql.QUOTE_STORE_UPSERT,
     quotes.stream_last_quotes: quotes_sql.STREAM_LAST_QUOTES,
