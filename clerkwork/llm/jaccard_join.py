@@ -187,4 +187,4 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, unchanged, exactly one row of each class of ``jaccard_join``: one with the least id."""
     subject = _subject(id_column, text)
-    return one_row_per_class(docs, subject, find_classes(docs, subject, matcher))
+    return one_row_per_class(docs, subject, find_classes(docs, subject, matcher, count_links=False))

@@ -9,6 +9,9 @@
    links and one link to a root. That is enough to find the connected classes.
 
 A ``Matcher`` supplies the sketch, the screen and the exact test.
+
+Counting the links within a large group of near copies takes all its tiles. Its class alone does not: tiles of
+neighbouring blocks connect nearly all of it, and only the items left outside must then meet every block.
 """
 
 from __future__ import annotations
@@ -93,17 +96,29 @@ class Subject:
 
 
 @keep_only_result
-def find_classes(rows: DataFrame, subject: Subject, matcher: Matcher) -> DataFrame:
+def find_classes(rows: DataFrame, subject: Subject, matcher: Matcher, count_links: bool = True) -> DataFrame:
     """One row for each content that has a copy or a link.
 
-    Has its ``digest``, the ``n_links`` of each of its rows, the least id of its class as ``class_id``, and
-    ``leads``, which holds for the one content of each class that stands for it.
+    Has its ``digest``, the least id of its class as ``class_id``, and ``leads``, which holds for the one content of
+    each class that stands for it. With ``count_links`` it also has the ``n_links`` of each of its rows.
     """
+
+    def link(placed: DataFrame) -> DataFrame:
+        seats = materialize(_screen(_seats(placed, items), matcher))
+        wanted = materialize(items.join(seats.select("item").distinct(), "item"))
+        return materialize(_verify(seats.join(_with_contents(wanted, rows, subject), "item"), matcher))
+
     items = _distinct_items(rows, subject, matcher)
-    seats = materialize(_screen(_seat_items(items, matcher), matcher))
-    wanted = materialize(items.join(seats.select("item").distinct(), "item"))
-    links = materialize(_verify(seats.join(_with_contents(wanted, rows, subject), "item"), matcher))
-    return _describe_classes(items, links)
+    members, block, last_block = _bucket_members(items, matcher), F.col("block"), F.col("blocks") - 1
+    if count_links:
+        return _describe_classes(items, link(_meeting(members, F.lit(0), last_block)))
+
+    members = materialize(members)
+    links = link(_meeting(members, F.greatest(block - 1, F.lit(0)), F.least(block + 1, last_block)))
+    unfinished = members.where("blocks > 2")
+    if not unfinished.isEmpty():
+        links = links.union(link(_outsiders_meeting_all(unfinished, _labels(links))))
+    return _describe_classes(items, links).drop("n_links")
 
 
 def attach_classes(rows: DataFrame, subject: Subject, classes: DataFrame, class_column: str) -> DataFrame:
@@ -140,24 +155,50 @@ def _distinct_items(rows: DataFrame, subject: Subject, matcher: Matcher) -> Data
     return materialize(items).where(F.col("sketch").isNotNull())
 
 
-def _seat_items(items: DataFrame, matcher: Matcher) -> DataFrame:
-    """One row, with the sketch, for each item in each tile."""
+def _bucket_members(items: DataFrame, matcher: Matcher) -> DataFrame:
+    """Each item in each bucket that has others too: its ``block`` among the ``blocks``, and its ``load`` on it."""
     band_key = F.substring("sketch", F.col("band") * matcher.band_bytes + 1, matcher.band_bytes)
+    load = F.greatest("size", F.lit(BLOCK_BYTES // BLOCK_ITEMS))
     banded = items.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(matcher.bands - 1))))
-    banded = banded.select("item", "size", "band", F.xxhash64("scope", "band", band_key).alias("bucket"))
-    load = F.sum(F.greatest("size", F.lit(BLOCK_BYTES // BLOCK_ITEMS)))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("count"), F.ceil(load / BLOCK_BYTES).alias("blocks"))
-    shared = skew.skew_join(banded.drop("size"), buckets.where("count > 1").drop("count"), ["bucket"])
-    blocks = shared.groupBy("band", "bucket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block")).agg(
-        F.sort_array(F.collect_list("item")).alias("items")
+    banded = banded.select("item", load.alias("load"), "band", F.xxhash64("scope", "band", band_key).alias("bucket"))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("count"), _blocks_for(F.sum("load")).alias("blocks"))
+    shared = skew.skew_join(banded, buckets.where("count > 1").drop("count"), ["bucket"])
+    return shared.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
+
+
+def _blocks_for(load: Column) -> Column:
+    return F.ceil(load / BLOCK_BYTES)
+
+
+def _meeting(members: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Say with which blocks of its bucket each item's block makes a tile."""
+    return members.select("band", "bucket", "block", "item", first.alias("first"), last.alias("last"))
+
+
+def _outsiders_meeting_all(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Move the items outside a bucket's largest class to further blocks, and plan only the tiles with those."""
+    labelled = members.join(labels, "item", "left").withColumn("label", F.coalesce("label", "item"))
+    classes = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
+    buckets = classes.groupBy("bucket").agg(
+        F.max(F.struct("load", "label"))["label"].alias("largest"),
+        _blocks_for(F.sum("load") - F.max("load")).alias("further"),
     )
+    inside, blocks = F.col("label") == F.col("largest"), F.col("blocks")
+    moved = skew.skew_join(labelled, buckets.where("further > 0"), ["bucket"], keys_like=members).withColumn(
+        "block", F.when(inside, F.col("block")).otherwise(blocks + F.pmod(F.xxhash64("item"), "further"))
+    )
+    return _meeting(moved, F.when(inside, blocks).otherwise(0), blocks + F.col("further") - 1)
+
+
+def _seats(placed: DataFrame, items: DataFrame) -> DataFrame:
+    """One row, with the sketch, for each item in each tile."""
+    blocks = placed.groupBy(*placed.drop("item").columns).agg(F.sort_array(F.collect_list("item")).alias("items"))
     # Near copies meet in most bands. Of buckets with the very same items, only the first can have pairs of its own.
-    firsts = blocks.groupBy("items", "blocks", "block", F.when(F.col("blocks") > 1, F.col("bucket"))).agg(
+    earliest = blocks.groupBy("items", "block", "first", "last", F.when(F.col("last") > 0, F.col("bucket"))).agg(
         F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket")
     )
-    placed = firsts.select("band", "bucket", "blocks", "block", F.explode("items").alias("item"))
-    seats = placed.join(items.select("item", "sketch"), "item")
-    seats = seats.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    seats = earliest.withColumn("item", F.explode("items")).join(items.select("item", "sketch"), "item")
+    seats = seats.withColumn("other", F.explode(F.sequence("first", "last")))
     seats = seats.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     return seats.select(*_TILE, "block", "item", "sketch")
 
@@ -199,9 +240,12 @@ def _verify(seats: DataFrame, matcher: Matcher) -> DataFrame:
     return _by_tile(seats).mapInArrow(verify, "item long, root long, links long")
 
 
+def _labels(links: DataFrame) -> DataFrame:
+    return label_nodes(links.select("item", "root").toDF("a", "b")).toDF("item", "label")
+
+
 def _describe_classes(items: DataFrame, links: DataFrame) -> DataFrame:
-    labels = label_nodes(links.select("item", "root").toDF("a", "b")).toDF("item", "label")
-    linked = links.groupBy("item").agg(F.sum("links").alias("links")).join(labels, "item")
+    linked = links.groupBy("item").agg(F.sum("links").alias("links")).join(_labels(links), "item")
     n_links, label = F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.coalesce("label", "item")
     members = items.join(linked, "item", "left").where(n_links > 0)
     members = materialize(members.select("digest", "id", n_links.alias("n_links"), label.alias("label")))

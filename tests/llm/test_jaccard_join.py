@@ -79,6 +79,16 @@ def test_split_buckets_and_salted_joins_change_nothing(spark, rows, monkeypatch)
     assert_rows(joined.select("doc_id", "n_links", "class_id"), brute_force(rows))
 
 
+def test_classes_are_whole_even_if_crowded_buckets_skip_their_inner_tiles(spark, rows, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_ITEMS", 4)
+    random, passage = Random(24), numbered("shared", 300)
+    tails = [prose(random, 60) for _ in range(60)]
+    rows = rows + list(enumerate((f"{passage} {tail}{end}" for tail in tails for end in ("", " twin")), start=1000))
+    expected = {(class_id,) for _, _, class_id in brute_force(rows)}
+    kept = drop_near_duplicates(frame(spark, SCHEMA, rows))
+    assert_rows(kept.select("doc_id").distinct(), expected)
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text = numbered("w", 100)
     kept = [(2, text + " more"), (5, "twice"), (None, "no id"), (7, None), (7, None), (8, ""), (9, "alone")]
