@@ -6,6 +6,8 @@ the last return the columns of ``documents`` and drop any others. No rows in giv
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,3 +85,15 @@ def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to table ``documents``. Each is written as Parquet to the shared checkpoint folder."""
     return _apply_stages(corpus_table(spark, sf_dir, "documents"), sf_dir)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Filter, deduplicate, mask, mix and tokenize a corpus.")
+    parser.add_argument("--data", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--out", required=True, help="new folder for the tokenized corpus")
+    args = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
