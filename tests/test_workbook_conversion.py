@@ -182,7 +182,7 @@ def test_an_exported_sheet_reads_back_with_its_inferred_types(spark, tmp_path):
 
 def test_exported_headers_all_differ_and_times_stay_times(spark, tmp_path):
     headers = ["A", "A", "A.1", "row_number", None, "Unnamed: 4"]
-    cells = [xlsx.styled(number, style) for number, style in [(0.75, 4), (0, 5), (45351.5, 5), (1.5, 6), (3, 3), (1, 0)]]
+    cells = [xlsx.styled(*cell) for cell in [(0.75, 4), (0, 5), (45351.5, 5), (1.5, 6), (3, 3), (1, 0)]]
     SheetExporter(spark, str(tmp_path)).export(objects(spark, {"r.xlsx": xlsx.workbook(Any=[headers, cells])}))
     expected = (
         "row_number,A,A.2,A.1,row_number.1,Unnamed: 4,Unnamed: 4.1\n"
