@@ -42,7 +42,8 @@ def assert_encodes_like_the_library(codec: BytePairCodec, library: Tokenizer, te
 
 def test_spaces_contractions_and_special_tokens(codec, library):
     random = Random(7)
-    parts = [*"    ''''stmdSa7½!.\n\t\r\0\x1c\x85\xa0\u3000é語😀\u0301", "re", "ve", "ll", "<|endoftext|>", "<|end", "oftext|>"]
+    parts = [*"    ''''stmdSa7½!.\n\t\r\0\x1c\x85\xa0\u3000é語😀\u0301", "re", "ve", "ll"]
+    parts += ["<|endoftext|>", "<|end", "oftext|>"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(20_000)]
     assert_encodes_like_the_library(codec, library, texts)
 

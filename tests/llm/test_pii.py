@@ -45,7 +45,8 @@ def spans_of(spark, texts: list, **options) -> list[list]:
 
 def test_the_base_kinds_equal_their_plain_patterns_on_tangled_texts(spark):
     random = Random(6)
-    parts = [*"01259..  --+@@()a_%é😀\n", "255", "256", "007", "10.0.", "1.2.3.4", "x.org", "4111", "1111 1111", "+49 30"]
+    parts = [*"01259..  --+@@()a_%é😀\n", "255", "256", "007", "10.0.", "1.2.3.4", "x.org"]
+    parts += ["4111", "1111 1111", "+49 30"]
     texts = [None, "", "a@b.c_d@e.f", *("".join(random.choices(parts, k=60)) for _ in range(3000))]
     expected = list(map(plain_spans, texts))
     assert {span[0] for spans in expected for span in spans} == set(PLAIN_RULES)

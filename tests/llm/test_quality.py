@@ -88,4 +88,5 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     rows = quality_scores(spark, sample_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9

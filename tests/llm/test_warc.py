@@ -91,10 +91,8 @@ def test_pages_come_back_with_equal_payloads_as_revisits(spark, tmp_path, monkey
         payload = (html or "").encode()
         return page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind, None
 
-    assert_rows(
-        archived_pages(spark, str(tmp_path)),
-        [*(expected(*row, "response", None) for row in responses), *(expected(*row, "revisit", 90) for row in revisits)],
-    )
+    rows = [expected(*row, "response", None) for row in responses] + [expected(*row, "revisit", 90) for row in revisits]
+    assert_rows(archived_pages(spark, str(tmp_path)), rows)
 
 
 def test_archives_are_plain_gzip_and_are_never_overwritten(spark, tmp_path):
