@@ -15,10 +15,10 @@ def key_filter(wanted: DataFrame, key: str) -> Column:
     the span of many. It only narrows a scan; a join must still pick the rows.
     """
     column = F.col(key)
-    present = wanted.select(key).dropna()
-    values = [row[0] for row in present.distinct().orderBy(key).take(LISTED_KEYS + 1)]
-    if len(values) > LISTED_KEYS:
-        return column.isNull() | column.between(values[0], present.agg(F.max(key)).first()[0])
+    rows, least, greatest = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
+    if rows > LISTED_KEYS:
+        return column.isNull() | column.between(least, greatest)
+    values = {row[0] for row in wanted.select(key).where(column.isNotNull()).collect()}
     return _any_of([column.isNull(), *(column == value for value in values)])
 
 
