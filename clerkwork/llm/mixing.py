@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -76,9 +77,9 @@ def plan_mix(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     slim = materialize(slim).where("size > 0")
     quotas = materialize(_quotas(slim.groupBy("key").agg(F.sum("size").alias("tokens")), mix))
 
-    # The block in which a quota runs out is found first, then the place within that block.
+    # Where a quota runs out is narrowed down to a run of blocks, then to a block, then to a place within it.
     cuts = quotas.select("key", "full_epochs", F.expr("quota % tokens AS rest"), F.lit(0).alias("cut"))
-    for known_bits, open_bits in ((63, _INNER_BITS), (_INNER_BITS, 0)):
+    for known_bits, open_bits in pairwise([63, _INNER_BITS + BLOCK_BITS // 2, _INNER_BITS, 0]):
         place = _place(F.col("ticket"), F.col("key"), F.col("full_epochs"), mix)
         placed = skew.dimension_join(slim, cuts, ["key"], "inner")
         inside = placed.where(F.shiftright(place, known_bits) == F.col("cut"))
