@@ -41,8 +41,8 @@ def _pull(run_date: str, earlier: str) -> str:
     return f"""
     WITH staged AS (
         SELECT * FROM offered WHERE well_named AND published_at < {day} AND source_month BETWEEN 1 AND 12
-          AND (source_year, source_month) >= (year({cutoff}), month({cutoff}))
-          AND (source_year, source_month) <= (year({day}), month({day}))
+          AND source_year::BIGINT * 100 + source_month BETWEEN strftime({cutoff}, '%Y%m')::INT
+                                                           AND strftime({day}, '%Y%m')::INT
     ), landed AS (
         SELECT file_name, file_date, split_part(file_name, '.', 1) FROM {earlier} WHERE outcome = 'landed'
     ), new_stems AS (
@@ -53,7 +53,7 @@ def _pull(run_date: str, earlier: str) -> str:
            CASE WHEN file_date IS NULL THEN 'bad_name'
                 WHEN stem NOT IN (FROM new_stems) OR file_name IN (SELECT file_name FROM landed) THEN 'discarded'
                 WHEN content IS NULL THEN 'failed' ELSE 'landed' END AS outcome,
-           if(outcome = 'landed', octet_length(content), NULL) AS size_bytes
+           octet_length(content) AS length
     FROM staged UNION ALL BY NAME FROM {earlier}"""
 
 
@@ -62,6 +62,7 @@ WITH {OFFERED},
 no_pull AS (SELECT file_name, file_date, '' AS outcome FROM offered WHERE false),
 one_pull AS MATERIALIZED ({_pull("2024-03-08", "no_pull")}),
 two_pulls AS MATERIALIZED ({_pull("2024-03-15", "one_pull")})
+SELECT run_date, file_name, file_date, outcome, if(outcome = 'landed', length, NULL) AS size_bytes
 FROM ({_pull("2024-04-05", "two_pulls")})
 """
 
