@@ -134,13 +134,21 @@ def attach_classes(rows: DataFrame, subject: Subject, classes: DataFrame, class_
 
 
 def one_row_per_class(rows: DataFrame, subject: Subject, classes: DataFrame) -> DataFrame:
-    """The rows without links and, of each class, a single row with its least id."""
-    key, leader = unused_name("_digest", rows), unused_name("_leader", rows)
+    """The rows without links and, of each class, a single row with its least id.
+
+    One join decides nearly all rows. Only contents that occur twice under one id take a second, to pick a row.
+    """
+    key, found = unused_name("_digest", rows), unused_name("_class", rows)
     keyed = rows.withColumn(key, subject.digest)
-    alone = skew.dimension_join(keyed, classes.select(F.col("digest").alias(key)), [key], "left_anti")
-    leaders = classes.where("leads").select(F.col("digest").alias(key), F.col("class_id").alias(leader))
-    leading = skew.dimension_join(keyed, leaders, [key], "inner").where(subject.id.eqNullSafe(F.col(leader)))
-    return alone.union(leading.drop(leader).dropDuplicates([key])).drop(key)
+    twins = keyed.groupBy(F.col(key).alias("digest"), subject.id.alias("id")).count().where("count > 1")
+    marked = classes.join(twins.select("digest", F.lit(True).alias("repeated")).distinct(), "digest", "left")
+    marked = materialize(marked.select("digest", F.struct("class_id", "leads", "repeated")).toDF(key, found))
+
+    leads = F.col(found)["leads"] & subject.id.eqNullSafe(F.col(found)["class_id"])
+    repeated = F.col(found)["repeated"].isNotNull()
+    single = skew.dimension_join(keyed, marked, [key], "left").where(F.isnull(found) | (leads & ~repeated))
+    picked = skew.dimension_join(keyed, marked.where(repeated), [key], "inner").where(leads).dropDuplicates([key])
+    return single.union(picked).drop(key, found)
 
 
 def _distinct_items(rows: DataFrame, subject: Subject, matcher: Matcher) -> DataFrame:

@@ -16,7 +16,7 @@ from clerkwork.operators.frames import column_named
 SYLLABLES = "ka lo mi ten ru sha vé nor pli das ue zö bri cam feh".split()
 # Names that the operators use for their own work, and names that need quoting.
 CLASHING_NAMES = """
-    _digest _class _leader _salt _fields _source _share _epoch _target _original _features _suffix_1 _counts_2
+    _digest _class _salt _fields _source _share _epoch _target _original _features _suffix_1 _counts_2
     digest item key size count cut weight sketch a.b `c
 """.split()
 
