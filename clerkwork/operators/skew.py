@@ -7,7 +7,7 @@ keys that multiply in the output. The joins here salt such keys themselves. With
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -104,9 +104,15 @@ def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     return left.join(right, [*keys, *salts]).drop(*salts)
 
 
-def dimension_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join to a table that is usually small: broadcast if measured to be so, else a ``skew_join``."""
+def dimension_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    large_join: Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame] = skew_join,
+) -> DataFrame:
+    """Join to a table that is usually small: broadcast if measured to be so, else by ``large_join``."""
     size = dimension.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     if size <= BROADCAST_MAX_BYTES:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    return skew_join(facts, dimension, keys, how)
+    return large_join(facts, dimension, keys, how)
