@@ -1,0 +1,49 @@
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from clerkwork.llm import findings
+from clerkwork.llm.findings import join_findings
+from clerkwork.operators import skew
+from tests.llm.corpus import assert_clashing_columns_survive, frame, with_clashing_columns
+from tests.support.compare import assert_rows
+from tests.support.event_log import event_log
+
+
+@pytest.fixture(autouse=True)
+def no_findings_are_small(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_MAX_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("small_keys_are_hot")
+@pytest.mark.parametrize("sieve_bits", [findings.SIEVE_BITS, 128, 8])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_the_result_is_a_plain_join_however_full_the_sieve(spark, monkeypatch, how, sieve_bits):
+    monkeypatch.setattr(findings, "SIEVE_BITS", sieve_bits)
+    rows = frame(spark, "row BIGINT, code BIGINT", enumerate([*range(300), *[3] * 150, *[4] * 50, None, None]))
+    found = frame(spark, "code BIGINT, note BIGINT", [(None, 0), (3, 1), *((n, -n) for n in range(0, 330, 3))])
+    expected = rows.join(found, "code", how)
+    joined = join_findings(with_clashing_columns(rows, "_page", "_bitmap", "bit"), found, "code", how)
+    assert_rows(joined.select(*expected.columns), [tuple(row) for row in expected.collect()])
+    assert {"_page", "_bitmap", "bit"} <= set(joined.columns)
+    assert_clashing_columns_survive(joined)
+
+
+def test_either_side_may_be_empty(spark):
+    some, none = frame(spark, "code BIGINT", [(1,)]), frame(spark, "code BIGINT, note STRING", [])
+    assert_rows(join_findings(some, none, "code", "left"), [(1, None)])
+    assert_rows(join_findings(none, some, "code", "left"), [])
+
+
+def test_texts_without_findings_are_not_shuffled(spark, tmp_path):
+    count, text_bytes = 4000, 2048
+    noise = F.concat(*(F.sha2(F.concat_ws("/", "id", F.lit(part)), 512) for part in range(text_bytes // 128)))
+    rows = spark.range(count).withColumn("text", noise)
+    found = spark.range(0, count, 50).selectExpr("id", "-id AS note")
+    with event_log(spark, tmp_path / "log") as log:
+        join_findings(rows, found, "id", "left").write.format("noop").mode("overwrite").save()
+    assert 0 < log.total("Shuffle Write Metrics", "Shuffle Bytes Written") < count * text_bytes / 10

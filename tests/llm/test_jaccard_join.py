@@ -89,7 +89,9 @@ def test_classes_are_whole_even_if_crowded_buckets_skip_their_inner_tiles(spark,
     assert_rows(kept.select("doc_id").distinct(), expected)
 
 
-def test_exactly_one_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [skew.BROADCAST_MAX_BYTES, 0])
+def test_exactly_one_row_of_each_class_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_MAX_BYTES", broadcast_bytes)
     text = numbered("w", 100)
     kept = [(2, text + " more"), (5, "twice"), (None, "no id"), (7, None), (7, None), (8, ""), (9, "alone")]
     gone = [(3, text), (None, text), (4, text + " more"), (5, "twice"), (None, "no id"), (9, text)]
