@@ -25,6 +25,39 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 _PAGE_CHARS = 1024
 _SPAN_FIELDS = ("kind", "start", "end", "score")
 
+# The countries whose IBANs have each length (ISO 13616).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+# A known length ends the match. The open form, for other countries, may take in a following word such as EUR.
+_IBAN_FORMS = (
+    *(
+        rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ),
+    r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?",
+)
+# The prefixes and groups of the large card networks, which tell a card apart from the numbers beside it.
+_ISSUED_CARD = (
+    r"(?:(?:2[2-7]|35|4[0-9]|5[1-5]|6[0-9])[0-9]{2}(?:[\x20-]?[0-9]{4}){3}"
+    r"|3[47][0-9]{2}[\x20-]?[0-9]{6}[\x20-]?[0-9]{5})"
+)
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -71,6 +104,10 @@ def _is_card(match: Column) -> Column:
     return F.when(F.length(_digits(match)).between(14, 19), passes_luhn(_digits(match))).otherwise(False)
 
 
+def _starts_with_card(match: Column) -> Column:
+    return _is_card(F.regexp_extract(match, _ISSUED_CARD, 0))
+
+
 def _is_iban(match: Column) -> Column:
     account = F.replace(match, F.lit(" "))
     return (F.length(account) >= 15) & passes_mod97(account)
@@ -97,6 +134,7 @@ def _always(match: Column) -> Column:
     return F.lit(True)
 
 
+_CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta")
 _PHONE_WORDS = ("phone", "tel", "telephone", "mobile", "call", "fax", "telefon", "téléphone", "teléfono")
 _NUMBER_WORDS = ("order", "invoice", "serial", "tracking", "isbn", "sku")
 
@@ -126,7 +164,7 @@ BASE_RECOGNIZERS = (
         clue="[0-9]",
         confirm=_is_card,
         score=75,
-        words_for=("card", "credit", "debit", "visa", "mastercard", "karte", "carte", "tarjeta"),
+        words_for=_CARD_WORDS,
         words_against=_NUMBER_WORDS,
     ),
     Recognizer(
@@ -142,9 +180,26 @@ BASE_RECOGNIZERS = (
 
 RECOGNIZERS = (
     *BASE_RECOGNIZERS,
+    Recognizer(
+        "dated_card",
+        rf"(?<![0-9]){_ISSUED_CARD}[\x20-](?:0[1-9]|1[0-2])/(?:20)?[0-9]{{2}}(?:\x20[0-9]{{3,4}})?(?![0-9])",
+        clue="[0-9]",
+        confirm=_starts_with_card,
+        score=80,
+        words_for=_CARD_WORDS,
+    ),
+    Recognizer(
+        "listed_card",
+        rf"(?=[0-9])(?:(?<=[0-9][\x20-]){_ISSUED_CARD}(?![0-9])|(?<![0-9]){_ISSUED_CARD}(?=[\x20-][0-9]))",
+        clue="[0-9]",
+        confirm=_is_card,
+        score=40,
+        words_for=_CARD_WORDS,
+        words_against=_NUMBER_WORDS,
+    ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        rf"(?=[A-Z]{{2}}[0-9])\b(?:{'|'.join(_IBAN_FORMS)})\b",
         clue="[0-9]",
         confirm=_is_iban,
         score=80,

@@ -72,6 +72,21 @@ def test_checks_confirm_and_context_decides(spark):
     assert [[(span.kind, span.score) for span in spans] for spans in spans_of(spark, list(cases))] == [*cases.values()]
 
 
+def test_what_stands_beside_a_number_does_not_hide_it(spark):
+    cases = {
+        "ES91 2100 0418 4502 0005 1332 BIC CAIXESBB": "[IBAN] BIC CAIXESBB",
+        "BE68539007547034 250 EUR": "[IBAN] 250 EUR",
+        "AT61 1904 3002 3457 3201 NO93 8601 1117 947": "[IBAN] [IBAN]",
+        "4111 1111 1111 1111 12/29 123 thanks": "[DATED_CARD] thanks",
+        "3782 822463 10005 01/2030.": "[DATED_CARD].",
+        "card 7 4111111111111111 or so": "card 7 [LISTED_CARD] or so",
+        "4111 1111 1111 1112 12/29": "4111 1111 1111 1112 12/29",
+        "sizes 7 4111 1111 1111 1111": "sizes 7 4111 1111 1111 1111",
+        "credit 2019 2020 2021 2022 2023": "credit 2019 2020 2021 2022 2023",
+    }
+    assert [row.text for row in redact_pii(documents(spark, cases)).orderBy("doc_id").collect()] == [*cases.values()]
+
+
 def test_masking_covers_every_span_and_nothing_else(spark):
     filler = "é😀\n" * 700
     cases = {
