@@ -21,16 +21,16 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple]) -> None:
     assert {"extra": list(found - wanted)[:5], "missing": list(wanted - found)[:5]} == {"extra": [], "missing": []}
 
 
-def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives over the tables in ``data_dir``."""
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = TABLE_DDL) -> tuple[list[str], list[tuple]]:
+    """The column names and rows that DuckDB gives over the ``tables`` in ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in TABLE_DDL:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
-    columns, rows = run_sql(data_dir, statement)
+def assert_matches_sql(df: DataFrame, data_dir: str, statement: str, tables: Iterable[str] = TABLE_DDL) -> None:
+    columns, rows = run_sql(data_dir, statement, tables)
     assert df.columns == columns
     assert_rows(df, rows)
