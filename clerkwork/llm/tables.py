@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from clerkwork.operators.skew import shuffle_partitions
+from clerkwork.runtime import folders
 from clerkwork.sources.catalog import table_path
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+# A larger Parquet file has several row groups, which Spark reads side by side.
+MAX_ROW_GROUP_BYTES = 1 << 30
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,5 +21,8 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a table that is a single file, which may be one row group and so one task."""
-    return scan.repartition(shuffle_partitions(scan.sparkSession)) if len(scan.inputFiles()) == 1 else scan
+    """Deal out the rows of a table that is a single small file, which may be one row group and so one task."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    if len(files) == 1 and folders.size(spark, unquote(files[0])) <= MAX_ROW_GROUP_BYTES:
+        return scan.repartition(shuffle_partitions(spark))
+    return scan
