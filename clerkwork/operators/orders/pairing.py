@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clerkwork.operators.frames import latest_per_key
-from clerkwork.operators.skew import dimension_join
+from clerkwork.operators.sieve import join_findings
 
 UPDATE_KEY = ["statement_id", "order_number"]
 IMAGE_KEY = [*UPDATE_KEY, "image"]
@@ -56,7 +56,7 @@ def pair_images(images: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 def images_of(images: DataFrame, updates: DataFrame) -> DataFrame:
     """The images of some stored ``updates``. Pair on a few columns first, and fetch whole rows only for the result."""
-    return dimension_join(images, updates.select(*UPDATE_KEY), UPDATE_KEY, "left_semi")
+    return join_findings(images, updates.select(*UPDATE_KEY), UPDATE_KEY, "left_semi")
 
 
 def split_images(updates: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ def audit_order_changes(
         post_alerts(int(earlier_runs[-1]))
         due = due.join(audit.read(), UPDATE_KEY, "left_anti")
     with scratch_scope():
-        updates = pair_images(images_of(project_order_image(images, columns), materialize(due)))
+        candidates = project_order_image(images.where(rules.could_fire()), columns)
+        updates = pair_images(images_of(candidates, materialize(due)))
         audit.append(audit_rows(updates, rules), run_number(run_ts))
     post_alerts(run_number(run_ts))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clerkwork.operators.pruning import key_filter
+from clerkwork.operators.sieve import join_findings
 from clerkwork.operators.workbooks.arrivals import OBJECT_KEY
 from clerkwork.runtime.files import FolderFiles, is_name_error
 from clerkwork.runtime.folders import qualify
@@ -49,7 +50,7 @@ class TableStore(ObjectStore):
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
         # An outer join would shuffle the whole store even for a few keys. A semi join can filter it in place.
-        found = self.objects.where(key_filter(wanted, "object_key")).join(wanted, OBJECT_KEY, "left_semi")
+        found = join_findings(self.objects.where(key_filter(wanted, "object_key")), wanted, OBJECT_KEY, "left_semi")
         missing = wanted.join(found.select(*OBJECT_KEY), OBJECT_KEY, "left_anti")
         return spread(found, self.objects).unionByName(missing, allowMissingColumns=True)
 

@@ -67,3 +67,12 @@ def small_keys_are_hot(monkeypatch) -> None:
     """Treat a key as hot from three rows on, so that small tables take the paths for skewed data."""
     monkeypatch.setattr(skew, "HOT_KEY_MIN_ROWS", 3)
     monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
+
+
+@pytest.fixture
+def no_table_is_small(spark, monkeypatch) -> Iterator[None]:
+    """Forbid broadcasts of whole tables, so that small ones take the paths for large data."""
+    monkeypatch.setattr(skew, "BROADCAST_MAX_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

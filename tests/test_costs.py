@@ -29,6 +29,13 @@ def as_table(rows: DataFrame, name: str) -> DataFrame:
     return empty_frame(rows.sparkSession, table_schema(name)).unionByName(rows, allowMissingColumns=True)
 
 
+@pytest.fixture(params=["few keys", "too many keys to broadcast"])
+def any_number_of_keys(request) -> None:
+    if request.param != "few keys":
+        request.getfixturevalue("no_table_is_small")
+
+
+@pytest.mark.usefixtures("any_number_of_keys")
 @pytest.mark.parametrize("streamed", [False, True])
 def test_the_audit_shuffles_whole_rows_only_for_updates_that_fire(spark, tmp_path, streamed):
     images, path = 2000, f"{tmp_path}/images"
@@ -60,6 +67,17 @@ def test_a_fetch_reads_little_of_a_sorted_store(spark, tmp_path):
     assert log.total("Input Metrics", "Records Read") < objects / 10
 
 
+@pytest.mark.usefixtures("no_table_is_small")
+def test_a_large_fetch_shuffles_only_the_wanted_contents(spark, tmp_path):
+    objects, names = 4000, ("'in' AS bucket", "STRING(id) AS object_key")
+    rows = spark.range(objects).withColumn("content", noise()).selectExpr(*names, "BINARY(content) AS content")
+    wanted = spark.range(0, objects + 1, 20).selectExpr(*names)
+    with event_log(spark, tmp_path / "log") as log:
+        fetched = TableStore(as_table(rows, "stored_objects")).fetch(wanted).collect()
+    assert sorted(len(row.content or b"") for row in fetched) == [0] + [NOISE_BYTES] * (objects // 20)
+    assert 0 < log.total("Shuffle Write Metrics", "Shuffle Bytes Written") < 0.15 * objects * NOISE_BYTES
+
+
 def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
     size, table = 20_000, KeyedTable(spark, f"{tmp_path}/table", ["id"], compact_after=2)
     table.upsert(spark.range(size).withColumn("value", F.sha2(F.col("id").cast("string"), 256)))
