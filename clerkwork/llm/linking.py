@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clerkwork.llm.findings import join_findings
 from clerkwork.llm.texts import pieces, positions_within
 from clerkwork.operators import skew
 from clerkwork.operators.components import label_nodes, local_roots
 from clerkwork.operators.frames import unused_name
+from clerkwork.operators.sieve import join_findings
 from clerkwork.runtime.batches import opens_group, whole_groups
 from clerkwork.runtime.scratch import keep_only_result, materialize
 
@@ -126,7 +126,7 @@ def attach_classes(rows: DataFrame, subject: Subject, classes: DataFrame, class_
     """Add ``n_links`` and the id of the class to each row. A row without links is a class of its own."""
     key, found = unused_name("_digest", rows), unused_name("_class", rows)
     lookup = classes.select(F.col("digest").alias(key), F.struct("n_links", "class_id").alias(found))
-    joined = join_findings(rows.withColumn(key, subject.digest), lookup, key, "left")
+    joined = join_findings(rows.withColumn(key, subject.digest), lookup, [key], "left")
     results = {
         "n_links": F.coalesce(F.col(found)["n_links"], F.lit(0)),
         class_column: F.coalesce(F.col(found)["class_id"], subject.id),
@@ -147,8 +147,8 @@ def one_row_per_class(rows: DataFrame, subject: Subject, classes: DataFrame) ->
 
     leads = F.col(found)["leads"] & subject.id.eqNullSafe(F.col(found)["class_id"])
     repeated = F.col(found)["repeated"].isNotNull()
-    single = join_findings(keyed, marked, key, "left").where(F.isnull(found) | (leads & ~repeated))
-    picked = join_findings(keyed, marked.where(repeated), key, "inner").where(leads).dropDuplicates([key])
+    single = join_findings(keyed, marked, [key], "left").where(F.isnull(found) | (leads & ~repeated))
+    picked = join_findings(keyed, marked.where(repeated), [key], "inner").where(leads).dropDuplicates([key])
     return single.union(picked).drop(key, found)
 
 
@@ -231,7 +231,7 @@ def _with_contents(wanted: DataFrame, rows: DataFrame, subject: Subject) -> Data
     """Fetch one row for each item. The id is part of the key, so that copies do not gather."""
     offered = rows.select(F.xxhash64(subject.id, subject.digest), subject.digest, subject.content)
     keys = wanted.select(F.xxhash64("id", "digest").alias("key"))
-    found = join_findings(offered.toDF("key", "digest", "content"), keys, "key", "left_semi")
+    found = join_findings(offered.toDF("key", "digest", "content"), keys, ["key"], "left_semi")
     return wanted.join(found.dropDuplicates(["digest"]), "digest").select("item", "sketch", "copies", "content")
 
 

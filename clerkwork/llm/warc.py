@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from clerkwork.llm.findings import join_findings
 from clerkwork.llm.texts import whole_text
 from clerkwork.llm.warc_records import labelled_digest, pack_record, scan_records
 from clerkwork.operators import skew
 from clerkwork.operators.frames import column_named, unused_name
+from clerkwork.operators.sieve import join_findings
 from clerkwork.runtime import folders
 from clerkwork.runtime.files import FolderFiles
 from clerkwork.runtime.scratch import keep_only_result, materialize
@@ -81,7 +81,7 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     rows = rows.withColumn("record_id", _record_id(F.to_json(F.struct("page_id", "url", "digest"))))
     groups = rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
     groups = groups.agg(F.count("*").alias("count"), F.max(F.struct("page_id", "record_id", "url")).alias("original"))
-    return join_findings(rows, materialize(groups.where("count > 1").drop("count")), "digest", "left")
+    return join_findings(rows, materialize(groups.where("count > 1").drop("count")), ["digest"], "left")
 
 
 def _record_id(identity: Column) -> Column:
