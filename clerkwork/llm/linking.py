@@ -100,8 +100,9 @@ class Subject:
 def find_classes(rows: DataFrame, subject: Subject, matcher: Matcher, count_links: bool = True) -> DataFrame:
     """One row for each content that has a copy or a link.
 
-    Has its ``digest``, the least id of its class as ``class_id``, and ``leads``, which holds for the one content of
-    each class that stands for it. With ``count_links`` it also has the ``n_links`` of each of its rows.
+    Has its ``digest``, the least id of its class as ``class_id``, ``leads``, which holds for the one content of each
+    class that stands for it, and ``tied``: whether several of its rows have its least id. With ``count_links`` it
+    also has the ``n_links`` of each of its rows.
     """
 
     def link(placed: DataFrame) -> DataFrame:
@@ -137,29 +138,33 @@ def attach_classes(rows: DataFrame, subject: Subject, classes: DataFrame, class_
 def one_row_per_class(rows: DataFrame, subject: Subject, classes: DataFrame) -> DataFrame:
     """The rows without links and, of each class, a single row with its least id.
 
-    One join decides nearly all rows. Only contents that occur twice under one id take a second, to pick a row.
+    One join decides nearly all rows. Only if rows tie for the lead of a class does a second one pick among them.
     """
     key, found = unused_name("_digest", rows), unused_name("_class", rows)
     keyed = rows.withColumn(key, subject.digest)
-    twins = keyed.groupBy(F.col(key).alias("digest"), subject.id.alias("id")).count().where("count > 1")
-    marked = classes.join(twins.select("digest", F.lit(True).alias("repeated")).distinct(), "digest", "left")
-    marked = materialize(marked.select("digest", F.struct("class_id", "leads", "repeated")).toDF(key, found))
+    marked = classes.select("digest", F.struct("class_id", "leads", "tied")).toDF(key, found)
+    leads, tied = F.col(found)["leads"], F.col(found)["tied"]
+    has_class_id = subject.id.eqNullSafe(F.col(found)["class_id"])
 
-    leads = F.col(found)["leads"] & subject.id.eqNullSafe(F.col(found)["class_id"])
-    repeated = F.col(found)["repeated"].isNotNull()
-    single = join_findings(keyed, marked, [key], "left").where(F.isnull(found) | (leads & ~repeated))
-    picked = join_findings(keyed, marked.where(repeated), [key], "inner").where(leads).dropDuplicates([key])
-    return single.union(picked).drop(key, found)
+    kept = join_findings(keyed, marked, [key], "left").where(F.isnull(found) | (leads & has_class_id & ~tied))
+    ties = marked.where(leads & tied)
+    if not ties.isEmpty():
+        kept = kept.union(join_findings(keyed, ties, [key], "inner").where(has_class_id).dropDuplicates([key]))
+    return kept.drop(key, found)
 
 
 def _distinct_items(rows: DataFrame, subject: Subject, matcher: Matcher) -> DataFrame:
     """Copies are sketched before they are folded, so that sketches are shuffled and contents are not."""
     sketched = rows.select(subject.digest, subject.scope, subject.id, matcher.sketch(subject.content))
+    # The first and the last row with the least id differ if there are several, in whatever order they are numbered.
+    first, last = (F.min_by("row", F.struct(F.isnull("id"), "id", order * F.col("row"))) for order in (1, -1))
+    tied = (first != last).alias("tied")
     items = (
         sketched.toDF("digest", "scope", "id", "made")
+        .withColumn("row", F.monotonically_increasing_id())
         .groupBy("digest", "scope")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("made").alias("made"))
-        .select(F.monotonically_increasing_id().alias("item"), "digest", "scope", "id", "copies", "made.*")
+        .agg(F.min("id").alias("id"), F.count("*").alias("copies"), tied, F.first("made").alias("made"))
+        .select(F.monotonically_increasing_id().alias("item"), "digest", "scope", "id", "copies", "tied", "made.*")
     )
     return materialize(items).where(F.col("sketch").isNotNull())
 
@@ -257,11 +262,12 @@ def _describe_classes(items: DataFrame, links: DataFrame) -> DataFrame:
     linked = links.groupBy("item").agg(F.sum("links").alias("links")).join(_labels(links), "item")
     n_links, label = F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.coalesce("label", "item")
     members = items.join(linked, "item", "left").where(n_links > 0)
-    members = materialize(members.select("digest", "id", n_links.alias("n_links"), label.alias("label")))
+    members = materialize(members.select("digest", "id", "tied", n_links.alias("n_links"), label.alias("label")))
     leader = F.min(F.struct(F.isnull("id"), "id", "digest")).alias("leader")
     return skew.skew_join(members, members.groupBy("label").agg(leader), ["label"]).select(
         "digest",
         "n_links",
+        "tied",
         F.col("leader.id").alias("class_id"),
         (F.col("digest") == F.col("leader.digest")).alias("leads"),
     )

@@ -22,6 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support.compare import assert_rows
+from tests.support.event_log import event_log
 from tests.support.tables import read_rows
 
 SCHEMA = "doc_id BIGINT, text STRING"
@@ -101,6 +102,20 @@ def test_exactly_one_row_of_each_class_stays(spark, monkeypatch, broadcast_bytes
     assert_rows(result.select("doc_id", "text"), kept)
 
 
+def test_rows_that_tie_for_the_least_id_leave_one_wherever_they_lie(spark):
+    rows = [(4, "tied")] * 9 + [(6, "tied"), (None, "tied"), (1, "led"), (2, "led"), (2, "led")]
+    assert_rows(drop_near_duplicates(frame(spark, SCHEMA, rows).repartition(5)), [(4, "tied"), (1, "led")])
+
+
+def test_dropping_reads_the_texts_three_times(spark, tmp_path):
+    text, blanks = numbered("w", 100), 20_000
+    documents(spark, [*[""] * blanks, text, text, text + " more"]).write.parquet(f"{tmp_path}/docs")
+    with event_log(spark, tmp_path / "log") as log:
+        kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/docs")).select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == list(range(blanks + 1))
+    assert log.total("Input Metrics", "Records Read") // blanks == 3
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert_rows(jaccard_join(documents(spark, [])), [])
 
