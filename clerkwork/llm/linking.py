@@ -8,7 +8,8 @@
 4. Only those items get their contents. The tile verifies their pairs and returns, for each item, a count of
    links and one link to a root. That is enough to find the connected classes.
 
-A ``Matcher`` supplies the sketch, the screen and the exact test.
+A ``Matcher`` supplies the sketch, the screen and the exact test. All tables between the steps grow with the input,
+so none is broadcast unless ``join_findings`` has measured it.
 
 Counting the links within a large group of near copies takes all its tiles. Its class alone does not: tiles of
 neighbouring blocks connect nearly all of it, and only the items left outside must then meet every block.
@@ -30,6 +31,7 @@ from clerkwork.operators import skew
 from clerkwork.operators.components import label_nodes, local_roots
 from clerkwork.operators.frames import unused_name
 from clerkwork.operators.sieve import join_findings
+from clerkwork.operators.skew import never_broadcast
 from clerkwork.runtime.batches import opens_group, whole_groups
 from clerkwork.runtime.scratch import keep_only_result, materialize
 
@@ -107,8 +109,9 @@ def find_classes(rows: DataFrame, subject: Subject, matcher: Matcher, count_link
 
     def link(placed: DataFrame) -> DataFrame:
         seats = materialize(_screen(_seats(placed, items), matcher))
-        wanted = materialize(items.join(seats.select("item").distinct(), "item"))
-        return materialize(_verify(seats.join(_with_contents(wanted, rows, subject), "item"), matcher))
+        wanted = materialize(items.join(never_broadcast(seats.select("item").distinct()), "item"))
+        contents = _with_contents(wanted, rows, subject)
+        return materialize(_verify(seats.join(never_broadcast(contents), "item"), matcher))
 
     items = _distinct_items(rows, subject, matcher)
     members, block, last_block = _bucket_members(items, matcher), F.col("block"), F.col("blocks") - 1
@@ -176,7 +179,7 @@ def _bucket_members(items: DataFrame, matcher: Matcher) -> DataFrame:
     banded = items.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(matcher.bands - 1))))
     banded = banded.select("item", load.alias("load"), "band", F.xxhash64("scope", "band", band_key).alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("count"), _blocks_for(F.sum("load")).alias("blocks"))
-    shared = skew.skew_join(banded, buckets.where("count > 1").drop("count"), ["bucket"])
+    shared = skew.skew_join(banded, never_broadcast(buckets.where("count > 1").drop("count")), ["bucket"])
     return shared.withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
 
 
@@ -191,14 +194,15 @@ def _meeting(members: DataFrame, first: Column, last: Column) -> DataFrame:
 
 def _outsiders_meeting_all(members: DataFrame, labels: DataFrame) -> DataFrame:
     """Move the items outside a bucket's largest class to further blocks, and plan only the tiles with those."""
-    labelled = members.join(labels, "item", "left").withColumn("label", F.coalesce("label", "item"))
+    labelled = members.join(never_broadcast(labels), "item", "left").withColumn("label", F.coalesce("label", "item"))
     classes = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
     buckets = classes.groupBy("bucket").agg(
         F.max(F.struct("load", "label"))["label"].alias("largest"),
         _blocks_for(F.sum("load") - F.max("load")).alias("further"),
     )
     inside, blocks = F.col("label") == F.col("largest"), F.col("blocks")
-    moved = skew.skew_join(labelled, buckets.where("further > 0"), ["bucket"], keys_like=members).withColumn(
+    divided = never_broadcast(buckets.where("further > 0"))
+    moved = skew.skew_join(labelled, divided, ["bucket"], keys_like=members).withColumn(
         "block", F.when(inside, F.col("block")).otherwise(blocks + F.pmod(F.xxhash64("item"), "further"))
     )
     return _meeting(moved, F.when(inside, blocks).otherwise(0), blocks + F.col("further") - 1)
@@ -211,7 +215,8 @@ def _seats(placed: DataFrame, items: DataFrame) -> DataFrame:
     earliest = blocks.groupBy("items", "block", "first", "last", F.when(F.col("last") > 0, F.col("bucket"))).agg(
         F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket")
     )
-    seats = earliest.withColumn("item", F.explode("items")).join(items.select("item", "sketch"), "item")
+    sketches = never_broadcast(items.select("item", "sketch"))
+    seats = earliest.withColumn("item", F.explode("items")).join(sketches, "item")
     seats = seats.withColumn("other", F.explode(F.sequence("first", "last")))
     seats = seats.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     return seats.select(*_TILE, "block", "item", "sketch")
@@ -237,7 +242,8 @@ def _with_contents(wanted: DataFrame, rows: DataFrame, subject: Subject) -> Data
     offered = rows.select(F.xxhash64(subject.id, subject.digest), subject.digest, subject.content)
     keys = wanted.select(F.xxhash64("id", "digest").alias("key"))
     found = join_findings(offered.toDF("key", "digest", "content"), keys, ["key"], "left_semi")
-    return wanted.join(found.dropDuplicates(["digest"]), "digest").select("item", "sketch", "copies", "content")
+    contents = never_broadcast(found.dropDuplicates(["digest"]))
+    return wanted.join(contents, "digest").select("item", "sketch", "copies", "content")
 
 
 def _verify(seats: DataFrame, matcher: Matcher) -> DataFrame:
@@ -259,12 +265,12 @@ def _labels(links: DataFrame) -> DataFrame:
 
 
 def _describe_classes(items: DataFrame, links: DataFrame) -> DataFrame:
-    linked = links.groupBy("item").agg(F.sum("links").alias("links")).join(_labels(links), "item")
+    linked = links.groupBy("item").agg(F.sum("links").alias("links")).join(never_broadcast(_labels(links)), "item")
     n_links, label = F.coalesce("links", F.lit(0)) + F.col("copies") - 1, F.coalesce("label", "item")
-    members = items.join(linked, "item", "left").where(n_links > 0)
+    members = items.join(never_broadcast(linked), "item", "left").where(n_links > 0)
     members = materialize(members.select("digest", "id", "tied", n_links.alias("n_links"), label.alias("label")))
     leader = F.min(F.struct(F.isnull("id"), "id", "digest")).alias("leader")
-    return skew.skew_join(members, members.groupBy("label").agg(leader), ["label"]).select(
+    return join_findings(members, members.groupBy("label").agg(leader), ["label"], "inner").select(
         "digest",
         "n_links",
         "tied",

@@ -64,7 +64,7 @@ def label_nodes(links: DataFrame) -> DataFrame:
     labels, _ = steps.pop()
     for roots, size in reversed(steps):
         join = skew.skew_join if size >= skew.HOT_KEY_MIN_ROWS else type(roots).join
-        inherited = join(roots, labels.toDF("root", "label"), ["root"], "left")
+        inherited = join(roots, skew.never_broadcast(labels.toDF("root", "label")), ["root"], "left")
         labels = inherited.select("node", F.coalesce("label", "root"))
     return labels.toDF("node", "label")
 

@@ -27,7 +27,7 @@ def join_findings(rows: DataFrame, findings: DataFrame, keys: Sequence[str], how
 
 def _sieved_join(rows: DataFrame, findings: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     if findings.count() > SIEVE_BITS:
-        return skew.skew_join(rows, findings, keys, how)
+        return skew.skew_join(rows, skew.never_broadcast(findings), keys, how)
     page, bitmap = (unused_name(stem, rows) for stem in ("_page", "_bitmap"))
     place = F.pmod(F.xxhash64(*keys), F.lit(SIEVE_BITS))
     page_number, bit = F.floor(place / _PAGE_BITS), place % _PAGE_BITS
@@ -39,7 +39,7 @@ def _sieved_join(rows: DataFrame, findings: DataFrame, keys: Sequence[str], how:
     is_caught = _has_bit(F.col(bitmap), bit.cast("int"))
     caught, passed = (probed.where(side).drop(page, bitmap) for side in (is_caught, ~is_caught))
 
-    joined = skew.skew_join(caught, findings, keys, how, keys_like=rows)
+    joined = skew.skew_join(caught, skew.never_broadcast(findings), keys, how, keys_like=rows)
     return joined.unionByName(passed, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 

@@ -32,6 +32,15 @@ def split_count(df: DataFrame) -> int:
     return max(shuffle_partitions(df.sparkSession), 100)
 
 
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Have the next join of ``df`` shuffle both of its sides, however small Spark takes either to be.
+
+    Spark goes by the size of compressed files and does not count the rows that an ``explode`` adds. A side that it
+    broadcasts on those grounds can be a hundred times larger in memory.
+    """
+    return df.hint("merge")
+
+
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on ``keys`` that holds for the values too frequent for one task; None if there are none.
 

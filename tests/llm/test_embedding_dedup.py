@@ -8,8 +8,10 @@ import pytest
 
 from clerkwork.llm import embedding_dedup, linking
 from clerkwork.llm.embedding_dedup import CosineMatcher, link_embeddings
+from clerkwork.operators import skew
 from tests.llm.corpus import assert_clashing_columns_survive, classes_of, frame, with_clashing_columns
 from tests.support.compare import assert_rows
+from tests.support.event_log import event_log
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
 
@@ -62,6 +64,16 @@ def test_links_and_components_equal_brute_force(spark, rows, monkeypatch, block_
     assert_clashing_columns_survive(linked)
 
 
+def test_no_table_is_broadcast_just_because_its_files_are_small(spark, rows, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "BROADCAST_MAX_BYTES", -1)
+    with event_log(spark, tmp_path / "log") as log:
+        linked = link_embeddings(frame(spark, SCHEMA, rows))
+        assert_rows(linked.select("vec_id", "n_links", "component_id", "kept"), brute_force(rows))
+    joins = [node["simpleString"] for node in log.plan_nodes() if node["nodeName"] == "BroadcastHashJoin"]
+    # Only the pages of a sieve, whose size is fixed.
+    assert {join.partition("#")[0] for join in joins} == {"BroadcastHashJoin [_page"}
+
+
 def test_an_empty_table_has_no_components(spark):
     assert_rows(link_embeddings(frame(spark, SCHEMA, [])), [])
 
