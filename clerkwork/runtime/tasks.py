@@ -16,10 +16,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import clerkwork
+from clerkwork.runtime.batches import whole_groups
 
 # Task functions travel with the task, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(clerkwork)
 
+# How much of its input a task holds as Python objects at a time.
+_RECORDS_AT_A_TIME, _BYTES_AT_A_TIME = 256, 1 << 20
+
 Record = dict[str, Any]
 T = TypeVar("T")
 
@@ -41,7 +45,8 @@ def map_records(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(function(record for batch in batches for record in batch.to_pylist()))
+        pieces = whole_groups(batches, [], _RECORDS_AT_A_TIME, _BYTES_AT_A_TIME)
+        results = iter(function(record for piece in pieces for record in piece.to_pylist()))
         while chunk := list(islice(results, rows_per_batch)):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import time
+import tracemalloc
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from clerkwork.runtime.batches import whole_groups
 from clerkwork.runtime.files import FolderFiles
 from clerkwork.runtime.lock import RunInProgress, exclusive_run
 from clerkwork.runtime.scratch import scratch_folder, scratch_scope
-from clerkwork.runtime.tasks import run_together
+from clerkwork.runtime.tasks import map_records, run_together
 from clerkwork.sources.listing import scan_file_manifest, walk_files
 from tests.support.compare import assert_rows
 
@@ -50,6 +51,23 @@ def test_batches_are_recut_between_groups():
     assert len(recut) > 3 and sum(len(set(part)) for part in recut) == len(set(keys))
 
 
+def test_a_batch_is_not_copied_into_records_all_at_once(spark):
+    count, size = 2000, 10_000
+
+    def measure(records):
+        tracemalloc.start()
+        ids = [record["id"] for record in records if len(record["content"]) == size]
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        yield {"ids": ids, "peak": peak}
+
+    files = spark.range(count, numPartitions=1).selectExpr("id", f"BINARY(repeat('x', {size})) AS content")
+    (seen,) = map_records(files, measure, "ids ARRAY<BIGINT>, peak BIGINT", files.columns).collect()
+    assert seen.ids == list(range(count))
+    # The Arrow batch itself counts once.
+    assert seen.peak < 1.5 * count * size
+
+
 def test_a_second_run_is_refused_until_the_first_ends(spark, tmp_path):
     lease = timedelta(seconds=3)
     with exclusive_run(spark, str(tmp_path), lease):
