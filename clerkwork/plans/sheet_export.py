@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clerkwork.operators.workbooks import cleaning, profiling
 from clerkwork.operators.workbooks.arrivals import OBJECT_KEY
+from clerkwork.runtime.settings import SMALL_BATCHES, session_defaults
 from clerkwork.sinks.files import sink_csv_per_source
 from clerkwork.sinks.tables import KeyedTable
 from clerkwork.sources.sheets import READ, scan_csv_files, scan_excel_sheet
@@ -34,11 +35,12 @@ class SheetExporter:
             "csv_path": F.when(F.col("status") == READ, cleaning.csv_path()),
             "column_names": F.col("headers"),
         }
-        files = self.files.upsert(
-            sink_csv_per_source(cleaning.render_csv(blocks.withColumns(destination)), self.folder)
-            .groupBy(*SHEET_KEY, "status", "error", *destination)
-            .agg(F.sum("data_rows").alias("data_rows"))
-        )
+        with session_defaults(blocks.sparkSession, SMALL_BATCHES):
+            files = self.files.upsert(
+                sink_csv_per_source(cleaning.render_csv(blocks.withColumns(destination)), self.folder)
+                .groupBy(*SHEET_KEY, "status", "error", *destination)
+                .agg(F.sum("data_rows").alias("data_rows"))
+            )
         self.columns.upsert(self._describe_columns(files))
 
     def read_cells(self, files: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from clerkwork.operators.workbooks import arrivals, cleaning
 from clerkwork.operators.workbooks.arrivals import OBJECT_KEY, RECORD_KEY
 from clerkwork.operators.workbooks.cleaning import REPORT_LAYOUT, SheetLayout
 from clerkwork.runtime.scratch import materialize, scratch_scope
+from clerkwork.runtime.settings import SMALL_BATCHES, session_defaults
 from clerkwork.runtime.tasks import run_together
 from clerkwork.sinks.files import sink_csv_per_source
 from clerkwork.sinks.tables import KeyedTable
@@ -89,7 +90,8 @@ class WorkbookConverter:
             .groupBy(*OBJECT_KEY, "stored_at", "size_bytes", "outcome", "error", "csv_path")
             .agg(F.sum(F.when(converted, F.col("data_rows"))).alias("data_rows"))
         )
-        return self.outcomes.upsert(outcomes)
+        with session_defaults(outcomes.sparkSession, SMALL_BATCHES):
+            return self.outcomes.upsert(outcomes)
 
     def read_rows(self, outcomes: DataFrame) -> DataFrame:
         """Read the files of ``outcomes`` back: per row its origin and the layout's columns, as text."""

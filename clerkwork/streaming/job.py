@@ -5,7 +5,6 @@ from __future__ import annotations
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clerkwork.runtime import folders
 from clerkwork.runtime.scratch import materialize, scratch_scope
+from clerkwork.runtime.settings import session_defaults
 from clerkwork.sources.catalog import require_schema, table_path, table_schema
 
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -79,19 +79,6 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _thin_out_copies(stream, keys).dropDuplicates(list(keys))
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the session itself is left as it was."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 class StreamJob(ABC):
     """A stream whose tables and checkpoint live together in ``folder``.
 
@@ -129,7 +116,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._run_batch)
         )
-        with _starting, _state_defaults(self.spark):
+        # A query copies the session's settings when it starts, so the session itself is left as it was.
+        with _starting, session_defaults(self.spark, _STATE_DEFAULTS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

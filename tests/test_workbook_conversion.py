@@ -202,3 +202,26 @@ def test_the_typed_export_loses_no_cell_and_changes_only_dates(result_of, data_d
     for cell in cells:
         value = stored.pop((cell.bucket, cell.object_key, cell.row_number, cell.column_number))
         assert cell.value == value or (date.fromisoformat(cell.value) - date(1899, 12, 30)).days == int(value)
+
+
+@pytest.mark.parametrize("job", ["conversion", "export"])
+def test_workbooks_reach_a_task_in_small_batches(spark, tmp_path, job):
+    def refuse_large(batches):
+        for batch in batches:
+            if batch.nbytes > 2 << 20:
+                raise ValueError(f"A batch has {batch.nbytes} bytes")
+            yield batch
+
+    # The contents are made up for the test and are no workbooks.
+    contents = {f"{number}.xlsx": b"x" * 300_000 for number in range(30)}
+    stored = objects(spark, contents).coalesce(1)
+    watched, settings = stored.mapInArrow(refuse_large, stored.schema), spark.conf.getAll
+    if job == "conversion":
+        results = WorkbookConverter(spark, TableStore(stored), str(tmp_path)).convert(watched)
+        results = results.select("object_key", "outcome")
+    else:
+        exporter = SheetExporter(spark, str(tmp_path))
+        exporter.export(watched)
+        results = exporter.files.read().select("object_key", "status")
+    assert_rows(results, [(key, "unreadable") for key in contents])
+    assert spark.conf.getAll == settings
